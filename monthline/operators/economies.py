@@ -1,0 +1,122 @@
+"""Figures that combine several series of one economy."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from monthline.functions.periods import label_month, month_label
+from monthline.functions.values import is_present
+from monthline.operators.quality import flag_outliers
+from monthline.operators.series import (
+    HEADLINE_COLUMNS,
+    INFLATION,
+    POLICY_RATE,
+    headline_months,
+    lead_series,
+)
+from monthline.views import definitions
+
+# Each pairing's two columns of the inflation and policy rate view.
+PAIRINGS = {
+    "same_month": ("inflacion_ipc", "tasa_referencia"),
+    "inflacion_lag_1m": ("inflacion_lag_1m", "tasa_referencia"),
+    "inflacion_lag_3m": ("inflacion_lag_3m", "tasa_referencia"),
+    "tasa_lag_1m": ("inflacion_ipc", "tasa_lag_1m"),
+    "tasa_lag_3m": ("inflacion_ipc", "tasa_lag_3m"),
+}
+
+
+def inflation_rate_correlations(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pearson correlations of inflation with the policy rate, for economies that list both."""
+    economies = lead_series(catalog, INFLATION, POLICY_RATE).groupBy("economia").count()
+    months = definitions.evaluate(definitions.pair_with_lags, facts, catalog=catalog)
+    pairings = F.array(*(_correlation(name, *columns) for name, columns in PAIRINGS.items()))
+    return (
+        economies.where("count = 2")
+        .join(months, "economia", "left")
+        .groupBy("economia")
+        .agg(pairings.alias("pairings"))
+        .select("economia", F.inline("pairings"))
+    )
+
+
+def _correlation(pairing: str, left: str, right: str) -> Column:
+    """Built from moments, because Spark's ``corr`` raises an error on a constant column."""
+    x, y = F.when(F.isnotnull(right), F.col(left)), F.when(F.isnotnull(left), F.col(right))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.struct(
+        F.lit(pairing).alias("pairing"),
+        F.count(x).alias("n_pairs"),
+        F.when(both_vary, pearson).alias("correlation"),
+    )
+
+
+def real_policy_rate(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Inflation compounded over twelve unbroken months, and the policy rate net of it."""
+    year = Window.partitionBy("economia").orderBy("month_no").rangeBetween(-11, 0)
+    growth = F.product(1 + F.col("inflacion_ipc") / 100).over(year)
+    compounded = {
+        "inflacion_12m": (growth - 1) * 100,
+        "n_months": F.count("inflacion_ipc").over(year),
+    }
+    return (
+        headline_months(facts, catalog, INFLATION, POLICY_RATE)
+        .withColumns(compounded)
+        .where("n_months = 12")
+        .select(
+            "economia",
+            month_label().alias("periodo"),
+            "inflacion_12m",
+            "tasa_referencia",
+            F.expr("tasa_referencia - inflacion_12m").alias("tasa_real"),
+        )
+    )
+
+
+def dashboard(facts: DataFrame, catalog: DataFrame, rules: DataFrame, today: date) -> DataFrame:
+    """Per economy: its latest headline figures, and its stale and out-of-range series."""
+    usable_month = F.when(is_present(), label_month())
+    series = (
+        flag_outliers(facts, rules)
+        .groupBy("indicador")
+        .agg(
+            F.max_by("valor", usable_month).alias("latest"),
+            F.count_if("is_outlier").alias("n_outliers"),
+            F.datediff(F.lit(today), F.max("fecha_carga").cast("date")).alias("age"),
+        )
+    )
+    leads = lead_series(catalog, *HEADLINE_COLUMNS).select("indicador", "concepto")
+    headlines = [
+        F.max(F.when(F.col("concepto") == concept, F.col("latest"))).alias(name)
+        for concept, name in HEADLINE_COLUMNS.items()
+    ]
+    stale = F.isnull("age") | (F.col("age") > definitions.STALE_AFTER_DAYS)
+    economies = (
+        catalog.where(F.isnotnull("economia"))
+        .select("indicador", "economia")
+        .join(leads, "indicador", "left")
+        .join(series, "indicador", "left")
+        .groupBy("economia")
+        .agg(
+            *headlines,
+            F.count("*").alias("n_series"),
+            F.coalesce(F.sum("n_outliers"), F.lit(0)).alias("n_outliers"),
+            F.count_if(stale).alias("n_stale"),
+        )
+    )
+    common = (
+        headline_months(facts, catalog, *HEADLINE_COLUMNS)
+        .dropna()
+        .groupBy("economia")
+        .agg(F.max("month_no").alias("month_no"))
+    )
+    return economies.join(common, "economia", "left").select(
+        "economia",
+        *HEADLINE_COLUMNS.values(),
+        month_label().alias("common_periodo"),
+        "n_series",
+        "n_outliers",
+        "n_stale",
+    )

@@ -1,0 +1,28 @@
+"""Running independent Spark actions side by side."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Submit = Callable[..., Future]
+
+
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Submit]:
+    """Yield a function that starts an action in the background, in the caller's job group.
+
+    Leaving the block waits for them all and raises the first failure among them.
+    """
+    started: list[Future] = []
+    with ThreadPoolExecutor() as pool:
+
+        def submit(action: Callable, *arguments) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action), *arguments))
+            return started[-1]
+
+        yield submit
+    for job in started:
+        job.result()

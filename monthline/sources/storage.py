@@ -1,0 +1,103 @@
+"""Folders on the cluster's shared storage, and intermediate results kept there."""
+
+import tempfile
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder on any file system that Spark can reach."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder, without hidden ones; none if it does not exist."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a new file; fails if it exists."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
+        """Rename, refusing to replace anything."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(f"cannot move {self.path} to {target.path}")
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints, which every executor can reach."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="monthline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path on shared storage that no other job uses."""
+    return f"{shared_root(spark)}/monthline/{purpose}-{uuid.uuid4().hex}"
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a table on shared storage that outlives any executor.
+
+    Later steps read only the columns they need, and the planner knows the table's real size.
+    """
+    return write_and_read(rows, work_folder(rows.sparkSession, "step"))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a reliable checkpoint, keeping their partitions and their order."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
