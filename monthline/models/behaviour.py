@@ -11,7 +11,6 @@ from monthline.functions.periods import month_label, month_number, season_of
 from monthline.functions.values import finite
 from monthline.operators.series import (
     MONTH_KEY,
-    by_month,
     last_month,
     median,
     monthly_values,
@@ -170,22 +169,21 @@ def _expectations(values: DataFrame, months: DataFrame, models: DataFrame) -> Da
             _monthly_deviation().alias("deviation"),
         )
     )
-    stored = by_month().partitionBy("indicador", "asked")
-    three = F.array("level", F.lag("level").over(stored), F.lag("level", 2).over(stored))
-    anchor = F.struct("month_no", F.array_sort("three")[1].alias("level"))
     in_order = Window.partitionBy("indicador").orderBy("month_no", "asked")
-    nearest = F.coalesce(
-        F.max("anchor").over(in_order), F.min("anchor").over(Window.partitionBy("indicador"))
-    )
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    over = "OVER (PARTITION BY indicador ORDER BY month_no, asked)"
+    latest = [F.expr(f"lag(level, {n}) IGNORE NULLS {over}") for n in (1, 2, 3)]
+    first = [F.nth_value("level", n, True).over(whole) for n in (1, 2, 3)]
+    stored_month = F.when(~F.col("asked"), F.col("month_no"))
+    neighbours = dict(zip("abc", map(F.coalesce, latest, first)))
+    nearest = F.coalesce(F.max(stored_month).over(in_order), F.min(stored_month).over(whole))
     return (
-        timeline.withColumn("three", three)
-        .withColumn("anchor", F.when(F.col("three")[2].isNotNull(), anchor))
-        .withColumn("anchor", nearest)
+        timeline.withColumns(neighbours | {"nearest": nearest})
         .where("asked")
         .selectExpr(
             *MONTH_KEY,
-            "anchor.level + systematic AS expected",
-            "deviation * sqrt(abs(month_no - anchor.month_no) + 1) AS deviation",
+            "greatest(least(a, b), least(greatest(a, b), c)) + systematic AS expected",
+            "deviation * sqrt(abs(month_no - nearest) + 1) AS deviation",
         )
     )
 

@@ -6,6 +6,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthline.functions.values import finite
 from monthline.schemas import FACT_KEY, LENGTH_LIMITS
 
 
@@ -28,6 +29,11 @@ def broken_rule() -> Column:
     return F.coalesce(*(F.when(broken, rule) for rule, broken in row_rules().items()))
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The table's numbers are finite, so NaN and the infinities are stored as null."""
+    return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+
+
 def constraint_violations(staged: DataFrame) -> DataFrame:
     """Count each batch's violations of every rule, and say whether it could be written."""
     rules = row_rules()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from monthline.functions.periods import Order, label_month, order_column
 from monthline.functions.values import is_present, ratio_change
-from monthline.operators.series import monthly_values
 
 MOVING_MEAN_ROWS = 3
 DERIVED_COLUMNS = ("variacion_pct", "media_movil_3m")
@@ -59,20 +58,3 @@ def enrich_facts(facts: DataFrame, order: Order = "calendar") -> DataFrame:
     takes_part = F.isnotnull("month_no") & is_present()
     enriched = enrich_where(rows, takes_part, "id", "indicador", [order_column(order)])
     return enriched.drop("month_no")
-
-
-def enrich_over_history(batch: DataFrame, facts: DataFrame) -> DataFrame:
-    """Enrich a batch of usable rows, one per key, as if it were already merged into ``facts``.
-
-    Loading a range in pieces then gives the same figures as loading it at once.
-    """
-    history = monthly_values(facts.join(batch.select("indicador"), "indicador", "left_semi"))
-    rows = batch.withColumns({"month_no": label_month(), "_stored": F.lit(False)}).unionByName(
-        history.withColumn("_stored", F.lit(True)), allowMissingColumns=True
-    )
-    # A stored row that the batch replaces sorts directly after the row that replaces it.
-    order = ["month_no", "_stored"]
-    month_before = F.lag("month_no").over(Window.partitionBy("indicador").orderBy(*order))
-    replaced = month_before.eqNullSafe(F.col("month_no"))
-    merged = rows.withColumn("_replaced", replaced).where("NOT _replaced")
-    return enrich(merged, order).where("NOT _stored").drop("_stored", "_replaced")

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.periods import month_label
+from monthline.functions.periods import first_day, month_label
 from monthline.operators.dedup import keep_first, newest_staged
 from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
 from monthline.operators.ordered import running
+from monthline.operators.requests import stored_marks
 from monthline.operators.series import MONTH_KEY, by_month, monthly_values, usable
 from monthline.operators.small import INLINE_ROWS, inlined
 
@@ -46,6 +47,49 @@ def revision_history(facts: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def revision_profile(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per series: its months, those that were revised, and the change from first to last value."""
+    months = (
+        revision_history(facts, staged)
+        .groupBy("indicador", "periodo")
+        .agg(
+            (F.count("*") - 1).alias("n_revisions"),
+            F.min_by("valor", "version").alias("first"),
+            F.max_by("valor", "version").alias("last"),
+        )
+    )
+    change = F.expr("if(n_revisions > 0, try_divide(last - first, abs(first)) * 100, NULL)")
+    return months.groupBy("indicador").agg(
+        F.count("*").alias("n_months"),
+        F.count_if(F.col("n_revisions") > 0).alias("n_revised_months"),
+        F.sum("n_revisions").alias("n_revisions"),
+        F.avg(change).alias("mean_revision_pct"),
+        F.max(F.abs(change)).alias("max_revision_pct"),
+    )
+
+
+def publication_lag(facts: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per series: the days from a month's last day to its first staging, for months past the mark.
+
+    A negative lag means that a provisional figure arrived while the month was still running.
+    """
+    lag = F.datediff(F.col("first_seen").cast("date"), F.last_day(first_day()))
+    return (
+        usable(staged)
+        .groupBy(*MONTH_KEY)
+        .agg(F.min("fecha_carga").alias("first_seen"))
+        .join(stored_marks(facts), "indicador")
+        .where("month_no > mark")
+        .groupBy("indicador")
+        .agg(
+            F.count("*").alias("n_months"),
+            F.min(lag).alias("min_lag_days"),
+            F.avg(lag).alias("mean_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def revision_ripple(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """The rows whose derived columns the staged backlog changes, why, and their new values."""
     stored = monthly_values(facts).withColumnRenamed("valor", "stored")
@@ -69,7 +113,7 @@ def facts_as_of(
 ) -> DataFrame:
     """What each run knew as it began: every series' months, its newest month and that value.
 
-    Run starts cut time into epochs. Rows are reduced per month and epoch, each series' state is
+    Run starts cut time into epochs. Rows are reduced per series and epoch, each series' state is
     accumulated over its epochs, and a state then serves every run until the next one.
     """
     columns = [*MONTH_KEY, "valor", "fecha_carga"]
@@ -79,15 +123,21 @@ def facts_as_of(
     rows, starts, n_runs = _with_epochs(rows, starts, inline_runs)
 
     # Nulls sort first: an unstamped row is the oldest, and a stored row loses a tie.
-    months = rows.groupBy(*MONTH_KEY, "epoch").agg(
-        F.max(F.struct("month_no", "fecha_carga", "pos", "valor")).alias("newest")
+    newest = F.max(F.struct("month_no", "fecha_carga", "pos", "valor"))
+    # The months seen are kept as bits, 64 to a word, so that one row stands for many of them.
+    words = rows.groupBy("indicador", "epoch", F.expr("month_no div 64").alias("word")).agg(
+        newest.alias("newest"), F.expr("bit_or(shiftleft(1L, month_no % 64))").alias("months")
     )
-    first_known = F.col("epoch") == F.min("epoch").over(Window.partitionBy(*MONTH_KEY))
+    earlier = Window.partitionBy("indicador", "word").orderBy("epoch")
+    seen_before = F.bit_or("months").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     epochs = (
-        months.repartition("indicador")
-        .withColumn("first_known", first_known)
+        words.repartition("indicador")
+        .withColumn("seen_before", F.coalesce(seen_before, F.lit(0)))
         .groupBy("indicador", "epoch")
-        .agg(F.count_if("first_known").alias("n_new"), F.max("newest").alias("newest"))
+        .agg(
+            F.expr("sum(bit_count(months & ~seen_before))").alias("n_new"),
+            F.max("newest").alias("newest"),
+        )
     )
     so_far = Window.partitionBy("indicador").orderBy("epoch")
     states = epochs.where(F.col("epoch") < n_runs).withColumns(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.documents import parse_document
-from monthline.functions.periods import Order, label_month, order_column
+from monthline.functions.periods import Order, is_label, label_month, order_column
 from monthline.functions.values import number_status, parse_number
 from monthline.operators.enrich import enrich_where
 
@@ -17,6 +17,16 @@ def latest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def spread(documents: DataFrame, key: str) -> DataFrame:
+    """Deal documents out by a unique key, to a fixed number of tasks.
+
+    They compress so well that adaptive execution, which goes by bytes, would leave cores idle.
+    """
+    spark = documents.sparkSession
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return documents.repartition(min(n_tasks, 4 * spark.sparkContext.defaultParallelism), key)
+
+
 def read_documents(responses: DataFrame) -> DataFrame:
     """Replace each ``body`` by its ``outcome``, its title and its ``periods``.
 
@@ -41,10 +51,14 @@ def read_documents(responses: DataFrame) -> DataFrame:
     )
 
 
-def entries(documents: DataFrame) -> DataFrame:
-    """One row per element of ``periods``: its position, label, value text and number."""
+def entries(documents: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per element of ``periods``: its position, label, value text and number.
+
+    With ``keep_empty``, a document without entries gives one row in which those are null.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
     return (
-        documents.select("*", F.posexplode("periods").alias("entry_pos", "entry"))
+        documents.select("*", explode("periods").alias("entry_pos", "entry"))
         .withColumns({"periodo": F.col("entry.name"), "valor_texto": F.get("entry.values", 0)})
         .withColumn("valor", parse_number("valor_texto"))
         .drop("periods", "entry")
@@ -57,6 +71,22 @@ def extraction_outcomes(documents: DataFrame) -> DataFrame:
     return documents.select("indicador", "codigo", "outcome", n_periods, "nombre_api")
 
 
+def extracted_counts(responses: DataFrame) -> DataFrame:
+    """What each series' fetches yielded, from responses down to entries that could be loaded."""
+    documents = read_documents(responses)
+    is_response = F.coalesce("entry_pos", F.lit(0)) == 0
+    return (
+        entries(documents, keep_empty=True)
+        .groupBy("indicador")
+        .agg(
+            F.count_if(is_response).alias("n_responses"),
+            F.count_if(is_response & (F.col("outcome") == "ok")).alias("n_good"),
+            F.count("entry_pos").alias("n_entries"),
+            F.count_if(is_label() & F.isnotnull("valor")).alias("n_usable"),
+        )
+    )
+
+
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """Every entry of every good response, with the reason why its value is unusable if it is."""
     return entries(read_documents(responses)).select(
@@ -75,10 +105,11 @@ def transform_responses(responses: DataFrame, order: Order = "calendar") -> Data
     """Clean and enrich every good response on its own.
 
     Entries without a number are dropped first. Repeated labels stay, in arrival order. Rows
-    with an invalid label stay too, but take no part in the derived columns.
+    with an invalid label stay too, but take no part in the derived columns. The only shuffle
+    moves the compact documents; the windows then need none.
     """
     rows = (
-        entries(read_documents(responses))
+        entries(read_documents(spread(responses, "response_id")))
         .where(F.isnotnull("valor"))
         .withColumn("month_no", label_month())
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.operators import quality
 from monthline.operators.small import settled
-from monthline.sources.storage import materialize
+from monthline.sources.storage import checkpoint, materialize
 
 FINDINGS: schemas.Columns = {
     "run_id": "bigint",
@@ -33,15 +33,37 @@ class ValidationError(ValueError):
 
 @dataclass(frozen=True)
 class Validation:
-    """``rows`` of the batches that pass, measures of all ``batches``, and the ``findings``."""
+    """The outcome of :func:`validate`. ``series`` and ``batches`` hold the measures of each."""
 
-    rows: DataFrame
+    rules: DataFrame
+    inspected: DataFrame
+    series: DataFrame
     batches: DataFrame
-    findings: DataFrame
+    absent_columns: list[str]
+
+    @property
+    def rows(self) -> DataFrame:
+        """The batches that pass, without their duplicates and with ``is_outlier``."""
+        passed = self.inspected.join(self._passing, "run_id", "left_semi")
+        return passed.drop("n_copies", "n_missing", "is_unfit")
+
+    @property
+    def _passing(self) -> DataFrame:
+        return self.batches.where("failed_phase IS DISTINCT FROM 'validation'").select("run_id")
+
+    def findings(self) -> DataFrame:
+        """Findings on the input, on every batch, and on each series of the batches that pass."""
+        parts = [
+            _input_findings(self.batches, self.absent_columns),
+            _batch_findings(self.batches),
+            _series_findings(self.series.join(self._passing, "run_id", "left_semi")),
+            _absence_findings(quality.missing_series(self.series, self.rules, self._passing)),
+        ]
+        return reduce(DataFrame.union, (schemas.conform(part, FINDINGS) for part in parts))
 
     def require_passed(self) -> DataFrame:
         """The rows, unless a finding is critical."""
-        critical = self.findings.where("severity = 'critical'")
+        critical = self.findings().where("severity = 'critical'")
         message = critical.agg(F.min("message")).first()[0]
         if message is not None:
             raise ValidationError(message)
@@ -52,32 +74,29 @@ def validate(staged: DataFrame, rules: DataFrame) -> Validation:
     """Check the structure, nulls, duplicates and ranges of each batch on its own.
 
     ``staged`` has ``run_id``, the arrival order ``pos`` and the five batch columns. Any others
-    are carried along. Passing batches lose their duplicates and keep their outliers, flagged.
+    are carried along. An input that is empty or lacks one of these is a critical finding.
     """
-    absent = absent_columns(staged)
-    if absent:
-        staged = schemas.no_rows(staged.sparkSession, schemas.STAGED_ROWS)
-
+    staged, absent = _readable(staged)
     inspected = materialize(quality.inspected_rows(staged, rules))
-    series = quality.series_measures(inspected)
-    batches = settled(quality.batch_measures(series))
-    passing = batches.where("failed_phase IS DISTINCT FROM 'validation'").select("run_id")
-
-    findings = [
-        _input_findings(batches, absent),
-        _batch_findings(batches),
-        _series_findings(series.join(passing, "run_id", "left_semi")),
-        _absence_findings(quality.missing_series(series, rules, passing)),
-    ]
-    return Validation(
-        rows=inspected.join(passing, "run_id", "left_semi").select(*staged.columns, "is_outlier"),
-        batches=batches,
-        findings=reduce(DataFrame.union, (schemas.conform(part, FINDINGS) for part in findings)),
+    series = checkpoint(quality.series_measures(inspected))
+    return Validation(rules, inspected, series, settled(quality.batch_measures(series)), absent)
+
+
+def check_structure(staged: DataFrame) -> DataFrame:
+    """The first check on its own: each batch's rows and series, or why the input is unusable."""
+    staged, absent = _readable(staged)
+    batches = staged.groupBy("run_id").agg(
+        F.count("*").alias("n_staged"), F.count_distinct("indicador").alias("n_series")
     )
+    sizes = batches.select("run_id", F.inline(F.array(*_size_findings())))
+    findings = sizes.unionByName(_input_findings(batches, absent), allowMissingColumns=True)
+    return findings.select("run_id", "severity", "n", "message")
 
 
-def absent_columns(staged: DataFrame) -> list[str]:
-    return [name for name in schemas.STAGED_ROWS if name not in staged.columns]
+def _readable(staged: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The input and the columns that it lacks. If it lacks any, none of its rows can be used."""
+    absent = [name for name in schemas.STAGED_ROWS if name not in staged.columns]
+    return schemas.no_rows(staged.sparkSession, schemas.STAGED_ROWS) if absent else staged, absent
 
 
 def _finding(check: str, severity: Column | str, n: Column | str, text: str) -> Column:
@@ -98,6 +117,13 @@ def _input_findings(batches: DataFrame, absent: list[str]) -> DataFrame:
     return nothing.withColumns({name: F.lit(value) for name, value in finding.items()})
 
 
+def _size_findings() -> list[Column]:
+    return [
+        _finding("structure", "info", "n_staged", "rows staged"),
+        _finding("structure", "info", "n_series", "series staged"),
+    ]
+
+
 def _batch_findings(batches: DataFrame) -> DataFrame:
     nulls = [
         _finding(
@@ -109,8 +135,7 @@ def _batch_findings(batches: DataFrame) -> DataFrame:
         for name, count in zip(quality.CRITICAL_COLUMNS, quality.NULL_COUNTS)
     ]
     findings = F.array(
-        _finding("structure", "info", "n_staged", "rows staged"),
-        _finding("structure", "info", "n_series", "series staged"),
+        *_size_findings(),
         *nulls,
         _finding("duplicates", "warning", F.expr("n_staged - n_rows"), "duplicate rows dropped"),
         _finding("ranges", "warning", "n_outliers", "values out of range in the batch"),

@@ -5,10 +5,11 @@ import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthline import schemas
+from monthline.concurrency import Submit, side_jobs
 from monthline.functions.periods import (
     DEFAULT_END,
     DEFAULT_START,
@@ -20,10 +21,9 @@ from monthline.functions.periods import (
     wall_clock,
 )
 from monthline.operators import requests
-from monthline.operators.enrich import enrich, enrich_over_history
+from monthline.operators.enrich import enrich
 from monthline.operators.payloads import entries, read_documents
 from monthline.operators.validation import validate
-from monthline.plans.concurrent import Submit, side_jobs
 from monthline.plans.report import Reports, RunRecord
 from monthline.sources.facts import ConstraintError, FactTable
 from monthline.sources.publisher import Source
@@ -147,12 +147,11 @@ class _Run:
         return documents
 
     def _count_extracted(self, documents: DataFrame) -> None:
-        in_range = label_month("entry.name").between(F.col("first_month"), F.col("last_month"))
         is_first = F.coalesce("entry_pos", F.lit(0)) == 0
-        counts = documents.select("*", F.posexplode_outer("periods").alias("entry_pos", "entry")).agg(
+        counts = entries(documents, keep_empty=True).agg(
             F.count_if(is_first),
             F.count_if(is_first & (F.col("outcome") != "ok")),
-            F.count_if(in_range),
+            F.count_if(_in_range()),
         )
         self.record.n_planned, self.record.n_failed, self.record.n_received = counts.first()
 
@@ -162,13 +161,12 @@ class _Run:
         rejected = rows.withColumn("reason", label_fault()).where(F.isnotnull("reason"))
         submit(self._save, "quarantine", rejected)
 
-        in_range = label_month().between(F.col("first_month"), F.col("last_month"))
         stamps = {
             "pos": F.col("entry_pos"),
             "run_id": F.lit(self.record.run_id),
             "fecha_carga": wall_clock(self.options.loaded_at or self.record.started_at),
         }
-        staged = rows.where(in_range).where(F.isnotnull("valor")).withColumns(stamps)
+        staged = rows.where(_in_range()).where(F.isnotnull("valor")).withColumns(stamps)
         staged = schemas.conform(staged, schemas.STAGED_ROWS)
         return enrich(staged, ["periodo", "pos"]) if self.options.order == "label" else staged
 
@@ -179,7 +177,9 @@ class _Run:
         if batch is None:
             return validation.rows
 
-        submit(self._save, "findings", validation.findings)
+        submit(lambda: self._save("findings", validation.findings()))
+        if batch.n_outliers:
+            submit(self._save, "outliers", validation.inspected.where("is_outlier"))
         record = self.record
         record.n_rows, record.n_duplicates = batch.n_rows, batch.n_staged - batch.n_rows
         record.n_series, record.n_outliers = batch.n_series, batch.n_outliers
@@ -191,7 +191,11 @@ class _Run:
         self.phase = "load"
         table = self.loader.table
         table.create()
-        if self.options.order == "calendar":
-            batch = enrich_over_history(batch, table.read())
-        table.upsert(batch, id_order=self.options.order)
+        order = self.options.order
+        table.upsert(batch, derive=order == "calendar", id_order=order)
         self.record.n_loaded = self.record.n_rows
+
+
+def _in_range() -> Column:
+    """A source may answer with more months than were asked for."""
+    return label_month().between(F.col("first_month"), F.col("last_month"))

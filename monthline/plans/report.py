@@ -45,6 +45,7 @@ REPORT_TABLES: dict[str, schemas.Columns] = {
         "valor_texto": "string",
         "reason": "string",
     },
+    "outliers": {"indicador": "string", "pos": "bigint", "periodo": "string", "valor": "double"},
     "findings": {name: kind for name, kind in FINDINGS.items() if name != "run_id"},
 }
 

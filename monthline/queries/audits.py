@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.operators import audits, history, sketches
+from monthline.operators import audits, history, sketches, typos
 from monthline.sources.dataset import Dataset
 
 
@@ -59,3 +59,26 @@ def approx_batch_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that flood the staging table, with estimated row counts."""
     return sketches.heavy_series(Dataset(spark, data_dir).staged)
+
+
+def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged names that would start a new series, yet are a catalog name spelt another way."""
+    data = Dataset(spark, data_dir)
+    return typos.name_variants(data.staged, data.catalog)
+
+
+def decimal_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored values whose decimal mark seems to have slipped, with the likely figure."""
+    return typos.decimal_slips(Dataset(spark, data_dir).facts)
+
+
+def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and by how much each series is revised, which tells what needs full reloads."""
+    data = Dataset(spark, data_dir)
+    return history.revision_profile(data.facts, data.staged)
+
+
+def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after a month ends each series first delivers it, to time the polls by."""
+    data = Dataset(spark, data_dir)
+    return history.publication_lag(data.facts, data.staged)

@@ -52,3 +52,19 @@ def parse_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and weekly readings as labelled monthly rows."""
     return readings.to_monthly(Dataset(spark, data_dir).readings)
+
+
+def high_water_marks_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series would resume if its mark were its greatest label as text."""
+    data = Dataset(spark, data_dir)
+    return requests.high_water_marks(data.facts, data.catalog, order="label")
+
+
+def transform_batch_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean long rows, with the derived columns computed over labels ordered as text."""
+    return payloads.transform_responses(Dataset(spark, data_dir).responses, order="label")
+
+
+def extracted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series over the whole archive: fetches, good ones, entries received and usable."""
+    return payloads.extracted_counts(Dataset(spark, data_dir).responses)

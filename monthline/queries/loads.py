@@ -1,22 +1,21 @@
 """Whole loads and other writes, each on its own copy of the fact table."""
 
-from urllib.parse import unquote, urlparse
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.operators.series import EXCHANGE_RATE, usable
 from monthline.plans import backlog, maintenance
 from monthline.plans.load import Loader, LoadOptions
 from monthline.plans.recovery import catch_up
 from monthline.plans.report import RUN_COUNTS, Reports
 from monthline.queries.dates import LOADED_AT
-from monthline.sources.database import DERBY, DatabaseFactTable
+from monthline.sources.database import DERBY, DatabaseFactTable, embedded_url
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.publisher import ArchiveSource
-from monthline.sources.storage import Location, work_folder
+from monthline.sources.storage import checkpoint, work_folder
 
 
 def _loader(data: Dataset, history: DataFrame | None) -> Loader:
@@ -103,11 +102,12 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     query needs local mode. On a cluster, give ``DatabaseFactTable`` the URL of a database server.
     """
     data = Dataset(spark, data_dir)
-    folder = unquote(urlparse(Location(spark, work_folder(spark, "database")).uri).path)
-    url = f"jdbc:derby:{folder};create=true"
+    url = embedded_url(spark, work_folder(spark, "database"))
     table = DatabaseFactTable(spark, url, DERBY, columns=schemas.PLAIN_FACTS, writers=1)
-    table.create(data.facts)
-    table.upsert(backlog.backlog_batch(usable(data.staged), LOADED_AT))
+    with side_jobs(spark) as submit:
+        submit(table.create, data.facts)
+        batch = checkpoint(backlog.backlog_batch(usable(data.staged), LOADED_AT))
+    table.upsert(batch)
     return table.read()
 
 

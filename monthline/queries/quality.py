@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from monthline import schemas
-from monthline.operators import constraints, dedup, quality, reports
-from monthline.operators.validation import validate
+from monthline.operators import constraints, dedup, quality, reports, validation
 from monthline.plans.backlog import log_runs
 from monthline.sources.dataset import Dataset
 from monthline.sources.storage import work_folder
@@ -13,10 +12,9 @@ from monthline.sources.storage import work_folder
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pass the gate before a load. The findings are written beside them."""
     data = Dataset(spark, data_dir)
-    # A declared schema would fill in any column that the input lacks, and so hide that fault.
-    validation = validate(spark.read.parquet(data.path("staged_rows")), data.rules)
-    validation.findings.write.parquet(work_folder(spark, "findings"))
-    return validation.rows.select(*schemas.STAGED_ROWS, "is_outlier")
+    outcome = validation.validate(_staged_as_written(data), data.rules)
+    outcome.findings().write.parquet(work_folder(spark, "findings"))
+    return outcome.rows.select(*schemas.STAGED_ROWS, "is_outlier")
 
 
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +60,32 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's checklist of structure, nulls, duplicates and ranges."""
     data = Dataset(spark, data_dir)
     return reports.checklist(data.runs, data.staged, data.rules)
+
+
+def check_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's size in rows and series, or why the input cannot be used at all."""
+    return validation.check_structure(_staged_as_written(Dataset(spark, data_dir)))
+
+
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch's first row per series and label, and how many copies it had."""
+    kept = dedup.first_arrivals(Dataset(spark, data_dir).staged)
+    return kept.select(*schemas.STAGED_ROWS, "n_copies")
+
+
+def missing_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each batch, the series that have a range rule but no rows."""
+    data = Dataset(spark, data_dir)
+    present = data.staged.select("run_id", "indicador").distinct()
+    return quality.missing_series(present, data.rules, data.staged.select("run_id").distinct())
+
+
+def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, extremes and mean of every series in every batch, catalogued or not."""
+    series = quality.series_measures(quality.inspected_rows(Dataset(spark, data_dir).staged))
+    return series.select("run_id", "indicador", "n_rows", "minimo", "maximo", "promedio")
+
+
+def _staged_as_written(data: Dataset) -> DataFrame:
+    """A declared schema would fill in any column that the input lacks, and so hide that fault."""
+    return data.spark.read.parquet(data.path("staged_rows"))

@@ -58,3 +58,20 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each series is stored, and how long ago it was last loaded."""
     return evaluate(definitions.load_freshness, Dataset(spark, data_dir).facts, today=REPORT_DAY)
+
+
+def annual_stats_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly figures with labels ordered as text: a full year opens in April."""
+    return evaluate(definitions.annual_stats, Dataset(spark, data_dir).facts, order="label")
+
+
+def pair_with_lags_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation and policy rate, with lags taken over labels ordered as text."""
+    data = Dataset(spark, data_dir)
+    return evaluate(definitions.pair_with_lags, data.facts, catalog=data.catalog, order="label")
+
+
+def load_freshness_label_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The freshness view with each series' least and greatest label as text."""
+    facts = Dataset(spark, data_dir).facts
+    return evaluate(definitions.load_freshness, facts, today=REPORT_DAY, order="label")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline import schemas
-from monthline.functions.periods import Order, label_month, label_year, order_column
-from monthline.operators.constraints import breaks_constraint
-from monthline.operators.ordered import number_rows
-from monthline.schemas import FACT_KEY
+from monthline.functions.periods import Order, label_year
+from monthline.operators.constraints import without_nan
+from monthline.operators.merge import match_keys, merge_rows, surrogate_ids
 from monthline.sources.storage import checkpoint
-from monthline.sources.tables import ParquetTable
+from monthline.sources.tables import ParquetTable, by_year
 
 
 class ConstraintError(ValueError):
@@ -19,10 +18,10 @@ class ConstraintError(ValueError):
 
 
 class FactTable(ParquetTable):
-    """Rows whose label has no year are kept in partition 0."""
+    """A table whose key, series and label, is unique and never null, and whose ids are stable."""
 
     def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns = schemas.FACTS):
-        super().__init__(spark, path, columns, F.coalesce(label_year(), F.lit(0)), ["indicador"])
+        super().__init__(spark, path, columns, by_year(label_year()), ["indicador"])
 
     def copy_from(self, facts: DataFrame) -> "FactTable":
         """Start as a copy of another fact table, adding any columns that its layout lacks.
@@ -36,70 +35,45 @@ class FactTable(ParquetTable):
     def last_id(self) -> int:
         """The greatest id in use. Only a fresh copy has to be scanned for it."""
         saved = self.progress("last_id")
-        if saved is None and self.version.folders:
+        if saved is None and self.partitions:
             saved = self.read().agg(F.max("id")).first()[0]
         return saved or 0
 
     def upsert(
         self,
         batch: DataFrame,
+        derive: bool = False,
         id_order: Order = "calendar",
         counters: Sequence[str] = (),
         **progress: int,
     ) -> DataFrame:
-        """Merge a batch on series and label, and return the ``id`` and ``action`` of its rows.
+        """Merge a batch on series and label, and return the ids of the rows that it updated.
 
-        A match keeps its id and title, adds up its ``counters`` and takes every other column
-        from the batch, nulls included. New rows get consecutive ids by series, then month.
-        Nothing is deleted. Years that only gain rows are appended to, not rewritten.
+        See :func:`merge_rows` for the rules; ``derive`` computes the batch's derived columns.
+        NaN and infinite numbers are stored as null. Nothing is deleted, and years that only gain
+        rows are appended to, not rewritten. The batch is read more than once.
         """
-        batch = checkpoint(schemas.conform(batch, self.columns).drop("id"))
-        years = self._checked_years(batch)
+        batch = without_nan(schemas.conform(batch, self.columns))
+        years = self.partitions_of(batch)
         if not years:
-            return schemas.no_rows(self.spark, {"id": "bigint", "action": "string"})
-
-        last_id = self.last_id()
-        changes = _with_ids(_match(batch, self.read(years), counters), last_id, id_order)
-        is_update = F.col("action") == "update"
-        n_inserts, revised_years = changes.agg(
-            F.count_if(~is_update), F.collect_set(F.when(is_update, self.partition))
-        ).first()
-
-        updated = changes.where(is_update).select("id")
-        untouched = self.read(revised_years).join(updated, "id", "left_anti")
-        rows = changes.select(*self.columns).unionByName(untouched)
-        self.commit(rows, revised_years, last_id=last_id + n_inserts, **progress)
-        return changes.select("id", "action")
-
-    def _checked_years(self, batch: DataFrame) -> list[int]:
-        """The partitions that a batch touches, provided that it keeps the table's constraints."""
-        keys = batch.groupBy(*FACT_KEY).agg(
-            F.count("*").alias("n_rows"), F.count_if(breaks_constraint()).alias("n_unfit")
-        )
-        n_unfit, n_repeated, years = keys.agg(
-            F.sum("n_unfit"), F.count_if(F.col("n_rows") > 1), F.collect_set(self.partition)
+            return schemas.no_rows(self.spark, {"id": "bigint"})
+
+        keys = checkpoint(match_keys(batch, self.read(years)))
+        is_update = F.isnotnull("id")
+        n_unfit, n_repeated, n_inserts, revised = keys.agg(
+            F.sum("n_unfit"),
+            F.count_if(F.col("n_rows") > 1),
+            F.count_if(~is_update),
+            F.collect_set(F.when(is_update, self.partition)),
         ).first()
         if n_unfit or n_repeated:
             raise ConstraintError(
                 f"{n_unfit} rows have a null key or overlong text, and {n_repeated} keys repeat"
             )
-        return years
 
-
-def _match(batch: DataFrame, stored: DataFrame, counters: Sequence[str]) -> DataFrame:
-    """The batch's rows as they will be stored. Those that match nothing have a null id."""
-    old = stored.select(*FACT_KEY, "id", F.struct("nombre_api", *counters).alias("old"))
-    matched = F.isnotnull("id")
-    merged = {
-        "action": F.when(matched, "update").otherwise("insert"),
-        "nombre_api": F.when(matched, F.col("old.nombre_api")).otherwise(F.col("nombre_api")),
-        **{name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in counters},
-    }
-    return batch.join(old, FACT_KEY, "left").withColumns(merged).drop("old")
-
-
-def _with_ids(changes: DataFrame, last_id: int, id_order: Order) -> DataFrame:
-    """Inserts sort before updates, so their places in the order run from 1 without gaps."""
-    order = ["action", "indicador", order_column(id_order), "periodo"]
-    placed = number_rows(changes.withColumn("month_no", label_month()), order, "place")
-    return placed.withColumn("id", F.coalesce("id", F.col("place") + last_id))
+        last_id = self.last_id()
+        new_ids = surrogate_ids(keys.where(~is_update), last_id, id_order)
+        history = self.read(self.partitions.difference(revised)) if derive else None
+        rows = merge_rows(batch, new_ids, self.read(revised), counters, history)
+        self.commit(rows, revised, last_id=last_id + n_inserts, **progress)
+        return keys.where(is_update).select("id")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.workers import shipped
-from monthline.operators.payloads import latest_responses
+from monthline.operators.payloads import latest_responses, spread
 from monthline.sources.storage import Location
 
 # A remote fetch gets this long and is never retried.
@@ -40,7 +40,8 @@ class ArchiveSource:
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        return requests.join(latest_responses(self.responses), "indicador", "left")
+        latest = latest_responses(self.responses).hint("merge")
+        return spread(requests, "indicador").join(latest, "indicador", "left")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ class FolderSource:
         digest = F.sha2("indicador", 256)
         name = F.concat(F.substring(digest, 1, 2), F.lit("/"), digest, F.lit(".json"))
         (
-            _spread(latest_responses(responses))
+            spread(latest_responses(responses), "indicador")
             .withColumn("file", F.when(F.isnotnull("body"), name))
             .mapInArrow(partial(_write_files, (base / "documents").uri), _INDEX)
             .write.parquet((base / "index").path)
@@ -99,15 +100,10 @@ class FolderSource:
             return pa.array(_read_files(folder, files.to_pylist()), pa.string())
 
         index = base.spark.read.schema(_INDEX).parquet((base / "index").path)
-        located = _spread(requests.join(index, "indicador", "left"))
+        located = spread(requests.join(index, "indicador", "left"), "indicador")
         return located.withColumn("body", read.asNondeterministic()("file")).drop("file")
 
 
-def _spread(series: DataFrame) -> DataFrame:
-    """Opening a file takes far longer than its row's size suggests, so use every core."""
-    return series.repartition(series.sparkSession.sparkContext.defaultParallelism, "indicador")
-
-
 @shipped
 def download(url: str, timeout: float) -> tuple[int | None, str | None]:
     """The status and text at a URL; no status if nothing answered in time."""

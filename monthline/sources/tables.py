@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.sources.storage import Location
 
+# Years outside this span share its first or last partition, so stray dates cannot multiply files.
+PARTITIONED_YEARS = (1990, 2050)
+
+
+def by_year(year: Column) -> Column:
+    """A partition per year. Rows without a year go with the earliest."""
+    first, last = PARTITIONED_YEARS
+    return F.least(F.greatest(year, F.lit(first)), F.lit(last))
+
 
 @dataclass(frozen=True)
 class Version:

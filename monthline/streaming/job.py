@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable
 
 # Used unless the session says otherwise. State without a watermark outgrows the heap.
@@ -66,8 +67,7 @@ class AggregateJob(StreamJob):
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.upsert)
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self.table().replace(changed, self.key, batch_id=batch_id)
+        self.table().replace(checkpoint(changed), self.key, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table().read()
@@ -79,15 +79,6 @@ def holds_batch(table: ParquetTable, batch_id: int) -> bool:
     return last is not None and last >= batch_id
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for the length of one increment."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are needed only briefly."""

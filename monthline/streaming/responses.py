@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.functions.periods import is_label, label_month, label_year
 from monthline.operators.constraints import breaks_constraint, broken_rule
 from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
-from monthline.operators.payloads import entries, read_documents
+from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.series import by_month
-from monthline.plans.concurrent import side_jobs
 from monthline.schemas import FACT_KEY
-from monthline.sources.tables import ParquetTable
-from monthline.streaming.job import StreamJob, cached, holds_batch
+from monthline.sources.storage import checkpoint
+from monthline.sources.tables import ParquetTable, by_year
+from monthline.streaming.job import StreamJob, holds_batch
 
 # The first and last response that supplied a key decide what a late response may still change.
 STREAMED_FACTS: schemas.Columns = {
@@ -45,7 +46,7 @@ class IngestResponses(StreamJob):
 
     def table(self) -> ParquetTable:
         path = f"{self.folder}/facts"
-        return ParquetTable(self.spark, path, STREAMED_FACTS, label_year(), ["indicador"])
+        return ParquetTable(self.spark, path, STREAMED_FACTS, by_year(label_year()), ["indicador"])
 
     def quarantine(self) -> ParquetTable:
         """Bad responses, and entries with an invalid label or overlong text."""
@@ -57,12 +58,13 @@ class IngestResponses(StreamJob):
     def merge(self, responses: DataFrame, batch_id: int) -> None:
         table, quarantine = self.table(), self.quarantine()
         listed = responses.join(self.catalog, "indicador", "left_semi")
-        with cached(read_documents(listed)) as documents, side_jobs(self.spark) as submit:
+        documents = checkpoint(read_documents(spread(listed, "response_id")))
+        with side_jobs(self.spark) as submit:
             if not holds_batch(quarantine, batch_id):
                 submit(lambda: quarantine.commit(_rejects(documents), batch_id=batch_id))
             if not holds_batch(table, batch_id):
-                with cached(_changed_rows(_supplied(documents), table.read())) as changed:
-                    table.replace(changed, FACT_KEY, batch_id=batch_id)
+                changed = checkpoint(_changed_rows(_supplied(documents), table.read()))
+                table.replace(changed, FACT_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table().read().drop("first_response_id")

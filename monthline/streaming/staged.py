@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.functions.periods import (
     label_month,
     month_after,
@@ -21,8 +22,9 @@ from monthline.operators.dedup import BATCH_KEY, keep_first, newest_staged
 from monthline.operators.history import staged_values
 from monthline.operators.series import MONTH_KEY, monthly_values
 from monthline.operators.timeseries import drop_alerts
-from monthline.sources.tables import ParquetTable
-from monthline.streaming.job import AggregateJob, StreamJob, cached, holds_batch
+from monthline.sources.storage import checkpoint
+from monthline.sources.tables import ParquetTable, by_year
+from monthline.streaming.job import AggregateJob, StreamJob, holds_batch
 
 SERIES_BUCKETS = 8
 RUN_BUCKETS = 1_024
@@ -127,9 +129,9 @@ class NullRates(AggregateJob):
 class DropAlerts(StreamJob):
     """The standing alerts on significant falls, as staged months are laid over ``facts``.
 
-    One table keeps the winning staged value of each month. The series whose values an increment
-    changes have all their alerts recomputed, which raises new ones and withdraws outdated ones.
-    Both steps can be repeated without harm.
+    One table keeps the winning staged value of each month. The series in an increment have all
+    their alerts recomputed, which raises new ones and withdraws outdated ones. Either write can
+    be repeated without harm, whether or not the other took place.
     """
 
     facts: DataFrame
@@ -142,33 +144,40 @@ class DropAlerts(StreamJob):
             "run_id": "bigint",
             "pos": "bigint",
         }
-        return ParquetTable(self.spark, f"{self.folder}/staged_values", columns, year_of())
+        return ParquetTable(self.spark, f"{self.folder}/staged_values", columns, by_year(year_of()))
 
     def table(self) -> ParquetTable:
-        """The alerts, which start as those of the stored history."""
-        initial = drop_alerts(monthly_values(self.facts))
-        path = f"{self.folder}/alerts"
-        table = ParquetTable(self.spark, path, dict(initial.dtypes), _series_bucket())
-        if not table.exists:
-            table.commit(initial)
-        return table
+        columns = {
+            "indicador": "string",
+            "periodo": "string",
+            "valor": "double",
+            "periodo_previous": "string",
+            "valor_previous": "double",
+            "variacion_pct_mom": "double",
+        }
+        return ParquetTable(self.spark, f"{self.folder}/alerts", columns, _series_bucket())
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return staged_values(stream).writeStream.foreachBatch(self.merge)
 
     def merge(self, increment: DataFrame, batch_id: int) -> None:
-        overlay = self.overlay()
-        with cached(newest_staged(increment, MONTH_KEY)) as arrived:
-            years = overlay.partitions_of(arrived)
-            winners = newest_staged(overlay.read(years).unionByName(arrived), MONTH_KEY)
-            overlay.commit(winners, years, batch_id=batch_id)
-
-            # A stored row has no run, so any staged row of its month wins over it.
-            series = arrived.select("indicador").distinct()
-            rows = overlay.read().unionByName(monthly_values(self.facts), allowMissingColumns=True)
-            touched = rows.join(series, "indicador", "left_semi").repartition("indicador")
-            alerts = drop_alerts(newest_staged(touched, MONTH_KEY))
-            self.table().replace(alerts, ["indicador"], scope=series, batch_id=batch_id)
+        overlay, table = self.overlay(), self.table()
+        arrived = checkpoint(newest_staged(increment, MONTH_KEY))
+        years = overlay.partitions_of(arrived)
+        winners = newest_staged(overlay.read(years).unionByName(arrived), MONTH_KEY)
+
+        # A stored row has no run, so any staged row of its month wins over it.
+        stored = monthly_values(self.facts)
+        values = overlay.read().unionByName(arrived).unionByName(stored, allowMissingColumns=True)
+        series = arrived.select("indicador").distinct()
+        if table.exists:
+            values = values.join(series, "indicador", "left_semi")
+        alerts = drop_alerts(newest_staged(values.repartition("indicador"), MONTH_KEY))
+        with side_jobs(self.spark) as submit:
+            submit(overlay.commit, winners, years)
+            table.replace(alerts, ["indicador"], scope=series, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        return self.table().read()
+        """Before the first increment, these are the alerts of the stored history."""
+        table = self.table()
+        return table.read() if table.exists else drop_alerts(monthly_values(self.facts))

@@ -1,10 +1,12 @@
 """Registering the eight analytical views for SQL clients."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.operators.series import EXCHANGE_RATE, RESERVES
 from monthline.views import definitions
 
@@ -54,8 +56,9 @@ def publish(
     declared = f"(SELECT {', '.join(schemas.column_list(schemas.FACTS, present))} FROM {facts})"
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
     queries = view_queries(declared, catalog, rules)
-    for name, query in queries.items():
-        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
+    with side_jobs(spark) as submit:
+        for name, query in queries.items():
+            submit(spark.sql, f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
     return [prefix + name for name in queries]
 
 
@@ -65,5 +68,9 @@ def parquet_relation(path: str) -> str:
 
 def row_counts(spark: SparkSession, views: Iterable[str]) -> DataFrame:
     """Read each view by name and count its rows."""
-    counts = (f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}" for name in views)
-    return spark.sql(" UNION ALL ".join(counts))
+    with side_jobs(spark) as submit:
+        counts = [
+            submit(spark.sql, f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM {name}")
+            for name in views
+        ]
+    return reduce(DataFrame.union, (count.result() for count in counts))
