@@ -18,16 +18,14 @@ _TRUSTED = 1e-6
 def link_block(block: pa.Table, min_months: int, threshold: float) -> pa.Table:
     """For each linked series: its links in the block, and the least name that they connect it to.
 
-    A block of two tiles looks only at pairs across them; each tile has a block of its own.
+    The block pairs the series of tile ``low`` with those of tile ``high``, which may be the same.
     """
     block = block.sort_by("indicador")
     changes = _change_matrix(block)
-    tile = block["tile"].to_numpy()
-    left, right = np.flatnonzero(tile == tile.min()), np.flatnonzero(tile == tile.max())
-    wanted = np.ones((len(left), len(right)), bool)
-    if tile.min() == tile.max():
-        wanted = np.triu(wanted, 1)
-    rows, columns = np.nonzero(_linked(changes[left], changes[right], wanted, min_months, threshold))
+    tile, low, high = (block[name].to_numpy() for name in ("tile", "low", "high"))
+    left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+    wanted = (left[:, None] < right) | (low[0] != high[0])
+    rows, columns = _linked(changes[left], changes[right], wanted, min_months, threshold).nonzero()
     ends = left[rows], right[columns]
 
     n_links = np.bincount(np.concatenate(ends), minlength=len(block))

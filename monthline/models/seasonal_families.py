@@ -13,6 +13,7 @@ MIN_CHANGES_PER_SEASON = 3
 # A profile shorter than this has no shape to speak of.
 MIN_PROFILE_LENGTH = 1e-6
 
+_FEW_SHAPES_PER_FAMILY = 10
 _FAMILIES = {"indicador": "string", "n_changes": "bigint", "cluster": "int", "distance": "double"}
 
 
@@ -45,11 +46,11 @@ def seasonal_families(facts: DataFrame, families: int = 6, seed: int = 12) -> Da
     """
     # Seeding samples by position, so the rows are pinned in a fixed order.
     profiles = checkpoint(seasonal_profiles(facts).sortWithinPartitions("indicador"))
-    if profiles.isEmpty():
+    n_shapes = profiles.select("profile").distinct().count()
+    if n_shapes == 0:
         return schemas.no_rows(facts.sparkSession, _FAMILIES)
 
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    members = KMeans(k=families, seed=seed, tol=0.01).fit(points).transform(points)
+    members = _k_means(profiles, n_shapes, families, seed)
     mean_profile = F.array(*(F.avg(F.col("profile")[n]) for n in range(12)))
     # One row per family.
     centres = members.groupBy("prediction").agg(F.min("indicador"), mean_profile).collect()
@@ -66,3 +67,19 @@ def seasonal_families(facts: DataFrame, families: int = 6, seed: int = 12) -> Da
     return members.withColumn("family", family).select(
         "indicador", "n_changes", "family.cluster", _length(offset).alias("distance")
     )
+
+
+def _k_means(profiles: DataFrame, n_shapes: int, families: int, seed: int) -> DataFrame:
+    """Add each profile's ``prediction``.
+
+    Spark's k-means fails if it is seeded with fewer distinct centres than it was asked for. Among
+    a handful of shapes its usual seeding can do that, so they are then drawn directly.
+    """
+    if min(n_shapes, families) == 1:
+        return profiles.withColumn("prediction", F.lit(0))
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    learner = KMeans(k=min(n_shapes, families), seed=seed, tol=0.01)
+    if n_shapes > _FEW_SHAPES_PER_FAMILY * families:
+        return learner.fit(points).transform(points)
+    shapes = points.dropDuplicates(["profile"]).orderBy("profile")
+    return learner.setInitMode("random").fit(shapes).transform(points)

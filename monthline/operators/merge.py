@@ -80,8 +80,9 @@ def merge_rows(
 
     if history is not None:
         valued = Window.partitionBy(*series, F.isnull("valor")).orderBy("month_no")
-        derived = derived_columns(valued).items()
-        merged = merged.withColumns(
-            {name: F.when(in_batch, new).otherwise(F.col(name)) for name, new in derived}
-        )
+        derived = {
+            name: F.when(~in_batch, F.col(name)).when(F.isnotnull("month_no"), computed)
+            for name, computed in derived_columns(valued).items()
+        }
+        merged = merged.withColumns(derived)
     return merged.where(F.col("_source") != _HISTORY).select(*stored.columns)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
@@ -30,6 +31,9 @@ def label(year: int, months_on: int = 0) -> str:
     return f"{MONTHS[months_on % 12]}.{year + months_on // 12}"
 
 
+MONTH_NUMBERS = {label(0, n): n for n in range(1_000 * 12, 10_000 * 12)}
+
+
 def arrow_table(columns: schemas.Columns, rows) -> pa.Table:
     """Rows are tuples; short ones end in nulls."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
@@ -73,6 +77,15 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def series_of(facts) -> dict[str, dict[int, float]]:
+    """Each series' usable values by month number, in calendar order."""
+    series = defaultdict(dict)
+    for name, month, value in rows_of(facts, "indicador", "periodo", "valor"):
+        if month in MONTH_NUMBERS and value is not None:
+            series[name][MONTH_NUMBERS[month]] = value
+    return {name: dict(sorted(values.items())) for name, values in series.items()}
+
+
 def duck(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
