@@ -1,4 +1,4 @@
-"""The command line: ``monthline load`` runs one load, and ``monthline query`` a ready-made query."""
+"""The command line: ``monthline load`` runs a load, ``monthline query`` a ready-made query."""
 
 import argparse
 import logging
@@ -46,7 +46,7 @@ def parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
     query.set_defaults(command=run_query)
-    query.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=queries.by_name(), metavar="name", help="%(choices)s")
     query.add_argument("--data", required=True, help="the folder with the input tables")
     query.add_argument("--output", help="a new folder for the result; without it, show some rows")
     return root

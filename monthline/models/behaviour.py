@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.periods import month_label, month_number, season_of
 from monthline.functions.values import finite
+from monthline.operators.lookup import look_up
 from monthline.operators.series import (
     MONTH_KEY,
     last_month,
@@ -137,7 +138,7 @@ def anomaly_scores(
     models = fit_behaviour(values).where(F.col("n_changes") >= min_changes)
     expectations = _expectations(values, rows.select(*MONTH_KEY).distinct(), models)
     score = F.abs(F.col("valor") - F.col("expected")) / F.col("deviation")
-    return rows.join(expectations, MONTH_KEY, "left").select(
+    return look_up(rows, expectations, "pos", "left", MONTH_KEY).select(
         "pos",
         "run_id",
         "indicador",

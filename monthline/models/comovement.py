@@ -44,13 +44,13 @@ def comovement_groups(
         .applyInArrow(link, "indicador string, leader string, n_links bigint")
     )
     n_links = found.groupBy("indicador").agg(F.sum("n_links").alias("n_links"))
-    followers = connected_components(found.select("indicador", "leader")).toDF("indicador", "leader")
+    followers = connected_components(found.select("indicador", "leader"))
     sizes = followers.groupBy(F.col("leader").alias("group_leader")).agg(
         (F.count("*") + 1).alias("group_size")
     )
     return (
         members.join(n_links, "indicador", "left")
-        .join(followers, "indicador", "left")
+        .join(followers, F.col("indicador") == F.col("node"), "left")
         .withColumn("group_leader", F.coalesce("leader", "indicador"))
         .join(sizes, "group_leader", "left")
         .fillna({"group_size": 1, "n_links": 0})

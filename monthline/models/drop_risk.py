@@ -40,9 +40,7 @@ def _percent_changes(facts: DataFrame, series: DataFrame) -> DataFrame:
         .withColumn("previous", last_month("valor"))
         .withColumn("change", step_change("valor", "previous"))
         .where(F.isnotnull("change"))
-        .withColumn(
-            "move", F.greatest(F.least("change", F.lit(FEATURE_LIMIT_PCT)), -F.lit(FEATURE_LIMIT_PCT))
-        )
+        .withColumn("move", F.sign("change") * F.least(F.abs("change"), F.lit(FEATURE_LIMIT_PCT)))
     )
 
 
@@ -75,8 +73,10 @@ def _examples(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _fitted_risk(training: DataFrame) -> Column:
-    """The model as an expression on ``features``. With one label or none, the smoothed base rate."""
-    n_examples, n_drops = training.selectExpr("count(*)", "count_if(caida_significativa = 1)").first()
+    """The model as an expression on ``features``; the smoothed base rate without both labels."""
+    n_examples, n_drops = training.agg(
+        F.count("*"), F.count_if(F.col("caida_significativa") == 1)
+    ).first()
     if n_drops in (0, n_examples):
         return F.lit((n_drops + 1) / (n_examples + 2))
     learner = LogisticRegression(labelCol="caida_significativa", regParam=0.01, tol=1e-4)

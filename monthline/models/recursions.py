@@ -39,7 +39,7 @@ def holt(histories: pa.ListArray, alpha: float, beta: float) -> pa.StructArray:
 
 @shipped
 def hodrick_prescott(histories: pa.ListArray, smoothness: float) -> pa.ListArray:
-    """The trend ``y - D'z``, where ``(DD' + I / smoothness) z = Dy`` and D takes second differences.
+    """The trend ``y - D'z``, where ``(DD' + I / smoothness) z = Dy`` for second differences D.
 
     That matrix has the same five diagonals whatever the length, so one banded Cholesky factor
     serves all histories. A straight line has ``Dy = 0`` and comes back exactly.

@@ -5,8 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.operators.series import monthly_changes, monthly_values, seasonal_medians
+from monthline.operators.small import inlined
 from monthline.sources.storage import checkpoint
 
 MIN_CHANGES_PER_SEASON = 3
@@ -14,7 +15,7 @@ MIN_CHANGES_PER_SEASON = 3
 MIN_PROFILE_LENGTH = 1e-6
 
 _FEW_SHAPES_PER_FAMILY = 10
-_FAMILIES = {"indicador": "string", "n_changes": "bigint", "cluster": "int", "distance": "double"}
+_PROFILES_PER_TASK = 20_000
 
 
 def _length(vector: Column | str) -> Column:
@@ -39,47 +40,44 @@ def seasonal_profiles(facts: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_families(facts: DataFrame, families: int = 6, seed: int = 12) -> DataFrame:
+def seasonal_families(facts: DataFrame, families: int = 6, attempts: int = 3) -> DataFrame:
     """Cluster the profiles by k-means, and give each one's distance from its family's mean.
 
+    K-means can settle on a poor grouping, so the best of several seeded ``attempts`` is kept.
     Families are numbered from 0 in the order of their least member's name.
     """
-    # Seeding samples by position, so the rows are pinned in a fixed order.
-    profiles = checkpoint(seasonal_profiles(facts).sortWithinPartitions("indicador"))
-    n_shapes = profiles.select("profile").distinct().count()
-    if n_shapes == 0:
-        return schemas.no_rows(facts.sparkSession, _FAMILIES)
-
-    members = _k_means(profiles, n_shapes, families, seed)
-    mean_profile = F.array(*(F.avg(F.col("profile")[n]) for n in range(12)))
-    # One row per family.
-    centres = members.groupBy("prediction").agg(F.min("indicador"), mean_profile).collect()
-    family = F.coalesce(
-        *(
-            F.when(
-                F.col("prediction") == label,
-                F.struct(F.lit(number).alias("cluster"), F.lit(centre).alias("centre")),
-            )
-            for number, (label, _, centre) in enumerate(sorted(centres, key=lambda row: row[1]))
-        )
+    members = _k_means(checkpoint(seasonal_profiles(facts)), families, attempts)
+    centres = members.groupBy("prediction").agg(
+        F.min("indicador").alias("least_member"),
+        F.array(*(F.expr(f"avg(profile[{n}])") for n in range(12))).alias("centre"),
     )
-    offset = F.zip_with("profile", "family.centre", lambda x, mean: x - mean)
-    return members.withColumn("family", family).select(
-        "indicador", "n_changes", "family.cluster", _length(offset).alias("distance")
+    literal = inlined(centres.select("least_member", "prediction", "centre"), limit=families)
+    ordered = F.sort_array(literal.array)
+    cluster = (F.array_position(ordered["prediction"], F.col("prediction")) - 1).cast("int")
+    offset = F.zip_with("profile", ordered[cluster]["centre"], lambda x, mean: x - mean)
+    return members.select(
+        "indicador", "n_changes", cluster.alias("cluster"), _length(offset).alias("distance")
     )
 
 
-def _k_means(profiles: DataFrame, n_shapes: int, families: int, seed: int) -> DataFrame:
-    """Add each profile's ``prediction``.
-
-    Spark's k-means fails if it is seeded with fewer distinct centres than it was asked for. Among
-    a handful of shapes its usual seeding can do that, so they are then drawn directly.
-    """
-    if min(n_shapes, families) == 1:
+def _k_means(profiles: DataFrame, families: int, attempts: int) -> DataFrame:
+    """Add each profile's ``prediction``."""
+    n_profiles, n_shapes = profiles.agg(F.count("*"), F.count_distinct("profile")).first()
+    k = min(n_shapes, families)
+    if k < 2:
         return profiles.withColumn("prediction", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
-    learner = KMeans(k=min(n_shapes, families), seed=seed, tol=0.01)
-    if n_shapes > _FEW_SHAPES_PER_FAMILY * families:
-        return learner.fit(points).transform(points)
-    shapes = points.dropDuplicates(["profile"]).orderBy("profile")
-    return learner.setInitMode("random").fit(shapes).transform(points)
+
+    points = training = profiles.withColumn("features", array_to_vector("profile"))
+    seeding = "k-means||"
+    if n_shapes <= _FEW_SHAPES_PER_FAMILY * families:
+        # Among so few, the usual seeding may find under k distinct centres, which Spark rejects.
+        seeding, training = "random", points.dropDuplicates(["profile"])
+
+    # Seeding samples by position. This layout depends on the data alone, not on the cluster.
+    n_tasks = 1 if seeding == "random" else 1 + n_profiles // _PROFILES_PER_TASK
+    laid_out = training.repartition(n_tasks, "indicador").sortWithinPartitions("profile")
+    with side_jobs(profiles.sparkSession) as submit:
+        learners = [KMeans(k=k, seed=seed, initMode=seeding, tol=0.01) for seed in range(attempts)]
+        fits = [submit(learner.fit, laid_out) for learner in learners]
+    best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
+    return best.transform(points)

@@ -59,6 +59,6 @@ def clipped_range_rules(facts: DataFrame, deviations: float = 3, min_rows: int =
 
 
 def _as_rows(fitted: DataFrame, *arrays: str) -> DataFrame:
-    points = F.arrays_zip(F.col("months").alias("month_no"), F.col("values").alias("valor"), *arrays)
-    rows = fitted.select("indicador", F.inline(points))
+    named = fitted.withColumnsRenamed({"months": "month_no", "values": "valor"})
+    rows = named.select("indicador", F.inline(F.arrays_zip("month_no", "valor", *arrays)))
     return rows.select("indicador", month_label().alias("periodo"), "valor", *arrays)

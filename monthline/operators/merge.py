@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from monthline.functions.periods import Order, label_month, order_column
 from monthline.operators.constraints import breaks_constraint
 from monthline.operators.enrich import derived_columns
+from monthline.operators.lookup import narrowed_to
 from monthline.operators.ordered import number_rows
 from monthline.operators.series import usable
 from monthline.schemas import FACT_KEY
@@ -51,9 +52,7 @@ def merge_rows(
     """
     sources = {_STORED: stored, _NEW_ID: new_ids, _BATCH: batch}
     if history is not None:
-        series = batch.select("indicador").distinct()
-        values = usable(history).select(*FACT_KEY, "valor")
-        sources[_HISTORY] = values.join(series, "indicador", "left_semi")
+        sources[_HISTORY] = narrowed_to(usable(history).select(*FACT_KEY, "valor"), batch)
     rows = reduce(
         lambda one, other: one.unionByName(other, allowMissingColumns=True),
         (part.withColumn("_source", F.lit(source)) for source, part in sources.items()),
@@ -68,15 +67,12 @@ def merge_rows(
     in_order = Window.partitionBy(*series).orderBy("month_no", "_source")
     in_batch = F.col("_source") == _BATCH
     is_match = in_batch & (F.lag("_source").over(in_order) == _STORED)
-    inherited = {"nombre_api": F.lag("nombre_api").over(in_order)}
-    inherited |= {name: F.lag(name).over(in_order) + F.col(name) for name in counters}
-    merged = rows.withColumns(
-        {
-            "id": F.when(in_batch, F.lag("id").over(in_order)).otherwise(F.col("id")),
-            "_replaced": F.lead("_source").over(in_order).eqNullSafe(_BATCH),
-            **{name: F.when(is_match, old).otherwise(F.col(name)) for name, old in inherited.items()},
-        }
-    ).where("NOT _replaced")
+    on_match = {"nombre_api": F.lag("nombre_api").over(in_order)}
+    on_match |= {name: F.lag(name).over(in_order) + F.col(name) for name in counters}
+    columns = {name: F.when(is_match, old).otherwise(F.col(name)) for name, old in on_match.items()}
+    columns["id"] = F.when(in_batch, F.lag("id").over(in_order)).otherwise(F.col("id"))
+    columns["_replaced"] = F.lead("_source").over(in_order).eqNullSafe(_BATCH)
+    merged = rows.withColumns(columns).where("NOT _replaced")
 
     if history is not None:
         valued = Window.partitionBy(*series, F.isnull("valor")).orderBy("month_no")

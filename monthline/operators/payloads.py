@@ -7,6 +7,7 @@ from monthline.functions.documents import parse_document
 from monthline.functions.periods import Order, is_label, label_month, order_column
 from monthline.functions.values import number_status, parse_number
 from monthline.operators.enrich import enrich_where
+from monthline.session import task_count
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:
@@ -22,9 +23,7 @@ def spread(documents: DataFrame, key: str) -> DataFrame:
 
     They compress so well that adaptive execution, which goes by bytes, would leave cores idle.
     """
-    spark = documents.sparkSession
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return documents.repartition(min(n_tasks, 4 * spark.sparkContext.defaultParallelism), key)
+    return documents.repartition(task_count(documents.sparkSession), key)
 
 
 def read_documents(responses: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def read_documents(responses: DataFrame) -> DataFrame:
     return (
         # Filters cannot be pushed through a generator, so no body is parsed a second time.
         responses.withColumn("document", F.explode(F.array(document)))
-        .withColumns({"outcome": outcome, "nombre_api": title, "periods": F.col("document.periods")})
+        .select("*", outcome.alias("outcome"), title.alias("nombre_api"), "document.periods")
         .drop("body", "document")
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from monthline.functions.values import is_present
+from monthline.functions.values import is_outlier, is_present
 from monthline.operators import quality
 from monthline.operators.dedup import BATCH_KEY
+from monthline.operators.lookup import look_up
 from monthline.operators.ordered import number_within
 from monthline.operators.small import for_each_run
 from monthline.sources.storage import materialize
@@ -70,13 +71,13 @@ def outlier_lists(staged: DataFrame, rules: DataFrame) -> DataFrame:
 def checklist(runs: DataFrame, staged: DataFrame, rules: DataFrame) -> DataFrame:
     """A flag, a count and a message for four checks on each run's batch as it was staged."""
     keys = (
-        quality.flag_outliers(staged, rules)
+        look_up(staged, rules, "pos", "left")
         .groupBy(*BATCH_KEY)
         .agg(
             F.count("*").alias("estructura"),
             F.count_if(~is_present()).alias("nulos"),
             (F.count("*") - 1).alias("duplicados"),
-            F.count_if("is_outlier").alias("rangos"),
+            F.count_if(is_outlier()).alias("rangos"),
         )
     )
     counts = ["estructura", *CHECKLIST_MESSAGES]

@@ -39,12 +39,26 @@ def inlined(table: DataFrame, limit: int = INLINE_ROWS) -> Inlined | None:
     return Inlined(table.sparkSession, array, len(texts))
 
 
+def few_values(table: DataFrame, column: str, limit: int = INLINE_ROWS) -> list | None:
+    """All the values of a column, or None if there are more than ``limit``."""
+    rows = table.select(column).take(limit + 1)
+    return [row[0] for row in rows] if len(rows) <= limit else None
+
+
 def settled(table: DataFrame, limit: int = INLINE_ROWS) -> DataFrame:
     """Compute a table once, so that the planner knows its size before it is joined."""
     literal = inlined(table, limit)
     return materialize(table) if literal is None else literal.frame
 
 
+def of_runs(rows: DataFrame, runs: DataFrame, limit: int = INLINE_ROWS) -> DataFrame:
+    """The rows that belong to the given runs."""
+    run_ids = few_values(runs, "run_id", limit)
+    if run_ids is None:
+        return rows.join(runs, "run_id", "left_semi")
+    return rows.where(F.col("run_id").isin(run_ids))
+
+
 def for_each_run(rows: DataFrame, runs: DataFrame, limit: int = INLINE_ROWS) -> DataFrame:
     """Repeat every row for each run, with that run's columns.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.operators import quality
-from monthline.operators.small import settled
+from monthline.operators.small import of_runs, settled
 from monthline.sources.storage import checkpoint, materialize
 
 FINDINGS: schemas.Columns = {
@@ -44,8 +44,7 @@ class Validation:
     @property
     def rows(self) -> DataFrame:
         """The batches that pass, without their duplicates and with ``is_outlier``."""
-        passed = self.inspected.join(self._passing, "run_id", "left_semi")
-        return passed.drop("n_copies", "n_missing", "is_unfit")
+        return of_runs(self.inspected, self._passing).drop("n_copies", "n_missing", "is_unfit")
 
     @property
     def _passing(self) -> DataFrame:
@@ -56,7 +55,7 @@ class Validation:
         parts = [
             _input_findings(self.batches, self.absent_columns),
             _batch_findings(self.batches),
-            _series_findings(self.series.join(self._passing, "run_id", "left_semi")),
+            _series_findings(of_runs(self.series, self._passing)),
             _absence_findings(quality.missing_series(self.series, self.rules, self._passing)),
         ]
         return reduce(DataFrame.union, (schemas.conform(part, FINDINGS) for part in parts))

@@ -22,7 +22,7 @@ from monthline.functions.periods import (
 )
 from monthline.operators import requests
 from monthline.operators.enrich import enrich
-from monthline.operators.payloads import entries, read_documents
+from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.validation import validate
 from monthline.plans.report import Reports, RunRecord
 from monthline.sources.facts import ConstraintError, FactTable
@@ -157,10 +157,11 @@ class _Run:
 
     def _transform(self, documents: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "transform"
-        rows = entries(documents)
-        rejected = rows.withColumn("reason", label_fault()).where(F.isnotnull("reason"))
-        submit(self._save, "quarantine", rejected)
+        faults = entries(documents).withColumn("reason", label_fault())
+        submit(self._save, "quarantine", faults.where(F.isnotnull("reason")))
 
+        # Partitioning the compact documents by series spares their rows the next shuffle.
+        rows = entries(spread(documents, "indicador"))
         stamps = {
             "pos": F.col("entry_pos"),
             "run_id": F.lit(self.record.run_id),

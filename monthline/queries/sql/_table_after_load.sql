@@ -6,7 +6,8 @@ batch AS (
 merged AS (
     SELECT coalesce(history.id,
                     (SELECT coalesce(max(id), 0) FROM history)
-                    + count(*) FILTER (history.id IS NULL) OVER (ORDER BY indicador, batch.fecha)) AS id,
+                    + count(*) FILTER (history.id IS NULL) OVER (ORDER BY indicador, batch.fecha))
+               AS id,
            indicador, periodo,
            coalesce(batch.valor, history.valor) AS valor,
            if(history.id IS NULL, batch.nombre_api, history.nombre_api) AS nombre_api,

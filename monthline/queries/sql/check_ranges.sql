@@ -5,6 +5,7 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN n_rows = 0 THEN 'absent' WHEN n_outliers > 0 THEN 'outliers' ELSE 'ok' END AS status,
+       CASE WHEN n_rows = 0 THEN 'absent' WHEN n_outliers > 0 THEN 'outliers'
+            ELSE 'ok' END AS status,
        (sum(n_outliers) OVER (PARTITION BY run_id))::BIGINT AS run_outliers
 FROM counts

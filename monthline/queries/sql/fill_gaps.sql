@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT indicador, unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 MONTH))::DATE AS fecha
+    SELECT indicador,
+           unnest(generate_series(min(fecha), max(fecha), INTERVAL 1 MONTH))::DATE AS fecha
     FROM usable_facts
     GROUP BY indicador
 ),

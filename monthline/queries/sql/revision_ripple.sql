@@ -4,7 +4,8 @@ WITH newest AS (
 ),
 overlaid AS (
     SELECT indicador, periodo, fecha, coalesce(newest.valor, f.valor) AS valor,
-           CASE WHEN f.valor IS NULL THEN 'new' WHEN newest.valor != f.valor THEN 'revised' END AS own
+           CASE WHEN f.valor IS NULL THEN 'new'
+                WHEN newest.valor != f.valor THEN 'revised' END AS own
     FROM usable_facts AS f FULL JOIN newest USING (indicador, periodo, fecha)
 )
 SELECT indicador, periodo,

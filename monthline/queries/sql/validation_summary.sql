@@ -14,6 +14,7 @@ SELECT run_id, check_name, check_name = 'estructura' OR n = 0 AS ok, n,
                if(ok, 'Sin valores nulos en columnas críticas', n || ' valores nulos en ''valor''')
            WHEN 'duplicados' THEN
                if(ok, 'Sin registros duplicados', n || ' registros duplicados eliminados')
-           ELSE if(ok, 'Todos los valores dentro del rango esperado', n || ' valores fuera de rango')
+           ELSE
+               if(ok, 'Todos los valores dentro del rango esperado', n || ' valores fuera de rango')
        END AS message
 FROM (UNPIVOT counts ON estructura, nulos, duplicados, rangos INTO NAME check_name VALUE n)

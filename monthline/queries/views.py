@@ -13,8 +13,8 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eight named views and count the rows that each one shows."""
     data = Dataset(spark, data_dir)
     tables = ("stored_facts", "series_catalog", "range_rules")
-    views = publish(spark, *(parquet_relation(data.path(table)) for table in tables))
-    return row_counts(spark, views)
+    relations = [parquet_relation(data.path(table)) for table in tables]
+    return row_counts(spark, publish(spark, *relations, today=REPORT_DAY))
 
 
 def calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session for the command line and for tests."""
+"""Starting a Spark session, and questions about the one that is running."""
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint every increment; let Spark clear those it no longer needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load has more stages than the default cache holds, and successive loads share them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,3 +25,15 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """The tasks for a step that adaptive execution does not size: enough to use every core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(configured, 2 * cores) if is_local(spark) else max(configured, cores)

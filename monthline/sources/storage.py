@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from monthline.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -65,11 +67,6 @@ class Location:
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, which every executor can reach."""
     context = spark.sparkContext

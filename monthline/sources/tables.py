@@ -33,10 +33,10 @@ def by_year(year: Column) -> Column:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its live folders, and the progress that was committed with them."""
+    """One state of a table: its layouts so far, its live folders and the progress they hold."""
 
     number: int = 0
-    schema: str = ""
+    layouts: list[schemas.Columns] = field(default_factory=list)
     folders: list[dict] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
@@ -89,7 +89,7 @@ class ParquetTable:
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones. An absent table has no rows."""
         paths = [
-            f"{self.root.path}/data/load={folder['load']}/part={folder['part']}"
+            self._path_of(folder)
             for folder in self.version.folders
             if partitions is None or folder["part"] in partitions
         ]
@@ -121,9 +121,10 @@ class ParquetTable:
         """A query for the table's rows that finds the newest version each time it runs."""
         if not self.version.folders:
             raise ValueError(f"nothing has been loaded into {self.root.path} yet")
+        mixed_layouts = len(self.version.layouts) > 1
         return f"""
-            SELECT {", ".join(self.columns)}
-            FROM parquet.`{self.root.path}/data`
+            SELECT {", ".join(self.version.layouts[-1])}
+            FROM parquet.`{self.root.path}/data` WITH (mergeSchema = {mixed_layouts})
             LEFT SEMI JOIN (
                 SELECT inline(folders)
                 FROM json.`{self.root.path}/versions`
@@ -131,6 +132,18 @@ class ParquetTable:
             ) USING (load, part)
         """
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of replaced partitions and stopped loads.
+
+        A retention job may remove them once no reader of an older version, and no load, is running.
+        """
+        loads = [self.root / "data" / name for name in (self.root / "data").names()]
+        written = {(load / part).path for load in loads for part in load.names()}
+        return sorted(written - set(map(self._path_of, self.version.folders)))
+
+    def _path_of(self, folder: dict) -> str:
+        return (self.root / "data" / f"load={folder['load']}" / f"part={folder['part']}").path
+
     def _write(self, rows: DataFrame) -> list[dict]:
         load = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
         target = self.root / "data" / f"load={load}"
@@ -145,10 +158,17 @@ class ParquetTable:
         )
         return [{"load": load, "part": int(name.partition("=")[2])} for name in target.names()]
 
+    def _layouts(self) -> list[schemas.Columns]:
+        """A writer may add columns, which older rows read as null, but may not lose any."""
+        layouts = self.version.layouts
+        if layouts and not layouts[-1].items() <= self.columns.items():
+            raise ValueError(f"{self.root.path} has the columns {schemas.ddl(layouts[-1])}")
+        return layouts if self.columns in layouts else [*layouts, self.columns]
+
     def _publish(self, folders: list[dict], progress: dict[str, int]) -> None:
         version = Version(
             number=self.version.number + 1,
-            schema=schemas.ddl(self.columns),
+            layouts=self._layouts(),
             folders=folders,
             progress=self.version.progress | progress,
         )

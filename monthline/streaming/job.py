@@ -13,6 +13,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from monthline.session import task_count
 from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable
 
@@ -43,7 +44,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a trigger, work through what has arrived and then stop."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with _defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
             return writer.trigger(**trigger or {"availableNow": True}).start()
 
 

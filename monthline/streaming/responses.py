@@ -11,6 +11,7 @@ from monthline.concurrency import side_jobs
 from monthline.functions.periods import is_label, label_month, label_year
 from monthline.operators.constraints import breaks_constraint, broken_rule
 from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
+from monthline.operators.lookup import look_up, narrowed_to
 from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.series import by_month
 from monthline.schemas import FACT_KEY
@@ -57,13 +58,14 @@ class IngestResponses(StreamJob):
 
     def merge(self, responses: DataFrame, batch_id: int) -> None:
         table, quarantine = self.table(), self.quarantine()
-        listed = responses.join(self.catalog, "indicador", "left_semi")
+        listed = look_up(responses, self.catalog.select("indicador"), "response_id", "left_semi")
         documents = checkpoint(read_documents(spread(listed, "response_id")))
         with side_jobs(self.spark) as submit:
             if not holds_batch(quarantine, batch_id):
                 submit(lambda: quarantine.commit(_rejects(documents), batch_id=batch_id))
             if not holds_batch(table, batch_id):
-                changed = checkpoint(_changed_rows(_supplied(documents), table.read()))
+                history = narrowed_to(table.read(), responses)
+                changed = checkpoint(_changed_rows(_supplied(documents), history))
                 table.replace(changed, FACT_KEY, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -106,7 +108,7 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 
 def _changed_rows(supplied: DataFrame, stored: DataFrame) -> DataFrame:
     """The supplied months, and the months after them whose derived columns they reach."""
-    history = stored.drop(*DERIVED_COLUMNS).join(supplied, "indicador", "left_semi")
+    history = stored.drop(*DERIVED_COLUMNS)
     rows = supplied.unionByName(history, allowMissingColumns=True).repartition("indicador")
     merged = _one_per_key(rows).withColumn("month_no", label_month())
     reached = F.count("entry_pos").over(by_month().rowsBetween(1 - MOVING_MEAN_ROWS, 0)) > 0

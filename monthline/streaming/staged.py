@@ -20,6 +20,7 @@ from monthline.functions.values import finite, is_present
 from monthline.operators import quality
 from monthline.operators.dedup import BATCH_KEY, keep_first, newest_staged
 from monthline.operators.history import staged_values
+from monthline.operators.lookup import narrowed_to
 from monthline.operators.series import MONTH_KEY, monthly_values
 from monthline.operators.timeseries import drop_alerts
 from monthline.sources.storage import checkpoint
@@ -169,10 +170,12 @@ class DropAlerts(StreamJob):
         # A stored row has no run, so any staged row of its month wins over it.
         stored = monthly_values(self.facts)
         values = overlay.read().unionByName(arrived).unionByName(stored, allowMissingColumns=True)
-        series = arrived.select("indicador").distinct()
+        series = increment.select("indicador").distinct()
         if table.exists:
-            values = values.join(series, "indicador", "left_semi")
-        alerts = drop_alerts(newest_staged(values.repartition("indicador"), MONTH_KEY))
+            values = narrowed_to(values, series).repartition("indicador").join(series, "indicador")
+        else:
+            values = values.repartition("indicador")
+        alerts = drop_alerts(newest_staged(values, MONTH_KEY))
         with side_jobs(self.spark) as submit:
             submit(overlay.commit, winners, years)
             table.replace(alerts, ["indicador"], scope=series, batch_id=batch_id)

@@ -46,6 +46,10 @@ def _dated(relation: str) -> str:
     return f"(SELECT *, {month} AS month_no FROM {relation} WHERE {is_label_sql()})"
 
 
+def _of_concept(column: str, concept: str, name: str) -> str:
+    return f"max({column}) FILTER (WHERE concepto = '{concept}') AS {name}"
+
+
 def calendar(facts: str) -> str:
     """Every label in the fact table, with its date, year and month. Gaps are not filled."""
     return f"""
@@ -73,7 +77,7 @@ def pivot(facts: str, catalog: str, columns: Mapping[str, str] = HEADLINE_COLUMN
 
     A label that only the economy's other series have still gives a row, of nulls.
     """
-    values = [f"max(valor) FILTER (WHERE concepto = '{c}') AS {name}" for c, name in columns.items()]
+    values = [_of_concept("valor", concept, name) for concept, name in columns.items()]
     return f"""
         WITH members AS (
             SELECT indicador, listed.economia, leads.concepto
@@ -117,14 +121,10 @@ def pair_with_lags(
     Lags are taken within each series before the two are set side by side. One shuffle, by
     economy, serves both the window and the pairing.
     """
-    columns = []
-    for concept, prefix in ((INFLATION, "inflacion"), (POLICY_RATE, "tasa")):
-        columns += [(f"lag_{n}", concept, f"{prefix}_lag_{n}m") for n in lags]
-    current = [("valor", concept, HEADLINE_COLUMNS[concept]) for concept in (INFLATION, POLICY_RATE)]
-    sides = [
-        f"max({value}) FILTER (WHERE concepto = '{concept}') AS {name}"
-        for value, concept, name in current + columns
-    ]
+    prefixes = {INFLATION: "inflacion", POLICY_RATE: "tasa"}
+    sides = [_of_concept("valor", concept, HEADLINE_COLUMNS[concept]) for concept in prefixes]
+    for concept, prefix in prefixes.items():
+        sides += [_of_concept(f"lag_{n}", concept, f"{prefix}_lag_{n}m") for n in lags]
     return f"""
         WITH leads AS ({lead_series_sql(catalog, [INFLATION, POLICY_RATE])}),
         both_series AS (

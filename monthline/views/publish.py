@@ -1,6 +1,7 @@
 """Registering the eight analytical views for SQL clients."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from monthline.operators.series import EXCHANGE_RATE, RESERVES
 from monthline.views import definitions
 
 
-def view_queries(facts: str, catalog: str, rules: str) -> dict[str, str]:
+def view_queries(facts: str, catalog: str, rules: str, today: date | None) -> dict[str, str]:
     """Each view's name and its query over the three relations."""
 
     def of_concept(concept: str) -> str:
@@ -38,24 +39,30 @@ def view_queries(facts: str, catalog: str, rules: str) -> dict[str, str]:
             FROM ({definitions.trend_alerts(of_concept(RESERVES))})
         """,
         "vw_outliers": definitions.outliers(facts, rules),
-        "vw_ultima_carga": definitions.load_freshness(facts),
+        "vw_ultima_carga": definitions.load_freshness(facts, today),
     }
 
 
 def publish(
-    spark: SparkSession, facts: str, catalog: str, rules: str, database: str | None = None
+    spark: SparkSession,
+    facts: str,
+    catalog: str,
+    rules: str,
+    database: str | None = None,
+    today: date | None = None,
 ) -> list[str]:
     """Create or replace the views and return their names.
 
     The relations are anything that can follow FROM: a table name, :func:`parquet_relation` or a
     query in brackets, such as that of ``ParquetTable.live_sql``. The views store only their
     text, so each query sees the loads made until then. They are permanent views of ``database``
-    if it is given, and temporary views of the session otherwise.
+    if it is given, and temporary views of the session otherwise. ``today`` fixes the day up to
+    which the freshness view counts ages.
     """
     present = spark.sql(f"SELECT * FROM {facts}").columns
     declared = f"(SELECT {', '.join(schemas.column_list(schemas.FACTS, present))} FROM {facts})"
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    queries = view_queries(declared, catalog, rules)
+    queries = view_queries(declared, catalog, rules, today)
     with side_jobs(spark) as submit:
         for name, query in queries.items():
             submit(spark.sql, f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")

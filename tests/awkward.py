@@ -64,7 +64,8 @@ def _write(folder: Path, tables: dict[str, list]) -> str:
 def _catalog(rng) -> list[tuple]:
     rows = [(f"{c}_{n}", f"C{n}", f"economy {n}", c) for n in range(4) for c in CONCEPTS]
     for name in ODD_NAMES:
-        rows.append((name, "C0", rng.choice(["economy 0", "", None]), rng.choice([*CONCEPTS, None])))
+        economy = rng.choice(["economy 0", "", None])
+        rows.append((name, "C0", economy, rng.choice([*CONCEPTS, None])))
     rows.append(("reservas_nowhere", "C8", None, "reservas"))
     return [*rows, ("never seen", "C9", "economy 9", "inflacion")]
 

@@ -15,7 +15,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
         # No result may depend on the session's time zone, so the tests use an inconvenient one.
         "spark.sql.session.timeZone": "America/Santiago",
     }

@@ -57,7 +57,7 @@ def facts_of(spark, year: int = 2020, **series) -> DataFrame:
 
 
 def staged_of(spark, *batches) -> DataFrame:
-    """Staged rows from lists of (name, label, value) or (name, label, value, title), one per run."""
+    """Staged rows from one list per run of (name, label, value), each with an optional title."""
     runs = [(run_id, *row, "title")[:5] for run_id, batch in enumerate(batches, 1) for row in batch]
     return frame(spark, schemas.STAGED_ROWS, [(n, *row, STAMP) for n, row in enumerate(runs, 1)])
 

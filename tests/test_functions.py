@@ -75,8 +75,8 @@ def test_every_month_survives_the_trip_through_its_label_and_request_form(spark)
             "fecha": periods.first_day(),
         }
     )
-    back = F.array(periods.label_month(), periods.requested_month("asked"), periods.month_of("fecha"))
-    assert forms.where(back != F.array_repeat("month_no", 3)).isEmpty()
+    back = [periods.label_month(), periods.requested_month("asked"), periods.month_of("fecha")]
+    assert forms.where(F.array(back) != F.array_repeat("month_no", 3)).isEmpty()
 
 
 def test_a_series_resumes_the_month_after_its_mark(spark):

@@ -30,13 +30,13 @@ from tests.support import (
 
 
 def changes_of(values: dict[int, float]) -> dict[int, float]:
-    return {month: value - values[month - 1] for month, value in values.items() if month - 1 in values}
+    return {month: values[month] - values[month - 1] for month in values if month - 1 in values}
 
 
 def altered_from(facts, month: str):
     """The facts with every value from that month on replaced."""
-    later = label_month() >= month_number(month)
-    return facts.withColumn("valor", F.when(later, F.expr("valor * 3 + id % 5")).otherwise(F.col("valor")))
+    altered = F.when(label_month() >= month_number(month), F.expr("valor * 3 + id % 5"))
+    return facts.withColumn("valor", altered.otherwise(F.col("valor")))
 
 
 def catalog_of(spark, **concepts):
@@ -203,7 +203,8 @@ def test_seasonal_families_repeat(spark, sample_dir):
 def test_equal_shapes_share_a_family_whatever_their_units(spark):
     peak, saw = [0.0] * 11 + [1.0], [float(n) for n in range(12)]
     facts = facts_of(spark, a=peak * 4, b=saw * 4, c=[64 * x for x in peak] * 4, flat=[1.0] * 48)
-    assert rows_of(seasonal_families(facts), "indicador", "cluster") == [("a", 0), ("b", 1), ("c", 0)]
+    families = seasonal_families(facts)
+    assert rows_of(families, "indicador", "cluster") == [("a", 0), ("b", 1), ("c", 0)]
 
 
 def test_anomalies_are_judged_by_season_and_not_by_a_wrong_stored_figure(spark):

@@ -88,6 +88,8 @@ def test_only_years_with_updates_are_rewritten(spark, table):
     table.upsert(batch_of(spark, ("a", "Nov.2020", 3.0), ("a", "Ene.2021", 4.0)))
     [kept] = before & set(table.read().inputFiles())
     assert "part=2020" in kept
+    [replaced] = table.unused_folders()
+    assert "load=v1-" in replaced and replaced.endswith("part=2021")
 
 
 @pytest.mark.parametrize(
@@ -143,13 +145,24 @@ def test_an_older_layout_gains_null_columns_that_a_backfill_fills(spark, path):
         assert means == (100, 105, None, 110, 500, 550)
 
 
+def test_a_table_can_gain_columns_in_place_but_not_lose_them(spark, path):
+    FactTable(spark, path, schemas.PLAIN_FACTS).copy_from(facts_of(spark, a=[1.0]))
+    widened = FactTable(spark, path)
+    widened.upsert(batch_of(spark, ("a", "Feb.2020", 2.0)), derive=True)
+    for rows in (widened.read(), spark.sql(widened.live_sql())):
+        assert rows_of(rows, "id", "variacion_pct") == [(1, None), (2, 100.0)]
+    with pytest.raises(ValueError, match="variacion_pct"):
+        FactTable(spark, path, schemas.PLAIN_FACTS).upsert(batch_of(spark, ("a", "Ene.2020", 3.0)))
+
+
 def test_merging_the_backlog_again_changes_neither_table(spark, table, tmp_path):
-    staged = staged_of(spark, [("a", "Feb.2021", 3.0), (None, "Feb.2021", 1.0), ("a", "x" * 21, 1.0)])
-    quarantine = str(tmp_path / "quarantine")
+    batch = [("a", "Feb.2021", 3.0), (None, "Feb.2021", 1.0), ("a", "x" * 21, 1.0)]
+    staged, quarantine = staged_of(spark, batch), str(tmp_path / "quarantine")
     first = rows_of(backlog.merge_backlog(table, staged, quarantine, LATER))
     second = rows_of(backlog.merge_backlog(table, staged, quarantine, LATER))
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
-    assert [row[-1] for row in first + second] == ["keep", "keep", "insert", "keep", "keep", "update"]
+    assert [row[-1] for row in first] == ["keep", "keep", "insert"]
+    assert [row[-1] for row in second] == ["keep", "keep", "update"]
     set_aside = ParquetTable(spark, quarantine, {"pos": "bigint", "reason": "string"}).read()
     assert rows_of(set_aside) == [(2, "null_indicador"), (3, "long_periodo")]
 

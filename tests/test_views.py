@@ -33,7 +33,8 @@ def test_a_fall_of_exactly_five_percent_raises_no_alert(year):
 )
 def test_one_year_in_both_orders(year, order, opening, closing, mark, january_change, january_mean):
     [annual] = rows_of(evaluate(definitions.annual_stats, year, order=order))
-    assert annual == ("a", 2020, 12, 125, 90, 200, pytest.approx(32.3363, abs=1e-4), closing, opening)
+    deviation = pytest.approx(32.3363, abs=1e-4)
+    assert annual == ("a", 2020, 12, 125, 90, 200, deviation, closing, opening)
     assert rows_of(stored_marks(year, order), "ultimo_periodo") == [(mark,)]
     january = enrich_facts(year, order).where("id = 1")
     assert rows_of(january, "variacion_pct", "media_movil_3m") == [(january_change, january_mean)]
@@ -43,9 +44,8 @@ def test_freshness_on_both_sides_of_each_threshold(spark):
     states = {-1: "Actualizado", 1: "Actualizado", 2: "Esta semana", 7: "Esta semana"}
     states |= {8: "Este mes", 30: "Este mes", 31: "Desactualizado", None: "Desactualizado"}
     evening = datetime(2025, 11, 20, 23, 59)
-    rows = [
-        (1, str(age), "Ene.2020", 1.0, None, age and evening - timedelta(days=age)) for age in states
-    ]
+    stamps = [None if age is None else evening - timedelta(days=age) for age in states]
+    rows = [(n, f"series {n}", "Ene.2020", 1.0, None, stamp) for n, stamp in enumerate(stamps)]
     facts = frame(spark, schemas.PLAIN_FACTS, rows)
     freshness = evaluate(definitions.load_freshness, facts, today=date(2025, 11, 20))
     assert dict(rows_of(freshness, "dias_desde_ultima_carga", "estado_actualizacion")) == states
@@ -59,6 +59,7 @@ def test_published_views_show_the_rows_of_their_queries(spark, awkward_dir):
         "vw_indicadores_pivot": "pivot_wide",
         "vw_inflacion_vs_tasa": "pair_with_lags",
         "vw_outliers": "outlier_rows",
+        "vw_ultima_carga": "load_freshness",
     }.items():
         assert_same(spark.table(view), stated(awkward_dir, query))
     measures = ["promedio", "minimo", "maximo", "stddev", "cierre_anual", "apertura_anual"]
