@@ -2,8 +2,10 @@
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from monthline import queries
@@ -81,4 +83,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("monthline").setLevel(logging.INFO)
-    return args.command(SparkSession.getActiveSession() or get_session(), args)
+    try:
+        return args.command(SparkSession.getActiveSession() or get_session(), args)
+    except AnalysisException as error:
+        print(f"monthline: {error}", file=sys.stderr)
+        return 1

@@ -54,7 +54,7 @@ def seasonal_families(facts: DataFrame, families: int = 6, attempts: int = 3) ->
     literal = inlined(centres.select("least_member", "prediction", "centre"), limit=families)
     ordered = F.sort_array(literal.array)
     cluster = (F.array_position(ordered["prediction"], F.col("prediction")) - 1).cast("int")
-    offset = F.zip_with("profile", ordered[cluster]["centre"], lambda x, mean: x - mean)
+    offset = F.zip_with("profile", F.get(ordered, cluster)["centre"], lambda x, mean: x - mean)
     return members.select(
         "indicador", "n_changes", cluster.alias("cluster"), _length(offset).alias("distance")
     )

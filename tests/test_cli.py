@@ -45,3 +45,9 @@ def test_query_from_the_command_line(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "calendar_dim", "--data", awkward_dir, "--output", output]) == 0
     assert_same(spark.read.parquet(output), stated(awkward_dir, "calendar_dim"))
+
+
+def test_a_wrong_path_gives_a_one_line_error(spark, tmp_path, capsys):
+    assert cli.main(["query", "calendar_dim", "--data", str(tmp_path)]) == 1
+    [line] = capsys.readouterr().err.splitlines()
+    assert "stored_facts.parquet" in line
