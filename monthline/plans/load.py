@@ -192,8 +192,13 @@ class _Run:
         self.phase = "load"
         table = self.loader.table
         table.create()
-        order = self.options.order
-        table.upsert(batch, derive=order == "calendar", id_order=order)
+        first_month, _ = self.options.months()
+        if self.options.order == "label":
+            table.upsert(batch, id_order="label")
+        elif first_month is None:
+            table.extend(batch)
+        else:
+            table.upsert(batch, derive=True)
         self.record.n_loaded = self.record.n_rows
 
 

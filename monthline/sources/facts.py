@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.functions.periods import Order, label_year
 from monthline.operators.constraints import without_nan
+from monthline.operators.enrich import MOVING_MEAN_ROWS
 from monthline.operators.merge import match_keys, merge_rows, surrogate_ids
+from monthline.operators.series import last_values
 from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable, by_year
 
@@ -54,26 +56,42 @@ class FactTable(ParquetTable):
         rows are appended to, not rewritten. The batch is read more than once.
         """
         batch = without_nan(schemas.conform(batch, self.columns))
-        years = self.partitions_of(batch)
-        if not years:
-            return schemas.no_rows(self.spark, {"id": "bigint"})
-
-        keys = checkpoint(match_keys(batch, self.read(years)))
-        is_update = F.isnotnull("id")
-        n_unfit, n_repeated, n_inserts, revised = keys.agg(
-            F.sum("n_unfit"),
-            F.count_if(F.col("n_rows") > 1),
-            F.count_if(~is_update),
-            F.collect_set(F.when(is_update, self.partition)),
-        ).first()
-        if n_unfit or n_repeated:
-            raise ConstraintError(
-                f"{n_unfit} rows have a null key or overlong text, and {n_repeated} keys repeat"
-            )
+        keys = checkpoint(match_keys(batch, self.read(self.partitions_of(batch))))
+        n_new, revised = self._check(keys)
+        if n_new or revised:
+            last_id = self.last_id()
+            new_ids = surrogate_ids(keys.where(F.isnull("id")), last_id, id_order)
+            history = self.read(self.partitions - revised) if derive else None
+            rows = merge_rows(batch, new_ids, self.read(revised), counters, history)
+            self.commit(rows, revised, last_id=last_id + n_new, **progress)
+        return keys.select("id").dropna()
+
+    def extend(self, batch: DataFrame) -> None:
+        """Add months that all come after their series' last stored one, with derived columns.
+
+        This equals :meth:`upsert` for such a batch, but of the stored rows it looks up none and
+        shuffles only each series' last few, so its cost follows the batch rather than the table.
+        """
+        batch = without_nan(schemas.conform(batch, self.columns))
+        nothing = self.read(partitions=())
+        n_new, _ = self._check(match_keys(batch, nothing))
+        if n_new:
+            last_id = self.last_id()
+            history = last_values(self.read(), MOVING_MEAN_ROWS - 1)
+            rows = merge_rows(batch, surrogate_ids(batch, last_id), nothing, history=history)
+            self.commit(rows, last_id=last_id + n_new)
 
-        last_id = self.last_id()
-        new_ids = surrogate_ids(keys.where(~is_update), last_id, id_order)
-        history = self.read(self.partitions.difference(revised)) if derive else None
-        rows = merge_rows(batch, new_ids, self.read(revised), counters, history)
-        self.commit(rows, revised, last_id=last_id + n_inserts, **progress)
-        return keys.where(is_update).select("id")
+    def _check(self, keys: DataFrame) -> tuple[int, set[int]]:
+        """The number of new keys and the partitions with known ones, unless a constraint breaks."""
+        partitions = (
+            keys.groupBy(self.partition.alias("part"))
+            .agg(
+                F.count_if(F.isnull("id")).alias("n_new"),
+                F.count("id").alias("n_known"),
+                F.count_if((F.col("n_unfit") > 0) | (F.col("n_rows") > 1)).alias("n_bad"),
+            )
+            .collect()
+        )
+        if n_bad := sum(row.n_bad for row in partitions):
+            raise ConstraintError(f"{n_bad} keys are null, repeated or come with overlong text")
+        return sum(row.n_new for row in partitions), {row.part for row in partitions if row.n_known}

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.sources.storage import Location
 
-# Years outside this span share its first or last partition, so stray dates cannot multiply files.
-PARTITIONED_YEARS = (1990, 2050)
+# Years outside this span share its first or last partition. History before the default load
+# range is rarely rewritten, and stray dates must not multiply the files.
+PARTITIONED_YEARS = (2019, 2050)
 
 
 def by_year(year: Column) -> Column:
@@ -98,7 +99,7 @@ class ParquetTable:
         return self.spark.read.schema(schemas.ddl(self.columns)).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self.partition)).first()[0]
+        return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
     def commit(self, rows: DataFrame, replacing: Collection[int] = (), **progress: int) -> None:
         """Add rows, retire what the ``replacing`` partitions held and save progress, at once."""
@@ -145,13 +146,12 @@ class ParquetTable:
         return (self.root / "data" / f"load={folder['load']}" / f"part={folder['part']}").path
 
     def _write(self, rows: DataFrame) -> list[dict]:
+        """Each task writes its own rows. A shuffle by partition would gather a load's one year."""
         load = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
         target = self.root / "data" / f"load={load}"
         (
             schemas.conform(rows, self.columns)
             .withColumn("part", self.partition)
-            # Adaptive execution splits a large partition over many tasks and merges small ones.
-            .hint("rebalance", "part")
             .sortWithinPartitions("part", *self.sort_by)
             .write.partitionBy("part")
             .parquet(target.path)

@@ -44,8 +44,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a trigger, work through what has arrived and then stop."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with _defaults(stream.sparkSession, STATE_SETTINGS | state_partitions):
+        with _state_settings(stream.sparkSession):
             return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
@@ -82,13 +81,18 @@ def holds_batch(table: ParquetTable, batch_id: int) -> bool:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are needed only briefly."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    before = spark.conf.getAll
+    settings = {name: before.get(name, value) for name, value in STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = task_count(spark)
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)

@@ -12,7 +12,6 @@ from monthline.functions.periods import (
     label_month,
     month_after,
     month_label,
-    month_of,
     request_month,
     year_of,
 )
@@ -114,7 +113,8 @@ class NullRates(AggregateJob):
     def table(self) -> ParquetTable:
         counts = dict.fromkeys(["n_rows", *quality.NULL_COUNTS], "bigint")
         columns = {"window_start": "timestamp_ntz", **counts, "severity": "string"}
-        return ParquetTable(self.spark, f"{self.folder}/windows", columns, month_of("window_start"))
+        path = f"{self.folder}/windows"
+        return ParquetTable(self.spark, path, columns, by_year(F.year("window_start")))
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         severity = quality.null_severity(F.greatest(*quality.NULL_COUNTS), F.col("n_rows"))

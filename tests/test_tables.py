@@ -83,6 +83,15 @@ def test_derived_columns_skip_rows_without_a_value_or_a_month(spark, table):
     ]
 
 
+def test_extending_equals_upserting_later_months(spark, tmp_path):
+    history = facts_of(spark, a=[1.0, 2.0, *[...] * 20, 4.0, None], b=[8.0])
+    later = [(name, month, 5.0) for name in "abc" for month in ("Dic.2022", "Abr.2023")]
+    extended, upserted = (FactTable(spark, str(tmp_path / n)).copy_from(history) for n in "xy")
+    extended.extend(batch_of(spark, *later))
+    upserted.upsert(batch_of(spark, *later), derive=True)
+    assert rows_of(extended.read()) == rows_of(upserted.read())
+
+
 def test_only_years_with_updates_are_rewritten(spark, table):
     before = set(table.read().inputFiles())
     table.upsert(batch_of(spark, ("a", "Nov.2020", 3.0), ("a", "Ene.2021", 4.0)))
