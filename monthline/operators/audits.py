@@ -18,8 +18,10 @@ from monthline.functions.periods import (
 from monthline.functions.values import is_outlier
 from monthline.operators.dedup import keep_first
 from monthline.operators.ordered import HOT_GROUP_ROWS, running
-from monthline.operators.payloads import entries, latest_responses, read_documents
+from monthline.operators.payloads import entries, read_documents
+from monthline.operators.requests import with_request
 from monthline.operators.series import MONTH_KEY, by_month, dated, histories, monthly_values, usable
+from monthline.sources.publisher import Source
 from monthline.sources.storage import checkpoint
 
 
@@ -36,28 +38,31 @@ def parse_labels(rows: DataFrame) -> DataFrame:
 
 def reconcile(
     catalog: DataFrame,
-    responses: DataFrame,
+    source: Source,
     facts: DataFrame,
     start: str = DEFAULT_START,
     end: str = DEFAULT_END,
 ) -> DataFrame:
-    """The months on which the publisher's latest good document and the fact table disagree."""
-    in_range = F.col("month_no").between(month_number(start), month_number(end))
-    latest = latest_responses(responses).join(catalog, "indicador", "left_semi")
-    documents = checkpoint(read_documents(latest).where("outcome = 'ok'"))
-
-    source = keep_first(usable(entries(documents)).where(in_range), MONTH_KEY, "entry_pos")
-    store = monthly_values(facts).where(in_range).join(documents, "indicador", "left_semi")
+    """The months on which the source and the fact table disagree, for series that it answers."""
+    first, last = month_number(start), month_number(end)
+    ranges = catalog.withColumns({"first_month": F.lit(first), "last_month": F.lit(last)})
+    answers = read_documents(source.fetch(with_request(ranges)))
+    documents = checkpoint(answers.where("outcome = 'ok'").select("indicador", "periods"))
+
+    in_range = F.col("month_no").between(first, last)
+    published = keep_first(usable(entries(documents)).where(in_range), MONTH_KEY, "entry_pos")
+    store = monthly_values(facts).where(in_range)
     difference = (
         F.when(F.isnull("valor_store"), "only_source")
         .when(F.isnull("valor_source"), "only_store")
         .when(F.col("valor_source") != F.col("valor_store"), "changed")
     )
     return (
-        source.select(*MONTH_KEY, F.col("valor").alias("valor_source"))
+        published.select(*MONTH_KEY, F.col("valor").alias("valor_source"))
         .join(store.withColumnRenamed("valor", "valor_store"), MONTH_KEY, "full")
         .withColumns({"periodo": month_label(), "difference": difference})
         .where(F.isnotnull("difference"))
+        .join(documents.select("indicador"), "indicador")
         .select("indicador", "periodo", "difference", "valor_source", "valor_store")
     )
 

@@ -96,7 +96,11 @@ def revision_ripple(facts: DataFrame, staged: DataFrame) -> DataFrame:
     change = F.when(F.isnull("stored"), "new").when(F.col("valor") != F.col("stored"), "revised")
     overlaid = (
         newest_staged(staged_values(staged), MONTH_KEY)
-        .join(stored, MONTH_KEY, "full")
+        .unionByName(stored, allowMissingColumns=True)
+        # One shuffle by series serves both the overlay and the windows.
+        .repartition("indicador")
+        .groupBy(*MONTH_KEY)
+        .agg(F.max("valor").alias("valor"), F.max("stored").alias("stored"))
         .select(*MONTH_KEY, F.coalesce("valor", "stored").alias("valor"), change.alias("change"))
     )
     reached = F.count("change").over(by_month().rowsBetween(1 - MOVING_MEAN_ROWS, 0)) > 0

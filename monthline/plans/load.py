@@ -80,7 +80,7 @@ class Loader:
         """Carry out one load and return its record, which is also appended to the run log.
 
         A series that fails is recorded and the others go on. Any other failure is recorded with
-        its phase and leaves the table as it was; check ``estado``, as it is not raised.
+        its phase rather than raised, so check ``estado``. The batch loads whole or not at all.
         """
         return _Run(self, options).execute()
 

@@ -8,7 +8,7 @@ from monthline.sources.facts import FactTable
 
 
 class LoadStopped(BaseException):
-    """Stands in for the end of the process: like a kill, the load does not handle it."""
+    """Stands in for an interrupt, which the load does not catch."""
 
 
 class StoppingFactTable(FactTable):

@@ -4,33 +4,29 @@ Each source answers a table of requests with the same rows plus ``http_status``
 A failure is a row with an error status or none, so that one series never stops the others.
 """
 
-import http.client
-import urllib.error
-import urllib.request
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthline.functions.workers import shipped
+from monthline import schemas
+from monthline.operators.lookup import narrowed_to
 from monthline.operators.payloads import latest_responses, spread
+from monthline.sources import transport
 from monthline.sources.storage import Location
 
 # A remote fetch gets this long and is never retried.
 TIMEOUT_SECONDS = 15
 
-_INDEX = "indicador string, http_status int, file string"
+_INDEX = "indicador string, landed_status int, file string"
 
 
 class Source(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Answer each request, which has at least an ``indicador``."""
+        """Answer each request, of which there is one per ``indicador``."""
 
 
 @dataclass(frozen=True)
@@ -40,8 +36,9 @@ class ArchiveSource:
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        latest = latest_responses(self.responses).hint("merge")
-        return spread(requests, "indicador").join(latest, "indicador", "left")
+        latest = latest_responses(narrowed_to(self.responses, requests))
+        # Bodies are many times their compressed size, so they must never be broadcast.
+        return spread(requests, "indicador").join(latest.hint("merge"), "indicador", "left")
 
 
 @dataclass(frozen=True)
@@ -53,19 +50,9 @@ class UrlSource:
     timeout: float = TIMEOUT_SECONDS
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        timeout = self.timeout
-
-        @F.arrow_udf("http_status int, body string")
-        def get(urls: pa.Array) -> pa.Array:
-            answer = pa.struct([("http_status", pa.int32()), ("body", pa.string())])
-            return pa.array([download(url, timeout) for url in urls.to_pylist()], answer)
-
-        url = F.concat(F.lit(self.base_url.rstrip("/") + "/"), "request_path")
-        return (
-            requests.repartition(self.connections, "indicador")
-            .withColumn("answer", get.asNondeterministic()(url))
-            .select(*requests.columns, "answer.http_status", "answer.body")
-        )
+        download = partial(transport.download, self.base_url.rstrip("/"), timeout=self.timeout)
+        dealt = requests.repartition(self.connections, "indicador")
+        return _answered(dealt, download, ["request_path"])
 
 
 @dataclass(frozen=True)
@@ -85,69 +72,22 @@ class FolderSource:
         name = F.concat(F.substring(digest, 1, 2), F.lit("/"), digest, F.lit(".json"))
         (
             spread(latest_responses(responses), "indicador")
+            .withColumnRenamed("http_status", "landed_status")
             .withColumn("file", F.when(F.isnotnull("body"), name))
-            .mapInArrow(partial(_write_files, (base / "documents").uri), _INDEX)
+            .mapInArrow(partial(transport.write_files, (base / "documents").uri), _INDEX)
             .write.parquet((base / "index").path)
         )
         return self
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         base = Location(requests.sparkSession, self.base)
-        folder = (base / "documents").uri
+        index = base.spark.read.schema(_INDEX).parquet((base / "index").path)
+        located = spread(requests, "indicador").join(index, "indicador", "left")
+        read = partial(transport.read_file, (base / "documents").uri)
+        return _answered(located, read, ["landed_status", "file"]).drop("landed_status", "file")
 
-        @F.arrow_udf("string")
-        def read(files: pa.Array) -> pa.Array:
-            return pa.array(_read_files(folder, files.to_pylist()), pa.string())
 
-        index = base.spark.read.schema(_INDEX).parquet((base / "index").path)
-        located = spread(requests.join(index, "indicador", "left"), "indicador")
-        return located.withColumn("body", read.asNondeterministic()("file")).drop("file")
-
-
-@shipped
-def download(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """The status and text at a URL; no status if nothing answered in time."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as response:
-            charset = response.headers.get_content_charset("utf-8")
-            text = response.read().decode(charset, errors="replace")
-            return response.status or 200, text.removeprefix("\N{BYTE ORDER MARK}")
-    except urllib.error.HTTPError as error:
-        return error.code, None
-    except (OSError, ValueError, LookupError, http.client.HTTPException):
-        return None, None
-
-
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
-@shipped
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_folder(folder)
-    for batch in batches:
-        for name, body in zip(batch["file"].to_pylist(), batch["body"]):
-            if name is None:
-                continue
-            # Renaming a finished draft keeps a retried task from exposing half a file.
-            path = f"{root}/{name}"
-            draft = f"{path}.{uuid.uuid4().hex}"
-            file_system.create_dir(path.rpartition("/")[0])
-            with file_system.open_output_stream(draft) as stream:
-                stream.write(body.as_buffer())
-            file_system.move(draft, path)
-        yield batch.select(["indicador", "http_status", "file"])
-
-
-@shipped
-def _read_files(folder: str, names: list[str | None]) -> list[str | None]:
-    file_system, root = _open_folder(folder)
-
-    def read(name: str) -> str | None:
-        try:
-            with file_system.open_input_stream(f"{root}/{name}") as stream:
-                return stream.read().decode()
-        except (FileNotFoundError, UnicodeDecodeError):
-            return None
-
-    return [None if name is None else read(name) for name in names]
+def _answered(requests: DataFrame, answer: Callable, arguments: list[str]) -> DataFrame:
+    columns = dict(requests.dtypes) | {"http_status": "int", "body": "string"}
+    answer_all = partial(transport.answer_all, answer, arguments)
+    return requests.mapInArrow(answer_all, schemas.ddl(columns))

@@ -5,7 +5,8 @@ import pytest
 
 from monthline import schemas
 from monthline.plans.extract import extract_documents
-from monthline.sources.publisher import FolderSource, UrlSource, download
+from monthline.sources.publisher import FolderSource, UrlSource
+from monthline.sources.transport import download
 from tests.support import STAMP, document, frame, rows_of
 
 REQUESTS = {"indicador": "string", "request_path": "string"}
@@ -42,7 +43,7 @@ def test_a_failed_fetch_gets_fifteen_seconds_and_no_retry(monkeypatch, failure,
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     # The address is made up for the test and never contacted.
     source = UrlSource("https://publisher.invalid")
-    assert download(source.base_url, source.timeout) == (status, None)
+    assert download(source.base_url, "A/json/2020-1/2025-12", source.timeout) == (status, None)
     assert timeouts == [15]
 
 
