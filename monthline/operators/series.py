@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.periods import is_label_sql, valid_label_month_sql
 from monthline.functions.values import is_present, step_change
+from monthline.session import sql_over
 
 MONTH_KEY = ["indicador", "month_no"]
 
@@ -118,7 +119,7 @@ def lead_series_sql(catalog: str, concepts: Sequence[str]) -> str:
 
 def lead_series(catalog: DataFrame, *concepts: str) -> DataFrame:
     """The series that stands for each economy and concept: the one with the least name."""
-    return catalog.sparkSession.sql(lead_series_sql("{catalog}", concepts), catalog=catalog)
+    return sql_over(lead_series_sql("{catalog}", concepts), catalog=catalog)
 
 
 def headline_months(facts: DataFrame, catalog: DataFrame, *concepts: str) -> DataFrame:

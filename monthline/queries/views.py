@@ -6,7 +6,7 @@ from monthline.queries.dates import REPORT_DAY
 from monthline.sources.dataset import Dataset
 from monthline.views import definitions
 from monthline.views.definitions import evaluate
-from monthline.views.publish import parquet_relation, publish, row_counts
+from monthline.views.publish import ViewOptions, parquet_relation, publish, row_counts
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     tables = ("stored_facts", "series_catalog", "range_rules")
     relations = [parquet_relation(data.path(table)) for table in tables]
-    return row_counts(spark, publish(spark, *relations, today=REPORT_DAY))
+    return row_counts(spark, publish(spark, *relations, options=ViewOptions(today=REPORT_DAY)))
 
 
 def calendar_dim(spark: SparkSession, data_dir: str) -> DataFrame:

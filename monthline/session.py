@@ -1,6 +1,6 @@
-"""Starting a Spark session, and questions about the one that is running."""
+"""Starting a Spark session, and helpers for the one that is running."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,3 +37,13 @@ def task_count(spark: SparkSession) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     return min(configured, 2 * cores) if is_local(spark) else max(configured, cores)
+
+
+def sql_over(query: str, **frames: DataFrame) -> DataFrame:
+    """Run SQL in which ``{name}`` stands for a DataFrame.
+
+    Spark drops the views that it makes for them, and with a view its cache. The filter makes each
+    view a plan of its own, so a DataFrame that the caller has cached stays cached.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    return spark.sql(query, **{name: frame.where("true") for name, frame in frames.items()})

@@ -118,6 +118,10 @@ class ParquetTable:
         others = self.read(touched).join(scope, list(key), "left_anti")
         self.commit(others.unionByName(schemas.conform(rows, self.columns)), touched, **progress)
 
+    def compact(self, partitions: Collection[int]) -> None:
+        """Rewrite partitions into few large files, once many loads have appended to them."""
+        self.commit(self.read(partitions), replacing=partitions)
+
     def live_sql(self) -> str:
         """A query for the table's rows that finds the newest version each time it runs."""
         if not self.version.folders:

@@ -22,6 +22,7 @@ from monthline.functions.periods import (
 )
 from monthline.functions.values import DROP_THRESHOLD_PCT, out_of_range_sql, step_change_sql
 from monthline.operators.series import HEADLINE_COLUMNS, INFLATION, POLICY_RATE, lead_series_sql
+from monthline.session import sql_over
 
 # A series' state by the greatest age, in days, of its last load; and the state of any other.
 FRESHNESS_STATES = {1: "Actualizado", 7: "Esta semana", 30: "Este mes"}
@@ -34,7 +35,7 @@ def evaluate(definition: Callable[..., str], facts: DataFrame, **arguments) -> D
     frames = {name: value for name, value in arguments.items() if isinstance(value, DataFrame)}
     frames["facts"] = facts
     placeholders = {name: "{" + name + "}" for name in frames}
-    return facts.sparkSession.sql(definition(**arguments | placeholders), **frames)
+    return sql_over(definition(**arguments | placeholders), **frames)
 
 
 def _with_month(relation: str) -> str:

@@ -1,6 +1,7 @@
 """Registering the eight analytical views for SQL clients."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 
@@ -8,11 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthline import schemas
 from monthline.concurrency import side_jobs
-from monthline.operators.series import EXCHANGE_RATE, RESERVES
+from monthline.functions.periods import Order
+from monthline.operators.series import EXCHANGE_RATE, HEADLINE_COLUMNS, RESERVES
 from monthline.views import definitions
 
 
-def view_queries(facts: str, catalog: str, rules: str, today: date | None) -> dict[str, str]:
+@dataclass(frozen=True)
+class ViewOptions:
+    """``today`` fixes the day up to which ages are counted; by default it is the day of the query.
+
+    ``order`` and ``pivot_columns``, a column name per concept, let the views match the figures and
+    names that existing dashboards expect.
+    """
+
+    today: date | None = None
+    order: Order = "calendar"
+    pivot_columns: Mapping[str, str] = field(default_factory=HEADLINE_COLUMNS.copy)
+
+
+def view_queries(facts: str, catalog: str, rules: str, options: ViewOptions) -> dict[str, str]:
     """Each view's name and its query over the three relations."""
 
     def of_concept(concept: str) -> str:
@@ -22,7 +37,7 @@ def view_queries(facts: str, catalog: str, rules: str, today: date | None) -> di
     return {
         "vw_calendario": definitions.calendar(facts),
         "vw_indicadores_long": definitions.long_facts(facts),
-        "vw_indicadores_pivot": definitions.pivot(facts, catalog),
+        "vw_indicadores_pivot": definitions.pivot(facts, catalog, options.pivot_columns),
         "vw_tipo_cambio_anual": f"""
             SELECT indicador, anio, meses_con_datos,
                    promedio AS tc_promedio,
@@ -31,15 +46,15 @@ def view_queries(facts: str, catalog: str, rules: str, today: date | None) -> di
                    desviacion AS tc_stddev,
                    cierre_anual AS tc_cierre_anual,
                    apertura_anual AS tc_apertura_anual
-            FROM ({definitions.annual_stats(of_concept(EXCHANGE_RATE))})
+            FROM ({definitions.annual_stats(of_concept(EXCHANGE_RATE), options.order)})
         """,
-        "vw_inflacion_vs_tasa": definitions.pair_with_lags(facts, catalog),
+        "vw_inflacion_vs_tasa": definitions.pair_with_lags(facts, catalog, order=options.order),
         "vw_reservas_tendencia": f"""
             SELECT *, valor AS reservas_millon_usd
             FROM ({definitions.trend_alerts(of_concept(RESERVES))})
         """,
         "vw_outliers": definitions.outliers(facts, rules),
-        "vw_ultima_carga": definitions.load_freshness(facts, today),
+        "vw_ultima_carga": definitions.load_freshness(facts, options.today, options.order),
     }
 
 
@@ -49,20 +64,19 @@ def publish(
     catalog: str,
     rules: str,
     database: str | None = None,
-    today: date | None = None,
+    options: ViewOptions = ViewOptions(),
 ) -> list[str]:
     """Create or replace the views and return their names.
 
     The relations are anything that can follow FROM: a table name, :func:`parquet_relation` or a
     query in brackets, such as that of ``ParquetTable.live_sql``. The views store only their
     text, so each query sees the loads made until then. They are permanent views of ``database``
-    if it is given, and temporary views of the session otherwise. ``today`` fixes the day up to
-    which the freshness view counts ages.
+    if it is given, and temporary views of the session otherwise.
     """
     present = spark.sql(f"SELECT * FROM {facts}").columns
     declared = f"(SELECT {', '.join(schemas.column_list(schemas.FACTS, present))} FROM {facts})"
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    queries = view_queries(declared, catalog, rules, today)
+    queries = view_queries(declared, catalog, rules, options)
     with side_jobs(spark) as submit:
         for name, query in queries.items():
             submit(spark.sql, f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")

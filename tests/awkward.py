@@ -112,6 +112,7 @@ def _facts(rng, names) -> list[tuple]:
     series[names[5]] = shared | {"Ene.2020": -0.0, "Feb.2020": None, "junk": 1.0}
     series[names[6]] = {month: 3 * value + rng.random() for month, value in shared.items()}
     series["only bad labels"] = dict.fromkeys(BAD_LABELS, 1.0)
+    series["at the start of time"] = {"Ene.1000": 1.0, "Abr.1000": 2.0}
     series["at the end of time"] = {"Nov.9999": 1.0, "Dic.9999": 2.0}
 
     rows = []

@@ -136,6 +136,14 @@ def test_a_failing_task_commits_nothing(spark, table, path):
     assert FactTable(spark, path).read().count() == 2
 
 
+def test_compaction_keeps_the_rows_and_the_next_id(spark, table):
+    for month in ("Feb.2021", "Mar.2021"):
+        table.extend(batch_of(spark, ("a", month, 3.0)))
+    before = rows_of(table.read())
+    table.compact([2021])
+    assert (rows_of(table.read()), len(table.version.folders), table.last_id()) == (before, 2, 4)
+
+
 def test_the_slower_of_two_writers_fails(spark, table, path):
     FactTable(spark, path).upsert(batch_of(spark, ("first", "Ene.2020", 1.0)))
     with pytest.raises(FileExistsError):

@@ -9,7 +9,7 @@ from monthline.queries import views
 from monthline.sources.facts import FactTable
 from monthline.views import definitions
 from monthline.views.definitions import evaluate
-from monthline.views.publish import parquet_relation, publish, row_counts
+from monthline.views.publish import ViewOptions, parquet_relation, publish, row_counts
 from tests.support import assert_same, facts_of, frame, rows_of, stated
 
 YEAR = [100.0, 110.0, 120.0, 90.0, 100.0, 95.0, 114.0, 120.0, 150.0, 141.0, 160.0, 200.0]
@@ -66,6 +66,21 @@ def test_published_views_show_the_rows_of_their_queries(spark, awkward_dir):
     assert spark.table("vw_tipo_cambio_anual").columns[3:] == [f"tc_{name}" for name in measures]
 
 
+def test_views_can_keep_label_order_and_older_column_names(spark, awkward_dir):
+    tables = ("stored_facts", "series_catalog", "range_rules")
+    relations = [parquet_relation(f"{awkward_dir}/{table}.parquet") for table in tables]
+    publish(spark, *relations, options=ViewOptions(None, "label", {"tipo_cambio": "rate"}))
+    expected = stated(awkward_dir, "pair_with_lags_label_order")
+    assert_same(spark.table("vw_inflacion_vs_tasa"), expected)
+    assert spark.table("vw_indicadores_pivot").columns[4:] == ["rate"]
+
+
+def test_evaluating_a_view_leaves_its_input_cached(year):
+    evaluate(definitions.calendar, year.cache())
+    assert year.storageLevel.useMemory
+    year.unpersist()
+
+
 @pytest.mark.parametrize("database", [None, "default"])
 def test_published_views_follow_later_loads(spark, tmp_path, year, database):
     lookups = {
