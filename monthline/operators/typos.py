@@ -1,13 +1,19 @@
-"""Likely typing errors that pass validation: misspelt names and slipped decimal marks."""
+"""Likely typing errors that pass validation: in names, in labels and in decimal marks."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.periods import month_label
+from monthline.functions.periods import MONTH_NAMES, is_label, month_label
+from monthline.operators.lookup import look_up
 from monthline.operators.series import by_month, usable
+from monthline.sources.storage import materialize
 
 # Spanish letters with a diacritic, and the same letters without.
 ACCENTED, PLAIN = "áéíóúüñ", "aeiouun"
+# Lower-case month abbreviations that a mistyped label may hold: Spanish, with both spellings of
+# September, and the English ones that differ.
+MONTH_SPELLINGS = {name.lower(): number for number, name in enumerate(MONTH_NAMES, 1)}
+MONTH_SPELLINGS |= {"set": 9, "jan": 1, "apr": 4, "aug": 8, "dec": 12}
 
 
 def _folded(name: str) -> Column:
@@ -34,6 +40,50 @@ def name_variants(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _intended_month(label: str) -> Column:
+    """The month number that a label such as ``jun2021p``, ``2021-06`` or ``M6.2021`` means.
+
+    A two-digit year could as well be a day, so it is not guessed.
+    """
+    text = F.lower(F.translate(label, "０１２３４５６７８９", "0123456789"))
+    dotted = r"(?s)\A\s*(?:[0-9]{1,2}\.)?(?:([a-z]{3})\.?|m([0-9]{1,2})\.)([0-9]{4})(?:[^0-9].*)?\z"
+    dashed = r"\A\s*([0-9]{4})-([0-9]{1,2})\s*\z"
+
+    def number(pattern: str, group: int) -> Column:
+        return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).cast("int")
+
+    spellings = F.map_from_arrays(F.lit([*MONTH_SPELLINGS]), F.lit([*MONTH_SPELLINGS.values()]))
+    named = F.try_element_at(spellings, F.regexp_extract(text, dotted, 1))
+    month = F.coalesce(named, number(dotted, 2), number(dashed, 2))
+    year = F.coalesce(number(dotted, 3), number(dashed, 1))
+    return F.when(month.between(1, 12) & (year >= 1000), year * 12 + month - 1)
+
+
+def label_repairs(facts: DataFrame) -> DataFrame:
+    """The stored rows that an invalid label hides from every analysis, and the label they meant.
+
+    The status is 'unreadable' without a suggestion, 'taken' if the series has that month already,
+    'contested' if another invalid label means it too, and 'free' if the row can be relabelled.
+    """
+    key = ["indicador", "periodo_suggested"]
+    invalid = materialize(
+        facts.where(~is_label())
+        .withColumn("month_no", _intended_month("periodo"))
+        .select("id", "indicador", "periodo", month_label().alias("periodo_suggested"))
+    )
+    stored = facts.select("indicador", F.col("periodo").alias("periodo_suggested"))
+    taken = stored.join(invalid, key, "left_semi").withColumn("is_taken", F.lit(True))
+    claims = invalid.groupBy(*key).count().join(taken, key, "left")
+    status = (
+        F.when(F.isnull("periodo_suggested"), "unreadable")
+        .when(F.col("is_taken"), "taken")
+        .when(F.col("count") > 1, "contested")
+        .otherwise("free")
+    )
+    repairs = look_up(invalid, claims, "id", "left", key)
+    return repairs.select(*invalid.columns, status.alias("status"))
+
+
 def decimal_slips(facts: DataFrame, tolerance: float = 0.25) -> DataFrame:
     """The stored values that a power of ten would bring within ``tolerance`` of both neighbours.
 

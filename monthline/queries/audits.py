@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.operators import audits, history, sketches, typos
+from monthline.operators import audits, history, readings, sketches, typos, upkeep
 from monthline.sources.dataset import Dataset
 from monthline.sources.publisher import ArchiveSource
 
@@ -83,3 +83,26 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after a month ends each series first delivers it, to time the polls by."""
     data = Dataset(spark, data_dir)
     return history.publication_lag(data.facts, data.staged)
+
+
+def label_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with an invalid label, the label they meant, and whether it is free."""
+    return typos.label_repairs(Dataset(spark, data_dir).facts)
+
+
+def readings_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each stored month agrees with the daily or weekly readings of that month."""
+    data = Dataset(spark, data_dir)
+    return readings.against_stored(data.readings, data.facts)
+
+
+def rule_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which range rules are missing, swapped, unused or outgrown."""
+    data = Dataset(spark, data_dir)
+    return upkeep.rule_health(data.facts, data.rules)
+
+
+def catalog_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series that the catalog lists twice, describes in part, never loads or lacks."""
+    data = Dataset(spark, data_dir)
+    return upkeep.catalog_issues(data.catalog, data.responses, data.facts)
