@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -13,6 +14,7 @@ from monthline.functions.periods import DEFAULT_END, DEFAULT_START, month_number
 from monthline.plans.load import MODES, Loader, LoadOptions
 from monthline.plans.report import Reports
 from monthline.session import get_session
+from monthline.sources.database import DatabaseFactTable
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.publisher import ArchiveSource, FolderSource, Source, UrlSource
@@ -30,7 +32,7 @@ def parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load the catalog's series into a fact table")
     load.set_defaults(command=run_load)
     load.add_argument("--data", required=True, help="the folder with the catalog and range rules")
-    load.add_argument("--table", required=True, help="the fact table's folder; created if absent")
+    load.add_argument("--table", required=True, help="the fact table's folder, or a JDBC URL")
     load.add_argument("--reports", required=True, help="the folder for the run log and reports")
     load.add_argument(
         "--copy-stored", action="store_true", help="start a new table as a copy of stored_facts"
@@ -55,7 +57,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> int:
-    data, table = Dataset(spark, args.data), FactTable(spark, args.table)
+    data, table = Dataset(spark, args.data), _table(spark, args.table)
     if args.copy_stored:
         table.copy_from(data.facts)
     reports = Reports(spark, args.reports)
@@ -64,6 +66,15 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> int:
     return 1 if record.estado == "FAILED" else 0
 
 
+def _table(spark: SparkSession, place: str) -> FactTable | DatabaseFactTable:
+    """A database's login comes from the environment, which keeps it out of process listings."""
+    if not place.startswith("jdbc:"):
+        return FactTable(spark, place)
+    variables = {"user": "MONTHLINE_DB_USER", "password": "MONTHLINE_DB_PASSWORD"}
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    return DatabaseFactTable(spark, place, properties=login)
+
+
 def _source(args: argparse.Namespace, data: Dataset) -> Source:
     if args.api:
         return UrlSource(args.api)

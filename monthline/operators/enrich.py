@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.periods import Order, label_month, order_column
 from monthline.functions.values import is_present, ratio_change
+from monthline.schemas import FACT_KEY
 
 MOVING_MEAN_ROWS = 3
 DERIVED_COLUMNS = ("variacion_pct", "media_movil_3m")
@@ -56,5 +57,12 @@ def enrich_facts(facts: DataFrame, order: Order = "calendar") -> DataFrame:
     """Every stored row, with the derived columns computed over its series' usable rows."""
     rows = facts.withColumn("month_no", label_month())
     takes_part = F.isnotnull("month_no") & is_present()
-    enriched = enrich_where(rows, takes_part, "id", "indicador", [order_column(order)])
+    enriched = enrich_where(rows, takes_part, "periodo", "indicador", [order_column(order)])
     return enriched.drop("month_no")
+
+
+def enrich_over(batch: DataFrame, facts: DataFrame) -> DataFrame:
+    """The batch with the derived columns that its rows will have once merged into ``facts``."""
+    history = facts.select(*FACT_KEY, "valor").join(batch, FACT_KEY, "left_anti")
+    rows = batch.withColumn("_in_batch", F.lit(True)).unionByName(history, allowMissingColumns=True)
+    return enrich_facts(rows).where("_in_batch").drop("_in_batch")

@@ -25,6 +25,7 @@ from monthline.operators.enrich import enrich
 from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.validation import validate
 from monthline.plans.report import Reports, RunRecord
+from monthline.sources.database import DatabaseFactTable
 from monthline.sources.facts import ConstraintError, FactTable
 from monthline.sources.publisher import Source
 from monthline.sources.storage import checkpoint
@@ -68,12 +69,12 @@ class LoadOptions:
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads the catalog's series from a source into a fact table."""
+    """Loads the catalog's series from a source into a fact table, in Parquet or a database."""
 
     catalog: DataFrame
     rules: DataFrame
     source: Source
-    table: FactTable
+    table: FactTable | DatabaseFactTable
     reports: Reports
 
     def run(self, options: LoadOptions = LoadOptions()) -> RunRecord:
@@ -127,11 +128,11 @@ class _Run:
             {"forced_start": F.lit(first).cast("int"), "last_month": F.lit(last)}
         )
         marks = requests.stored_marks(self.loader.table.read(), self.options.order)
-        return self._save("marks", requests.plan_ranges(series, marks))
+        return self._save("marks", requests.with_request(requests.plan_ranges(series, marks)))
 
     def _extract(self, plan: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "extract"
-        answers = self.loader.source.fetch(requests.with_request(plan.where("decision = 'fetch'")))
+        answers = self.loader.source.fetch(plan.where("decision = 'fetch'"))
         kept = ["indicador", "first_month", "last_month", "outcome", "nombre_api", "periods"]
         # The checkpoint makes sure that the publisher is asked once, whatever is retried later.
         documents = checkpoint(read_documents(answers).select(*kept))

@@ -36,6 +36,7 @@ REPORT_TABLES: dict[str, schemas.Columns] = {
         "first_month": "int",
         "last_month": "int",
         "decision": "string",
+        "request_path": "string",
     },
     "errors": {"indicador": "string", "error": "string"},
     "quarantine": {

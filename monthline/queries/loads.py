@@ -11,7 +11,7 @@ from monthline.plans.load import Loader, LoadOptions
 from monthline.plans.recovery import catch_up
 from monthline.plans.report import RUN_COUNTS, Reports
 from monthline.queries.dates import LOADED_AT
-from monthline.sources.database import DERBY, DatabaseFactTable, embedded_url
+from monthline.sources.database import DatabaseFactTable, embedded_url
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.publisher import ArchiveSource
@@ -103,9 +103,9 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     url = embedded_url(spark, work_folder(spark, "database"))
-    table = DatabaseFactTable(spark, url, DERBY, columns=schemas.PLAIN_FACTS, writers=1)
+    table = DatabaseFactTable(spark, url, columns=schemas.PLAIN_FACTS, writers=1)
     with side_jobs(spark) as submit:
-        submit(table.create, data.facts)
+        submit(table.copy_from, data.facts)
         batch = checkpoint(backlog.backlog_batch(usable(data.staged), LOADED_AT))
     table.upsert(batch)
     return table.read()

@@ -69,8 +69,8 @@ class FactTable(ParquetTable):
     def extend(self, batch: DataFrame) -> None:
         """Add months that all come after their series' last stored one, with derived columns.
 
-        This equals :meth:`upsert` for such a batch, but of the stored rows it looks up none and
-        shuffles only each series' last few, so its cost follows the batch rather than the table.
+        This equals :meth:`upsert` for such a batch, but needs no join with the stored keys. The
+        table is only scanned, for each series' last few values.
         """
         batch = without_nan(schemas.conform(batch, self.columns))
         nothing = self.read(partitions=())

@@ -1,6 +1,7 @@
 import pytest
 
 from monthline import cli
+from monthline.sources.database import DatabaseFactTable, embedded_url
 from monthline.sources.facts import FactTable
 from tests.support import assert_same, stated
 
@@ -41,6 +42,15 @@ def test_load_from_the_command_line(spark, awkward_dir, tmp_path):
     assert_same(FactTable(spark, table).read().drop("fecha_carga"), expected)
 
 
+@pytest.mark.parametrize("mode", ["incremental", "full"])
+def test_load_into_a_database(spark, awkward_dir, tmp_path, mode):
+    url, reports = embedded_url(spark, str(tmp_path / "db")), str(tmp_path / "reports")
+    command = ["load", "--data", awkward_dir, "--table", url, "--reports", reports]
+    assert cli.main([*command, "--copy-stored", "--mode", mode]) == 0
+    expected = stated(awkward_dir, f"run_{mode}").drop_columns(["id", "fecha_carga"])
+    assert_same(DatabaseFactTable(spark, url).read().drop("id", "fecha_carga"), expected)
+
+
 def test_query_from_the_command_line(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "calendar_dim", "--data", awkward_dir, "--output", output]) == 0
