@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from monthline.models.links import link_block
 from monthline.operators.components import connected_components
+from monthline.operators.lookup import look_up
 from monthline.operators.series import histories, monthly_changes, monthly_values
 from monthline.sources.storage import checkpoint
 
@@ -31,28 +32,36 @@ def comovement_groups(
         return link_block(block, min_months, threshold)
 
     members = catalog.where(F.isnotnull("economia")).select("indicador", "economia")
-    n_tiles = F.ceil(F.count("*") / tile_series).cast("int").alias("n_tiles")
+    changes = histories(monthly_changes(monthly_values(facts)), "change")
     found = checkpoint(
-        histories(monthly_changes(monthly_values(facts)), "change")
-        .where(F.array_size("months") >= min_months)
-        .join(members, "indicador")
-        .join(members.groupBy("economia").agg(n_tiles), "economia")
-        .withColumn("tile", F.pmod(F.hash("indicador"), "n_tiles"))
+        changes.where(F.array_size("months") >= min_months)
+        .join(_with_tiles(members, tile_series), "indicador")
         .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
         .groupBy("economia", "low", "high")
         .applyInArrow(link, "indicador string, leader string, n_links bigint")
     )
     n_links = found.groupBy("indicador").agg(F.sum("n_links").alias("n_links"))
-    followers = connected_components(found.select("indicador", "leader"))
-    sizes = followers.groupBy(F.col("leader").alias("group_leader")).agg(
-        (F.count("*") + 1).alias("group_size")
-    )
     return (
         members.join(n_links, "indicador", "left")
-        .join(followers, F.col("indicador") == F.col("node"), "left")
+        .join(_groups(found.select("indicador", "leader")), "indicador", "left")
         .withColumn("group_leader", F.coalesce("leader", "indicador"))
-        .join(sizes, "group_leader", "left")
         .fillna({"group_size": 1, "n_links": 0})
         .select("indicador", "economia", "group_leader", "group_size", "n_links")
     )
+
+
+def _with_tiles(members: DataFrame, tile_series: int) -> DataFrame:
+    n_tiles = F.ceil(F.count("*") / tile_series).cast("int").alias("n_tiles")
+    economies = members.groupBy("economia").agg(n_tiles)
+    sized = look_up(members, economies, "indicador", key=["economia"])
+    return sized.withColumn("tile", F.pmod(F.hash("indicador"), "n_tiles"))
+
+
+def _groups(links: DataFrame) -> DataFrame:
+    """The leader and size of the group of every linked series."""
+    followers = connected_components(links)
+    leaders = followers.groupBy("leader").agg((F.count("*") + 1).alias("group_size"))
+    sized = look_up(followers, leaders, "node", key=["leader"])
+    members = sized.unionByName(leaders.withColumn("node", F.col("leader")))
+    return members.withColumnRenamed("node", "indicador")

@@ -17,6 +17,7 @@ from monthline.functions.periods import (
 )
 from monthline.functions.values import is_outlier
 from monthline.operators.dedup import keep_first
+from monthline.operators.lookup import look_up
 from monthline.operators.ordered import HOT_GROUP_ROWS, running
 from monthline.operators.payloads import entries, read_documents
 from monthline.operators.requests import with_request
@@ -152,9 +153,8 @@ def duplicate_series(facts: DataFrame) -> DataFrame:
     groups = digests.groupBy("digest").agg(
         F.min("indicador").alias("canonical"), F.count("*").alias("group_size")
     )
-    return digests.join(groups.where("group_size > 1"), "digest").select(
-        "indicador", "canonical", "group_size", "n_months"
-    )
+    copies = look_up(digests, groups.where("group_size > 1"), "indicador", key=["digest"])
+    return copies.select("indicador", "canonical", "group_size", "n_months")
 
 
 def coverage(facts: DataFrame, catalog: DataFrame, rules: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ grow in number.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from monthline.operators.lookup import look_up
 from monthline.sources.storage import materialize
 
 
@@ -33,7 +34,7 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours on to its least neighbour."""
-    handed_on = edges.join(_least_neighbours(edges, "leader"), "leader", "left")
+    handed_on = look_up(edges, _least_neighbours(edges, "leader"), "node", "left", ["leader"])
     return _downward(handed_on.select("node", F.coalesce("least", "leader")))
 
 

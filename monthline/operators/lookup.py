@@ -1,4 +1,4 @@
-"""Joining a feed, in which one series may hold a third of the rows, to a table about series."""
+"""Joins in which one key, such as a series or an economy, may hold a third of the rows."""
 
 from collections.abc import Sequence
 
@@ -9,32 +9,31 @@ from monthline.operators.ordered import HOT_GROUP_ROWS
 from monthline.operators.small import few_values
 from monthline.session import task_count
 
-# A stream cannot be counted in advance, so every series in it is spread this many ways.
+# A stream cannot be counted in advance, so every key in it is spread this many ways.
 STREAM_SALTS = 16
 
 
 def look_up(
-    feed: DataFrame,
+    rows: DataFrame,
     table: DataFrame,
     row_id: str,
     how: str = "inner",
     key: Sequence[str] = ("indicador",),
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """An inner, left or semi join that never sends a hot series to a single task.
+    """An inner, left or semi join that never sends a hot value of ``key[0]`` to a single task.
 
-    Spark broadcasts the table if its size is within the session's threshold. Otherwise each hot
-    series is dealt out over all tasks by ``row_id``, and its rows in the table go to each of them.
+    Spark broadcasts the table if its size is within the session's threshold. Otherwise the rows of
+    a hot value are dealt out over all tasks by ``row_id``, and its part of the table goes to each.
     """
     if _can_be_broadcast(table):
-        return feed.join(table, list(key), how)
-    if feed.isStreaming:
+        return rows.join(table, list(key), how)
+    if rows.isStreaming:
         n_salts = F.lit(STREAM_SALTS)
     else:
-        n_tasks = task_count(feed.sparkSession)
-        is_hot = F.col("indicador").isin(*_hot_series(feed, hot_rows)) | F.isnull("indicador")
-        n_salts = F.when(is_hot, n_tasks).otherwise(1)
-    salted = feed.withColumn("_salt", F.pmod(F.hash(row_id), n_salts))
+        is_hot = F.col(key[0]).isin(_hot_values(rows, key[0], hot_rows)) | F.isnull(key[0])
+        n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
@@ -53,9 +52,9 @@ def _can_be_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_series(feed: DataFrame, hot_rows: int) -> list[str]:
-    """The series with more rows than this. If they are too many to list, the bar is raised."""
-    sizes = feed.groupBy("indicador").count()
-    while (hot := few_values(sizes.where(F.col("count") > hot_rows), "indicador")) is None:
+def _hot_values(rows: DataFrame, column: str, hot_rows: int) -> list:
+    """The values with more rows than this. If they are too many to list, the bar is raised."""
+    sizes = rows.groupBy(column).count()
+    while (hot := few_values(sizes.where(F.col("count") > hot_rows), column)) is None:
         hot_rows = 10 * max(hot_rows, 1)
     return hot

@@ -57,15 +57,13 @@ def catalog_stats(staged: DataFrame, catalog: DataFrame, rules: DataFrame) -> Da
 
 def outlier_lists(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Each batch's outliers, numbered per series in arrival order: one row each, not an array."""
-    group = ["run_id", "indicador"]
+    group = ["indicador", "run_id"]
     flagged = quality.inspected_rows(staged, rules).where("is_outlier")
     outliers = materialize(flagged.select(*group, "pos", "periodo", "valor"))
     lengths = outliers.groupBy(*group).agg(F.count("*").alias("n_outliers"))
-    return (
-        number_within(outliers, group, ["pos"], "item_no")
-        .join(lengths, group)
-        .select(*group, "item_no", "periodo", "valor", "n_outliers")
-    )
+    counted = look_up(outliers, lengths, "pos", key=group)
+    numbered = number_within(counted, group, ["pos"], "item_no")
+    return numbered.select("run_id", "indicador", "item_no", "periodo", "valor", "n_outliers")
 
 
 def checklist(runs: DataFrame, staged: DataFrame, rules: DataFrame) -> DataFrame:

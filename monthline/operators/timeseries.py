@@ -142,19 +142,18 @@ def drop_episodes(
         .groupBy("indicador", "stretch")
         .agg(F.sort_array(F.collect_list(F.struct("month_no", "valor"))).alias("points"))
         .groupBy("indicador")
-        .agg(F.collect_list("points").alias("stretches"))
+        .agg(F.sort_array(F.collect_list("points")).alias("stretches"))
         .withColumn("history", F.flatten("stretches"))
+        .transform(_with_blocks)
     )
-    episodes = F.expr("""
+    episodes = F.expr(f"""
         transform(filter(stretches, s -> size(s) > 1), s -> named_struct(
             'first_month', s[1].month_no,
             'last_month', element_at(s, -1).month_no,
             'n_drops', size(s) - 1,
             'valor_before', s[0].valor,
             'valor_end', element_at(s, -1).valor,
-            'recovered', array_min(filter(
-                history, p -> p.month_no > element_at(s, -1).month_no AND p.valor >= s[0].valor
-            )).month_no
+            'recovered', {_first_month_reaching("s[0].valor", after="element_at(s, -1).month_no")}
         ))
     """)
     return stretches.select("indicador", F.inline(episodes)).select(
@@ -167,3 +166,25 @@ def drop_episodes(
         step_change("valor_end", "valor_before").alias("total_pct"),
         month_label("recovered").alias("periodo_recovered"),
     )
+
+
+def _with_blocks(series: DataFrame, length: int = 256) -> DataFrame:
+    """Cut each ``history`` into ``blocks`` with known ``peaks``, so that searches can skip most."""
+    blocks = f"transform(sequence(1, size(history), {length}), at -> slice(history, at, {length}))"
+    peaks = """
+        transform(blocks, (block, n) -> named_struct(
+            'n', n, 'last_month', array_max(block.month_no), 'valor', array_max(block.valor)
+        ))
+    """
+    return series.withColumn("blocks", F.expr(blocks)).withColumn("peaks", F.expr(peaks))
+
+
+def _first_month_reaching(level: str, after: str) -> str:
+    """SQL for the first later month at or above a level.
+
+    The first block that qualifies may peak too early. The month is then in the second.
+    """
+    high_enough = f"filter(peaks, peak -> peak.last_month > {after} AND peak.valor >= {level})"
+    candidates = f"flatten(transform(slice({high_enough}, 1, 2), peak -> blocks[peak.n]))"
+    reaching = f"filter({candidates}, p -> p.month_no > {after} AND p.valor >= {level})"
+    return f"get({reaching}, 0).month_no"

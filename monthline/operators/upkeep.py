@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from monthline.operators.lookup import look_up
 from monthline.operators.quality import flag_outliers
 from monthline.operators.series import HEADLINE_COLUMNS, lead_series, monthly_values
 
@@ -58,7 +59,7 @@ def catalog_issues(catalog: DataFrame, responses: DataFrame, facts: DataFrame) -
     }
     found = F.array_compact(F.array(*(F.when(holds, issue) for issue, holds in issues.items())))
     return (
-        catalog.join(codes, "codigo")
+        look_up(catalog, codes, "indicador", key=["codigo"])
         .join(marked(facts, "stored"), "indicador", "full")
         .join(marked(responses, "fetched"), "indicador", "left")
         .join(marked(lead_series(catalog, *HEADLINE_COLUMNS), "leads"), "indicador", "left")

@@ -103,7 +103,7 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     url = embedded_url(spark, work_folder(spark, "database"))
-    table = DatabaseFactTable(spark, url, columns=schemas.PLAIN_FACTS, writers=1)
+    table = DatabaseFactTable(spark, url, columns=schemas.PLAIN_FACTS)
     with side_jobs(spark) as submit:
         submit(table.copy_from, data.facts)
         batch = checkpoint(backlog.backlog_batch(usable(data.staged), LOADED_AT))
