@@ -55,10 +55,12 @@ def running(
 
     ranged = hot.repartitionByRange(*group, *order)
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    earlier = _up_to(group, ["_slice"], -1)
     carried = (
         sliced.groupBy(*group, "_slice")
         .agg(aggregate(column).alias(column))
-        .withColumn(column, aggregate(column).over(_up_to(group, ["_slice"], -1)))
+        .withColumns({column: aggregate(column).over(earlier), "_n": F.count("*").over(earlier)})
+        .where("_n > 0")
     )
     within_slice = _up_to([*group, "_slice"], ["_is_data", *order], 0)
     return (
@@ -92,7 +94,7 @@ def _split_off_hot_groups(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose groups fit in a task, and the others if there are any."""
     if not group:
-        return rows.limit(0), rows
+        return (rows, None) if rows.count() <= hot_rows else (rows.limit(0), rows)
     sizes = rows.groupBy(*group).count()
     hot = inlined(sizes.where(F.col("count") > hot_rows).select(F.struct(*group).alias("_hot")))
     if hot is None:

@@ -1,10 +1,11 @@
 """Approximate answers from mergeable sketches: only a sketch per task and group is shuffled."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.periods import year_of
 from monthline.functions.values import DROP_THRESHOLD_PCT
+from monthline.operators.ordered import HOT_GROUP_ROWS, running
 from monthline.operators.readings import usable_readings
 from monthline.operators.series import monthly_values, with_step
 
@@ -49,7 +50,7 @@ def change_quantiles(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def batch_cardinality(staged: DataFrame) -> DataFrame:
+def batch_cardinality(staged: DataFrame, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Each batch's distinct series and keys, and the distinct keys staged up to that run."""
     # Hashing first makes one value of a two-column key, and counts empty text like any other.
     series = F.when(F.isnotnull("indicador"), F.xxhash64("indicador"))
@@ -59,14 +60,13 @@ def batch_cardinality(staged: DataFrame) -> DataFrame:
         F.hll_sketch_agg(series, HLL_LOG_REGISTERS).alias("series"),
         F.hll_sketch_agg(key, HLL_LOG_REGISTERS).alias("keys"),
     )
-    # This window sees one sketch of a few kilobytes per run, not the rows.
-    so_far = F.hll_union_agg("keys").over(Window.orderBy("run_id"))
-    return runs.select(
+    runs = runs.withColumn("so_far", F.col("keys"))
+    return running(runs, "so_far", F.hll_union_agg, [], ["run_id"], hot_rows).select(
         "run_id",
         "n_rows",
         F.hll_sketch_estimate("series").alias("approx_series"),
         F.hll_sketch_estimate("keys").alias("approx_keys"),
-        F.hll_sketch_estimate(so_far).alias("approx_keys_so_far"),
+        F.hll_sketch_estimate("so_far").alias("approx_keys_so_far"),
     )
 
 

@@ -59,9 +59,6 @@ class KeepFirst(StreamJob):
         merged = keep_first(rows, BATCH_KEY, "pos", n_dropped=F.sum(F.col("n_dropped") + 1) - 1)
         table.commit(merged, runs, batch_id=batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table().read()
-
 
 class SeriesFreshness(AggregateJob):
     """Every series' row count, last load, newest month and value, and next month to fetch."""
