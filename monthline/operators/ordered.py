@@ -9,7 +9,7 @@ later step, and every retry after a lost executor, sees the same ones.
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthline.operators.small import inlined
@@ -48,6 +48,7 @@ def running(
 
     ``aggregate`` must give the same result when applied to partial results, as sum, min and max
     do. Each slice of a hot group is led by an extra row that carries the slices before it.
+    The rows are read more than once, so checkpoint them if they are costly to compute.
     """
     whole, hot = _split_off_hot_groups(rows, group, hot_rows)
     if hot is None:
@@ -85,7 +86,7 @@ def number_within(
     return running(ones, name, F.sum, group, order, hot_rows)
 
 
-def _up_to(group: Sequence[str], order: Sequence[str], offset: int):
+def _up_to(group: Sequence[str], order: Sequence[str], offset: int) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
 
 

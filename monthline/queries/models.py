@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.models import behaviour, comovement, smoothing
+from monthline.models import anomalies, comovement, forecast, smoothing
 from monthline.models.drop_risk import drop_risk
 from monthline.models.policy import rate_response
 from monthline.models.seasonal_families import seasonal_families
@@ -33,13 +33,13 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six months of forecasts per series, next to the held-back actuals and a naive baseline."""
-    return behaviour.forecast_backtest(Dataset(spark, data_dir).facts, FORECAST_ORIGIN)
+    return forecast.forecast_backtest(Dataset(spark, data_dir).facts, FORECAST_ORIGIN)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each staged value lies from what its series' history leads one to expect."""
     data = Dataset(spark, data_dir)
-    return behaviour.anomaly_scores(data.facts, data.staged)
+    return anomalies.anomaly_scores(data.facts, data.staged)
 
 
 def rate_response_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at or under this path, and their bytes."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

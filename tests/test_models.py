@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.functions.periods import label_month, month_number
-from monthline.models import behaviour, smoothing
+from monthline.models import smoothing
+from monthline.models.anomalies import anomaly_scores
 from monthline.models.comovement import comovement_groups
 from monthline.models.drop_risk import drop_risk
+from monthline.models.forecast import forecast_backtest
 from monthline.models.policy import rate_response
 from monthline.models.seasonal_families import seasonal_families
 from monthline.queries import models
@@ -131,7 +133,7 @@ def test_forecasts_cover_the_series_with_enough_history(spark, data_dir):
 
 @pytest.mark.parametrize("origin", ["2023-12", "2024-12"])
 def test_forecasts_beat_repeating_the_last_value(spark, sample_dir, origin):
-    rows = behaviour.forecast_backtest(Dataset(spark, sample_dir).facts, origin)
+    rows = forecast_backtest(Dataset(spark, sample_dir).facts, origin)
     ratio = F.expr("try_divide(sum(abs(forecast - actual)), sum(abs(baseline - actual)))")
     ratios = [value for _, value in rows_of(rows.groupBy("indicador").agg(ratio).dropna())]
     assert len(ratios) >= 100 and statistics.median(ratios) <= 0.9
@@ -140,7 +142,7 @@ def test_forecasts_beat_repeating_the_last_value(spark, sample_dir, origin):
 def test_later_months_never_affect_a_forecast(spark, awkward_dir):
     facts = Dataset(spark, awkward_dir).facts
     real, altered = (
-        rows_of(behaviour.forecast_backtest(rows, "2024-12").drop("actual"))
+        rows_of(forecast_backtest(rows, "2024-12").drop("actual"))
         for rows in (facts, altered_from(facts, "2025-1"))
     )
     assert real and real == altered
@@ -223,7 +225,7 @@ def test_anomalies_are_judged_by_season_and_not_by_a_wrong_stored_figure(spark):
         ("short", "Mar.2020", 1e6): False,
         ("unknown", "Mar.2020", 1e6): False,
     }
-    scores = behaviour.anomaly_scores(facts, staged_of(spark, [*cases, ("sales", "junk", 1.0)]))
+    scores = anomaly_scores(facts, staged_of(spark, [*cases, ("sales", "junk", 1.0)]))
     rows = rows_of(scores, "indicador", "periodo", "valor", "is_anomaly", "score")
     assert {row[:3]: row[3] for row in rows} == cases
     assert {row[0] for row in rows if row[4] is None} == {"short", "unknown"}
@@ -233,7 +235,7 @@ def test_planted_errors_are_caught_with_few_false_alarms(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     staged = data.staged.where("indicador NOT RLIKE '^(inflacion|saldo|tasa)'")
     planted = staged.withColumn("valor", F.expr("if(pos % 10 = 0, valor * 1.6, valor)"))
-    scores = behaviour.anomaly_scores(data.facts, planted).where("score IS NOT NULL")
+    scores = anomaly_scores(data.facts, planted).where("score IS NOT NULL")
     flagged = scores.groupBy(F.expr("pos % 10 = 0")).agg(F.avg(F.col("is_anomaly").cast("int")))
     share = dict(rows_of(flagged))
     assert share[True] > 0.9 and share[False] < 0.02
