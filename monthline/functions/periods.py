@@ -73,10 +73,12 @@ def is_label(label: str = "periodo") -> Column:
 
 
 def label_month(label: str = "periodo") -> Column:
+    """The month number of a label; null unless the label is valid."""
     return F.expr(label_month_sql(label))
 
 
 def label_year(label: str = "periodo") -> Column:
+    """The year of a label, even if its month is unknown."""
     return F.expr(label_year_sql(label))
 
 
@@ -92,10 +94,12 @@ def label_fault(label: str = "periodo") -> Column:
 
 
 def first_day(month_no: str = "month_no") -> Column:
+    """The date on which a month begins."""
     return F.expr(first_day_sql(month_no))
 
 
 def month_label(month_no: str = "month_no") -> Column:
+    """A month number as a label such as ``Ene.2020``."""
     return F.expr(month_label_sql(month_no))
 
 

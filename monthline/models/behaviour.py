@@ -24,13 +24,33 @@ def fit_behaviour(values: DataFrame) -> DataFrame:
     ``persistence``: how much of a departure from the usual value is left a month later.
     ``noise``: the standard deviation of a month's change beyond the pattern.
     """
+    step_noise = f"try_divide({MEDIAN_VARIANCE_FACTOR}d * 12 * noise * noise, n_changes)"
+    step_variance = "aggregate(steps, 0d, (a, s) -> a + s * s) / 11"
+    shares = {
+        "seasonality": _remaining_share(step_noise, step_variance, unknown=0.0),
+        "persistence": _remaining_share("pow(monthly_move, 2)", "pow(yearly_move, 2)", unknown=1.0),
+    }
+    offset = "seasonality * aggregate(slice(steps, 1, n), 0d, (a, s) -> a + s)"
+    return (
+        _medians(values)
+        .withColumn("steps", F.expr("transform(steps, s -> coalesce(s, drift))"))
+        .withColumn("mean_step", F.expr("aggregate(steps, 0d, (a, s) -> a + s) / 12"))
+        .withColumn("steps", F.expr("transform(steps, s -> s - mean_step)"))
+        .withColumns(shares)
+        .withColumn("pattern", F.expr(f"transform(sequence(1, 12), n -> {offset})"))
+        .drop("steps", "mean_step", "yearly_move")
+    )
+
+
+def _medians(values: DataFrame) -> DataFrame:
+    """Each series' typical value and moves. ``steps`` are its changes by month of the year."""
     rows = values.withColumns(
         {
             "change": F.col("valor") - last_month("valor"),
             "yearly": F.col("valor") - months_earlier("valor", 12),
         }
     ).withColumn("surprise", F.col("change") - months_earlier("change", 12))
-    measured = rows.groupBy("indicador").agg(
+    return rows.groupBy("indicador").agg(
         F.count("*").alias("n_rows"),
         F.count("change").alias("n_changes"),
         F.max("month_no").alias("last_month"),
@@ -43,31 +63,6 @@ def fit_behaviour(values: DataFrame) -> DataFrame:
         F.min(F.nullif(F.abs("change"), F.lit(0.0))).alias("least_move"),
         (median(F.abs("surprise")) / MEDIAN_ABS_PER_SIGMA / 2**0.5).alias("noise"),
     )
-    return (
-        measured.withColumn("steps", F.expr("transform(steps, s -> coalesce(s, drift))"))
-        .withColumn("mean_step", F.expr("aggregate(steps, 0d, (a, s) -> a + s) / 12"))
-        .withColumn("steps", F.expr("transform(steps, s -> s - mean_step)"))
-        .withColumns(
-            {
-                "seasonality": _remaining_share(
-                    f"try_divide({MEDIAN_VARIANCE_FACTOR}d * 12 * noise * noise, n_changes)",
-                    "aggregate(steps, 0d, (a, s) -> a + s * s) / 11",
-                    unknown=0.0,
-                ),
-                "persistence": _remaining_share(
-                    "monthly_move * monthly_move", "yearly_move * yearly_move", unknown=1.0
-                ),
-            }
-        )
-        .withColumn(
-            "pattern",
-            F.expr("""
-                transform(sequence(1, 12),
-                          n -> seasonality * aggregate(slice(steps, 1, n), 0d, (a, s) -> a + s))
-            """),
-        )
-        .drop("steps", "mean_step", "yearly_move")
-    )
 
 
 def _remaining_share(part: str, whole: str, unknown: float) -> Column:

@@ -1,4 +1,8 @@
-"""How each economy's policy rate responds to last month's rate and inflation."""
+"""How each economy's policy rate responds to last month's rate and inflation.
+
+Below, ``y`` is a month's rate, and ``r`` and ``i`` are the rate and inflation of the month before.
+A name of two such letters is their covariance.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,47 +19,49 @@ def rate_response(facts: DataFrame, catalog: DataFrame, min_examples: int = 24)
     Two predictors have a closed form in their covariances. The error is then measured on the
     residuals themselves, because deriving it from those moments loses a close fit to rounding.
     """
-    economy = Window.partitionBy("economia")
-    examples = (
-        headline_months(facts, catalog, POLICY_RATE, INFLATION)
-        .select(
-            "economia",
-            F.col("tasa_referencia").alias("y"),
-            last_month("tasa_referencia", economy.orderBy("month_no")).alias("r"),
-            last_month("inflacion_ipc", economy.orderBy("month_no")).alias("i"),
-        )
-        .dropna()
-    )
-    moments = {f"mean_{name}": F.avg(name) for name in "yri"}
-    moments |= {a + b: F.covar_pop(a, b) for a, b in ("rr", "ii", "ri", "ry", "iy")}
-    moments |= {f"range_{name}": F.max(name) - F.min(name) for name in "ri"}
     identified = f"range_r > 0 AND range_i > 0 AND abs(ri) <= {COLLINEAR}d * sqrt(rr * ii)"
     determinant = f"if({identified}, rr * ii - ri * ri, NULL)"
-    squares = """
-        aggregate(examples, 0d, (total, e) -> total + pow(
-            e.y - mean_y - coef_rate * (e.r - mean_r) - coef_inflation * (e.i - mean_i), 2
-        ))
-    """
+    coefficients = {
+        "coef_rate": F.expr(f"try_divide(ii * ry - ri * iy, {determinant})"),
+        "coef_inflation": F.expr(f"try_divide(rr * iy - ri * ry, {determinant})"),
+    }
+    residual = "e.y - mean_y - coef_rate * (e.r - mean_r) - coef_inflation * (e.i - mean_i)"
+    squares = f"aggregate(examples, 0d, (total, e) -> total + pow({residual}, 2))"
     return (
-        examples.groupBy("economia")
-        .agg(
-            F.count("*").alias("n_examples"),
-            F.collect_list(F.struct("y", "r", "i")).alias("examples"),
-            *(moment.alias(name) for name, moment in moments.items()),
-        )
+        _moments(_examples(facts, catalog))
         .where(F.col("n_examples") >= min_examples)
-        .withColumns(
-            {
-                "coef_rate": F.expr(f"try_divide(ii * ry - ri * iy, {determinant})"),
-                "coef_inflation": F.expr(f"try_divide(rr * iy - ri * ry, {determinant})"),
-            }
-        )
+        .withColumns(coefficients)
         .selectExpr(
             "economia",
             "n_examples",
             "mean_y - coef_rate * mean_r - coef_inflation * mean_i AS intercept",
-            "coef_rate",
-            "coef_inflation",
+            *coefficients,
             f"sqrt({squares} / n_examples) AS rmse",
         )
     )
+
+
+def _examples(facts: DataFrame, catalog: DataFrame) -> DataFrame:
+    economy = Window.partitionBy("economia").orderBy("month_no")
+    return (
+        headline_months(facts, catalog, POLICY_RATE, INFLATION)
+        .select(
+            "economia",
+            F.col("tasa_referencia").alias("y"),
+            last_month("tasa_referencia", economy).alias("r"),
+            last_month("inflacion_ipc", economy).alias("i"),
+        )
+        .dropna()
+    )
+
+
+def _moments(examples: DataFrame) -> DataFrame:
+    """Each economy's moments, next to its examples, of which there is at most one per month."""
+    moments = {f"mean_{name}": F.avg(name) for name in "yri"}
+    moments |= {a + b: F.covar_pop(a, b) for a, b in ("rr", "ii", "ri", "ry", "iy")}
+    moments |= {f"range_{name}": F.max(name) - F.min(name) for name in "ri"}
+    return examples.groupBy("economia").agg(
+        F.count("*").alias("n_examples"),
+        F.collect_list(F.struct("y", "r", "i")).alias("examples"),
+        *(moment.alias(name) for name, moment in moments.items()),
+    )

@@ -21,6 +21,7 @@ def row_rules() -> dict[str, Column]:
 
 
 def breaks_constraint() -> Column:
+    """Whether a row has a null key or text over the length limits."""
     return reduce(or_, row_rules().values())
 
 

@@ -77,16 +77,6 @@ def real_policy_rate(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def dashboard(facts: DataFrame, catalog: DataFrame, rules: DataFrame, today: date) -> DataFrame:
     """Per economy: its latest headline figures, and its stale and out-of-range series."""
-    usable_month = F.when(is_present(), label_month())
-    series = (
-        flag_outliers(facts, rules)
-        .groupBy("indicador")
-        .agg(
-            F.max_by("valor", usable_month).alias("latest"),
-            F.count_if("is_outlier").alias("n_outliers"),
-            F.datediff(F.lit(today), F.max("fecha_carga").cast("date")).alias("age"),
-        )
-    )
     leads = lead_series(catalog, *HEADLINE_COLUMNS).select("indicador", "concepto")
     headlines = [
         F.max(F.when(F.col("concepto") == concept, F.col("latest"))).alias(name)
@@ -97,7 +87,7 @@ def dashboard(facts: DataFrame, catalog: DataFrame, rules: DataFrame, today: dat
         catalog.where(F.isnotnull("economia"))
         .select("indicador", "economia")
         .join(leads, "indicador", "left")
-        .join(series, "indicador", "left")
+        .join(_series_states(facts, rules, today), "indicador", "left")
         .groupBy("economia")
         .agg(
             *headlines,
@@ -120,3 +110,17 @@ def dashboard(facts: DataFrame, catalog: DataFrame, rules: DataFrame, today: dat
         "n_outliers",
         "n_stale",
     )
+
+
+def _series_states(facts: DataFrame, rules: DataFrame, today: date) -> DataFrame:
+    """Each series' latest usable value, its outliers, and the days since it was last loaded."""
+    usable_month = F.when(is_present(), label_month())
+    return (
+        flag_outliers(facts, rules)
+        .groupBy("indicador")
+        .agg(
+            F.max_by("valor", usable_month).alias("latest"),
+            F.count_if("is_outlier").alias("n_outliers"),
+            F.datediff(F.lit(today), F.max("fecha_carga").cast("date")).alias("age"),
+        )
+    )

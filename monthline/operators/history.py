@@ -126,25 +126,9 @@ def facts_as_of(
     starts = runs.select("run_id", F.col("started_at").alias("fecha_carga"))
     rows, starts, n_runs = _with_epochs(rows, starts, inline_runs)
 
-    # Nulls sort first: an unstamped row is the oldest, and a stored row loses a tie.
-    newest = F.max(F.struct("month_no", "fecha_carga", "pos", "valor"))
-    # The months seen are kept as bits, 64 to a word, so that one row stands for many of them.
-    words = rows.groupBy("indicador", "epoch", F.expr("month_no div 64").alias("word")).agg(
-        newest.alias("newest"), F.expr("bit_or(shiftleft(1L, month_no % 64))").alias("months")
-    )
-    earlier = Window.partitionBy("indicador", "word").orderBy("epoch")
-    seen_before = F.bit_or("months").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    epochs = (
-        words.repartition("indicador")
-        .withColumn("seen_before", F.coalesce(seen_before, F.lit(0)))
-        .groupBy("indicador", "epoch")
-        .agg(
-            F.expr("sum(bit_count(months & ~seen_before))").alias("n_new"),
-            F.max("newest").alias("newest"),
-        )
-    )
     so_far = Window.partitionBy("indicador").orderBy("epoch")
-    states = epochs.where(F.col("epoch") < n_runs).withColumns(
+    news = _news_by_epoch(rows).where(F.col("epoch") < n_runs)
+    states = news.withColumns(
         {
             "n_months": F.sum("n_new").over(so_far),
             "newest": F.max("newest").over(so_far),
@@ -165,6 +149,27 @@ def facts_as_of(
     )
 
 
+def _news_by_epoch(rows: DataFrame) -> DataFrame:
+    """Per series and epoch: its ``newest`` row, and how many of its months are new, ``n_new``."""
+    # Nulls sort first: an unstamped row is the oldest, and a stored row loses a tie.
+    newest = F.max(F.struct("month_no", "fecha_carga", "pos", "valor"))
+    # The months seen are kept as bits, 64 to a word, so that one row stands for many of them.
+    words = rows.groupBy("indicador", "epoch", F.expr("month_no div 64").alias("word")).agg(
+        newest.alias("newest"), F.expr("bit_or(shiftleft(1L, month_no % 64))").alias("months")
+    )
+    earlier = Window.partitionBy("indicador", "word").orderBy("epoch")
+    seen_before = F.bit_or("months").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        words.repartition("indicador")
+        .withColumn("seen_before", F.coalesce(seen_before, F.lit(0)))
+        .groupBy("indicador", "epoch")
+        .agg(
+            F.expr("sum(bit_count(months & ~seen_before))").alias("n_new"),
+            F.max("newest").alias("newest"),
+        )
+    )
+
+
 def _with_epochs(
     rows: DataFrame, starts: DataFrame, inline_runs: int
 ) -> tuple[DataFrame, DataFrame, int]:

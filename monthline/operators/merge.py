@@ -16,6 +16,8 @@ from monthline.schemas import FACT_KEY
 
 # Where a row comes from. Within a key, rows sort in this order.
 _HISTORY, _STORED, _NEW_ID, _BATCH = range(4)
+# The calendar bounds a series' valid labels. Each invalid one is a window partition of its own.
+_SERIES = ["indicador", "_invalid_label"]
 
 
 def match_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,18 +55,9 @@ def merge_rows(
     sources = {_STORED: stored, _NEW_ID: new_ids, _BATCH: batch}
     if history is not None:
         sources[_HISTORY] = narrowed_to(usable(history).select(*FACT_KEY, "valor"), batch)
-    rows = reduce(
-        lambda one, other: one.unionByName(other, allowMissingColumns=True),
-        (part.withColumn("_source", F.lit(source)) for source, part in sources.items()),
-    )
-
-    # The calendar bounds a series' valid labels. Each invalid one is a partition of its own.
-    series = ["indicador", "_invalid_label"]
-    rows = rows.withColumn("month_no", label_month())
-    rows = rows.withColumn("_invalid_label", F.when(F.isnull("month_no"), F.col("periodo")))
 
     # Every batch row directly follows either the row that it replaces or its new id.
-    in_order = Window.partitionBy(*series).orderBy("month_no", "_source")
+    in_order = Window.partitionBy(*_SERIES).orderBy("month_no", "_source")
     in_batch = F.col("_source") == _BATCH
     is_match = in_batch & (F.lag("_source").over(in_order) == _STORED)
     on_match = {"nombre_api": F.lag("nombre_api").over(in_order)}
@@ -72,13 +65,29 @@ def merge_rows(
     columns = {name: F.when(is_match, old).otherwise(F.col(name)) for name, old in on_match.items()}
     columns["id"] = F.when(in_batch, F.lag("id").over(in_order)).otherwise(F.col("id"))
     columns["_replaced"] = F.lead("_source").over(in_order).eqNullSafe(_BATCH)
-    merged = rows.withColumns(columns).where("NOT _replaced")
+    merged = _stacked(sources).withColumns(columns).where("NOT _replaced")
 
     if history is not None:
-        valued = Window.partitionBy(*series, F.isnull("valor")).orderBy("month_no")
-        derived = {
-            name: F.when(~in_batch, F.col(name)).when(F.isnotnull("month_no"), computed)
+        merged = _with_derived(merged)
+    return merged.where(F.col("_source") != _HISTORY).select(*stored.columns)
+
+
+def _stacked(sources: dict[int, DataFrame]) -> DataFrame:
+    rows = reduce(
+        lambda one, other: one.unionByName(other, allowMissingColumns=True),
+        (part.withColumn("_source", F.lit(source)) for source, part in sources.items()),
+    )
+    invalid_label = F.when(F.isnull("month_no"), F.col("periodo"))
+    return rows.withColumn("month_no", label_month()).withColumn("_invalid_label", invalid_label)
+
+
+def _with_derived(merged: DataFrame) -> DataFrame:
+    """Compute the derived columns of the batch's rows; the other rows keep theirs."""
+    valued = Window.partitionBy(*_SERIES, F.isnull("valor")).orderBy("month_no")
+    keeps = F.col("_source") != _BATCH
+    return merged.withColumns(
+        {
+            name: F.when(keeps, F.col(name)).when(F.isnotnull("month_no"), computed)
             for name, computed in derived_columns(valued).items()
         }
-        merged = merged.withColumns(derived)
-    return merged.where(F.col("_source") != _HISTORY).select(*stored.columns)
+    )

@@ -53,6 +53,7 @@ def last_values(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def by_month() -> WindowSpec:
+    """Each series' rows in calendar order."""
     return Window.partitionBy("indicador").orderBy("month_no")
 
 
@@ -105,6 +106,7 @@ def seasonal_medians(column: str) -> Column:
 
 
 def of_concept(rows: DataFrame, catalog: DataFrame, concept: str) -> DataFrame:
+    """The rows of the catalog series that measure a concept."""
     return rows.join(catalog.where(F.col("concepto") == concept), "indicador", "left_semi")
 
 

@@ -92,9 +92,11 @@ class Reports:
         declared.write.mode("append").parquet(self._path(table, run_id))
 
     def save_error(self, run_id: int, phase: str, message: str) -> None:
+        """Record a failure of the run as a whole."""
         self._append_row("errors", run_id, {"error": f"[{phase}] {message}"})
 
     def save_record(self, record: RunRecord) -> None:
+        """Append the run's line to the run log."""
         self._append_row("run_log", record.run_id, asdict(record))
 
     def read(self, table: str) -> DataFrame:

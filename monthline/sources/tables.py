@@ -99,6 +99,7 @@ class ParquetTable:
         return self.spark.read.schema(schemas.ddl(self.columns)).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that the rows would fall in."""
         return [part for (part,) in rows.select(self.partition).distinct().collect()]
 
     def commit(self, rows: DataFrame, replacing: Collection[int] = (), **progress: int) -> None:

@@ -34,6 +34,7 @@ def answer_all(
 
 @shipped
 def download(base_url: str, path: str, timeout: float) -> Answer:
+    """Ask once. A URL that has no statuses, such as a file's, counts as 200 if it can be read."""
     url = f"{base_url}/{urllib.parse.quote(path)}"
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
@@ -48,6 +49,7 @@ def download(base_url: str, path: str, timeout: float) -> Answer:
 
 @shipped
 def read_file(folder: str, status: int | None, name: str | None) -> Answer:
+    """A landed document with the status it came with. A file that is gone is no answer."""
     if name is None:
         return status, None
     file_system, root = _open_folder(folder)

@@ -84,6 +84,7 @@ def publish(
 
 
 def parquet_relation(path: str) -> str:
+    """A Parquet file or folder as SQL names it. Its files are listed anew for every query."""
     return f"parquet.`{path}`"
 
 
