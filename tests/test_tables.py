@@ -2,6 +2,8 @@ import math
 from datetime import datetime
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from monthline.sources.tables import ParquetTable
 from tests.support import STAMP, facts_of, frame, rows_of, staged_of
 
 LATER = datetime(2026, 2, 1)
+MONTH_ORDER = ["Sep.2001", "Dic.2019", "Ene.2020", "Abr.2020", "Feb.2023"]
 
 
 @pytest.fixture
@@ -72,6 +75,31 @@ def test_upserting_twice_equals_upserting_once(spark, table):
     assert rows_of(table.read()) == once and len(once) == 4
 
 
+KEYS = st.tuples(st.sampled_from(["a", "a ", "b"]), st.sampled_from([*MONTH_ORDER, "junk"]))
+BATCHES = st.dictionaries(KEYS, st.sampled_from([None, 0.0, 2.0, -8.0]), min_size=4)
+
+
+@settings(max_examples=4, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(BATCHES, min_size=3, max_size=3))
+def test_any_run_of_upserts_equals_updating_a_dictionary(spark, tmp_path_factory, batches):
+    table, expected = FactTable(spark, str(tmp_path_factory.mktemp("facts"))), {}
+    for turn, batch in enumerate(batches):
+        rows = [(*key, value, f"title {turn}") for key, value in batch.items()]
+        table.upsert(batch_of(spark, *rows), derive=True, id_order="label")
+        for key, value in sorted(batch.items()):
+            row = expected.setdefault(key, {"id": len(expected) + 1, "nombre_api": f"title {turn}"})
+            row |= {"valor": value, "media_movil_3m": None}
+        for name, month in batch:
+            if month != "junk" and batch[name, month] is not None:
+                so_far = MONTH_ORDER[: MONTH_ORDER.index(month) + 1]
+                values = [expected.get((name, each), {}).get("valor") for each in so_far]
+                last_three = [value for value in values if value is not None][-3:]
+                expected[name, month]["media_movil_3m"] = sum(last_three) / len(last_three)
+    columns = [*schemas.FACT_KEY, "id", "nombre_api", "valor", "media_movil_3m"]
+    stored = rows_of(table.read(), *columns)
+    assert stored == [(*key, *expected[key].values()) for key in sorted(expected)]
+
+
 def test_derived_columns_skip_rows_without_a_value_or_a_month(spark, table):
     rows = [("a", "Feb.2021", None), ("a", "Mar.2021", 6.0), ("a", "junk", 9.0)]
     table.upsert(batch_of(spark, *rows), derive=True)
