@@ -8,7 +8,7 @@ from monthline.models.links import link_block
 from monthline.operators.components import connected_components
 from monthline.operators.lookup import look_up
 from monthline.operators.series import histories, monthly_changes, monthly_values
-from monthline.sources.storage import checkpoint
+from monthline.storage import checkpoint
 
 TILE_SERIES = 512
 

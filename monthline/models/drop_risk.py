@@ -15,7 +15,7 @@ from monthline.operators.series import (
     lead_series,
     monthly_values,
 )
-from monthline.sources.storage import checkpoint
+from monthline.storage import checkpoint
 
 # Changes enter the features cut to this many percent, so a slipped decimal mark cannot dominate.
 FEATURE_LIMIT_PCT = 10.0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthline.concurrency import side_jobs
 from monthline.operators.series import monthly_changes, monthly_values, seasonal_medians
 from monthline.operators.small import inlined
-from monthline.sources.storage import checkpoint
+from monthline.storage import checkpoint
 
 MIN_CHANGES_PER_SEASON = 3
 # A profile shorter than this has no shape to speak of.

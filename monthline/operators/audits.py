@@ -3,69 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.periods import (
-    DEFAULT_END,
-    DEFAULT_START,
-    first_day,
-    label_fault,
-    label_month,
-    label_year,
-    month_label,
-    month_number,
-    season_of,
-    year_of,
-)
+from monthline.functions.periods import label_month, month_label, year_of
 from monthline.functions.values import is_outlier
-from monthline.operators.dedup import keep_first
 from monthline.operators.lookup import look_up
 from monthline.operators.ordered import HOT_GROUP_ROWS, running
-from monthline.operators.payloads import entries, read_documents
-from monthline.operators.requests import with_request
-from monthline.operators.series import MONTH_KEY, by_month, dated, histories, monthly_values, usable
-from monthline.sources.publisher import Source
-from monthline.sources.storage import checkpoint
-
-
-def parse_labels(rows: DataFrame) -> DataFrame:
-    """Add each label's year, month and first day, and the ``reason`` if it is rejected."""
-    parsed = {
-        "anio": label_year(),
-        "mes": season_of() + 1,
-        "fecha": first_day(),
-        "reason": F.when(F.isnull("month_no"), label_fault()),
-    }
-    return rows.withColumn("month_no", label_month()).withColumns(parsed).drop("month_no")
-
-
-def reconcile(
-    catalog: DataFrame,
-    source: Source,
-    facts: DataFrame,
-    start: str = DEFAULT_START,
-    end: str = DEFAULT_END,
-) -> DataFrame:
-    """The months on which the source and the fact table disagree, for series that it answers."""
-    first, last = month_number(start), month_number(end)
-    ranges = catalog.withColumns({"first_month": F.lit(first), "last_month": F.lit(last)})
-    answers = read_documents(source.fetch(with_request(ranges)))
-    documents = checkpoint(answers.where("outcome = 'ok'").select("indicador", "periods"))
-
-    in_range = F.col("month_no").between(first, last)
-    published = keep_first(usable(entries(documents)).where(in_range), MONTH_KEY, "entry_pos")
-    store = monthly_values(facts).where(in_range)
-    difference = (
-        F.when(F.isnull("valor_store"), "only_source")
-        .when(F.isnull("valor_source"), "only_store")
-        .when(F.col("valor_source") != F.col("valor_store"), "changed")
-    )
-    return (
-        published.select(*MONTH_KEY, F.col("valor").alias("valor_source"))
-        .join(store.withColumnRenamed("valor", "valor_store"), MONTH_KEY, "full")
-        .withColumns({"periodo": month_label(), "difference": difference})
-        .where(F.isnotnull("difference"))
-        .join(documents.select("indicador"), "indicador")
-        .select("indicador", "periodo", "difference", "valor_source", "valor_store")
-    )
+from monthline.operators.payloads import read_documents
+from monthline.operators.series import by_month, dated, histories, monthly_values
+from monthline.storage import checkpoint
 
 
 def label_order_errors(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline.operators.lookup import look_up
-from monthline.sources.storage import materialize
+from monthline.storage import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

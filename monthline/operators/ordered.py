@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from monthline.operators.small import inlined
-from monthline.sources.storage import checkpoint
+from monthline.storage import checkpoint
 
 # A group with more rows than this is sliced.
 HOT_GROUP_ROWS = 50_000

@@ -11,7 +11,7 @@ from monthline.functions.values import finite, is_outlier
 from monthline.operators.constraints import breaks_constraint
 from monthline.operators.dedup import first_arrivals
 from monthline.operators.small import for_each_run
-from monthline.sources.storage import materialize
+from monthline.storage import materialize
 
 # A batch is refused if more than this share of a critical column is null.
 NULL_LIMIT_PCT = 10

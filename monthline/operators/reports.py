@@ -9,7 +9,7 @@ from monthline.operators.dedup import BATCH_KEY
 from monthline.operators.lookup import look_up
 from monthline.operators.ordered import number_within
 from monthline.operators.small import for_each_run
-from monthline.sources.storage import materialize
+from monthline.storage import materialize
 
 # The checklist's wording: what follows the count when a check fails, and its all-clear.
 CHECKLIST_MESSAGES = {

@@ -10,7 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from monthline.functions.periods import is_label_sql, valid_label_month_sql
+from monthline.functions.periods import (
+    first_day,
+    is_label_sql,
+    label_fault,
+    label_month,
+    label_year,
+    season_of,
+    valid_label_month_sql,
+)
 from monthline.functions.values import is_present, step_change
 from monthline.session import sql_over
 
@@ -30,6 +38,17 @@ HEADLINE_COLUMNS = {
 }
 
 
+def parse_labels(rows: DataFrame) -> DataFrame:
+    """Add each label's year, month and first day, and the ``reason`` if it is rejected."""
+    parsed = {
+        "anio": label_year(),
+        "mes": season_of() + 1,
+        "fecha": first_day(),
+        "reason": F.when(F.isnull("month_no"), label_fault()),
+    }
+    return rows.withColumn("month_no", label_month()).withColumns(parsed).drop("month_no")
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """The rows with a valid label, each with its ``month_no``."""
     return rows.where(is_label_sql()).withColumn("month_no", F.expr(valid_label_month_sql()))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from monthline.sources.storage import materialize
+from monthline.storage import materialize
 
 INLINE_ROWS = 1_000
 

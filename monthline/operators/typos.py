@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from monthline.functions.periods import MONTH_NAMES, is_label, month_label
 from monthline.operators.lookup import look_up
 from monthline.operators.series import by_month, usable
-from monthline.sources.storage import materialize
+from monthline.storage import materialize
 
 # Spanish letters with a diacritic, and the same letters without.
 ACCENTED, PLAIN = "áéíóúüñ", "aeiouun"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.operators import quality
 from monthline.operators.small import of_runs, settled
-from monthline.sources.storage import checkpoint, materialize
+from monthline.storage import checkpoint, materialize
 
 FINDINGS: schemas.Columns = {
     "run_id": "bigint",

@@ -1 +1 @@
-"""Jobs that run end to end and write tables: loads, replays, upgrades and exports."""
+"""Jobs that run end to end: loads, extractions, replays, upgrades and exports."""

@@ -1,10 +1,15 @@
-"""Extraction as a job of its own, for when fetching and loading are scheduled apart."""
+"""Asking a source without loading: saving its documents, or comparing them with the store."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthline.operators.payloads import read_documents
+from monthline.functions.periods import DEFAULT_END, DEFAULT_START, month_label, month_number
+from monthline.operators.dedup import keep_first
+from monthline.operators.payloads import entries, read_documents
+from monthline.operators.requests import with_request
+from monthline.operators.series import MONTH_KEY, monthly_values, usable
 from monthline.sources.publisher import Source
+from monthline.storage import checkpoint
 
 
 def extract_documents(source: Source, requests: DataFrame, path: str) -> DataFrame:
@@ -17,3 +22,34 @@ def extract_documents(source: Source, requests: DataFrame, path: str) -> DataFra
     documents = read_documents(source.fetch(requests)).withColumn("kind", kind)
     documents.write.partitionBy("kind").parquet(path)
     return requests.sparkSession.read.schema(documents.schema).parquet(path)
+
+
+def reconcile(
+    catalog: DataFrame,
+    source: Source,
+    facts: DataFrame,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+) -> DataFrame:
+    """The months on which the source and the fact table disagree, for series that it answers."""
+    first, last = month_number(start), month_number(end)
+    ranges = catalog.withColumns({"first_month": F.lit(first), "last_month": F.lit(last)})
+    answers = read_documents(source.fetch(with_request(ranges)))
+    documents = checkpoint(answers.where("outcome = 'ok'").select("indicador", "periods"))
+
+    in_range = F.col("month_no").between(first, last)
+    published = keep_first(usable(entries(documents)).where(in_range), MONTH_KEY, "entry_pos")
+    store = monthly_values(facts).where(in_range)
+    difference = (
+        F.when(F.isnull("valor_store"), "only_source")
+        .when(F.isnull("valor_source"), "only_store")
+        .when(F.col("valor_source") != F.col("valor_store"), "changed")
+    )
+    return (
+        published.select(*MONTH_KEY, F.col("valor").alias("valor_source"))
+        .join(store.withColumnRenamed("valor", "valor_store"), MONTH_KEY, "full")
+        .withColumns({"periodo": month_label(), "difference": difference})
+        .where(F.isnotnull("difference"))
+        .join(documents.select("indicador"), "indicador")
+        .select("indicador", "periodo", "difference", "valor_source", "valor_store")
+    )

@@ -28,7 +28,7 @@ from monthline.plans.report import Reports, RunRecord
 from monthline.sources.database import DatabaseFactTable
 from monthline.sources.facts import ConstraintError, FactTable
 from monthline.sources.publisher import Source
-from monthline.sources.storage import checkpoint
+from monthline.storage import checkpoint
 
 MODES = ("incremental", "full")
 

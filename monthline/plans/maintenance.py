@@ -8,7 +8,7 @@ from monthline.operators.enrich import enrich_facts
 from monthline.operators.ordered import HOT_GROUP_ROWS, number_within
 from monthline.operators.series import usable
 from monthline.sources.facts import FactTable
-from monthline.sources.storage import write_and_read
+from monthline.storage import write_and_read
 
 
 def backfill_derived(table: FactTable, order: Order = "calendar") -> None:

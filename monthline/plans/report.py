@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.operators.validation import FINDINGS
-from monthline.sources.storage import Location, write_and_read
+from monthline.storage import Location, write_and_read
 
 RUN_COUNTS = (
     "n_planned",

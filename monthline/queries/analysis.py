@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.operators import economies, readings, sketches, timeseries
+from monthline.operators import readings, sketches, timeseries
 from monthline.queries.dates import REPORT_DAY
 from monthline.sources.dataset import Dataset
+from monthline.views import economies
 
 
 def inflation_rate_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from monthline.operators import audits, history, readings, sketches, typos, upkeep
+from monthline.plans.extract import reconcile
 from monthline.sources.dataset import Dataset
 from monthline.sources.publisher import ArchiveSource
 
@@ -10,7 +11,7 @@ from monthline.sources.publisher import ArchiveSource
 def reconcile_source_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the publisher's latest figures and the fact table disagree."""
     data = Dataset(spark, data_dir)
-    return audits.reconcile(data.catalog, ArchiveSource(data.responses), data.facts)
+    return reconcile(data.catalog, ArchiveSource(data.responses), data.facts)
 
 
 def label_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

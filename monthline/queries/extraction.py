@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from monthline.operators import audits, payloads, readings, requests
+from monthline.operators import payloads, readings, requests, series
 from monthline.plans.extract import extract_documents
 from monthline.sources.dataset import Dataset
 from monthline.sources.publisher import FolderSource
-from monthline.sources.storage import work_folder
+from monthline.storage import work_folder
 
 
 def high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def transform_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged label as year, month and date, or the reason it is rejected."""
-    return audits.parse_labels(Dataset(spark, data_dir).staged.select("pos", "periodo"))
+    return series.parse_labels(Dataset(spark, data_dir).staged.select("pos", "periodo"))
 
 
 def readings_to_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from monthline.sources.database import DatabaseFactTable, embedded_url
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.publisher import ArchiveSource
-from monthline.sources.storage import checkpoint, work_folder
+from monthline.storage import checkpoint, work_folder
 
 
 def _loader(data: Dataset, history: DataFrame | None) -> Loader:

@@ -6,7 +6,7 @@ from monthline import schemas
 from monthline.operators import constraints, dedup, quality, reports, validation
 from monthline.plans.backlog import log_runs
 from monthline.sources.dataset import Dataset
-from monthline.sources.storage import work_folder
+from monthline.storage import work_folder
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:

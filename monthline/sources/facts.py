@@ -11,8 +11,8 @@ from monthline.operators.constraints import without_nan
 from monthline.operators.enrich import MOVING_MEAN_ROWS
 from monthline.operators.merge import match_keys, merge_rows, surrogate_ids
 from monthline.operators.series import last_values
-from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable, by_year
+from monthline.storage import checkpoint
 
 
 class ConstraintError(ValueError):

@@ -16,7 +16,7 @@ from monthline import schemas
 from monthline.operators.lookup import narrowed_to
 from monthline.operators.payloads import latest_responses, spread
 from monthline.sources import transport
-from monthline.sources.storage import Location
+from monthline.storage import Location
 
 # A remote fetch gets this long and is never retried.
 TIMEOUT_SECONDS = 15

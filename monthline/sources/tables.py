@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline import schemas
-from monthline.sources.storage import Location
+from monthline.storage import Location
 
 # Years outside this span share its first or last partition. History before the default load
 # range is rarely rewritten, and stray dates must not multiply the files.

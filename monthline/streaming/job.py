@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from monthline.session import task_count
-from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable
+from monthline.storage import checkpoint
 
 # Used unless the session says otherwise. State without a watermark outgrows the heap.
 STATE_SETTINGS = {

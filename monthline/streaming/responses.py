@@ -15,8 +15,8 @@ from monthline.operators.lookup import look_up, narrowed_to
 from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.series import by_month
 from monthline.schemas import FACT_KEY
-from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable, by_year
+from monthline.storage import checkpoint
 from monthline.streaming.job import StreamJob, holds_batch
 
 # The first and last response that supplied a key decide what a late response may still change.

@@ -22,8 +22,8 @@ from monthline.operators.history import staged_values
 from monthline.operators.lookup import narrowed_to
 from monthline.operators.series import MONTH_KEY, monthly_values
 from monthline.operators.timeseries import drop_alerts
-from monthline.sources.storage import checkpoint
 from monthline.sources.tables import ParquetTable, by_year
+from monthline.storage import checkpoint
 from monthline.streaming.job import AggregateJob, StreamJob, holds_batch
 
 SERIES_BUCKETS = 8

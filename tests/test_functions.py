@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from monthline.functions import periods, values
-from monthline.operators.audits import parse_labels
 from monthline.operators.payloads import read_documents
+from monthline.operators.series import parse_labels
 from tests.support import frame, label, rows_of
 
 TEXT = {"text": "string"}

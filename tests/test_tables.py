@@ -7,11 +7,10 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from monthline import schemas
+from monthline import schemas, storage
 from monthline.plans import backlog
 from monthline.plans.maintenance import backfill_derived
 from monthline.plans.recovery import LoadStopped, StoppingFactTable
-from monthline.sources import storage
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import ConstraintError, FactTable
 from monthline.sources.tables import ParquetTable
