@@ -1,6 +1,7 @@
 """Figures that combine several series of one economy."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,48 +79,41 @@ def real_policy_rate(facts: DataFrame, catalog: DataFrame) -> DataFrame:
 def dashboard(facts: DataFrame, catalog: DataFrame, rules: DataFrame, today: date) -> DataFrame:
     """Per economy: its latest headline figures, and its stale and out-of-range series."""
     leads = lead_series(catalog, *HEADLINE_COLUMNS).select("indicador", "concepto")
-    headlines = [
-        F.max(F.when(F.col("concepto") == concept, F.col("latest"))).alias(name)
-        for concept, name in HEADLINE_COLUMNS.items()
-    ]
-    stale = F.isnull("age") | (F.col("age") > definitions.STALE_AFTER_DAYS)
-    economies = (
+    members = (
         catalog.where(F.isnotnull("economia"))
         .select("indicador", "economia")
         .join(leads, "indicador", "left")
-        .join(_series_states(facts, rules, today), "indicador", "left")
+    )
+
+    def of_lead(concept: str, column: str) -> Column:
+        return F.max(F.when(F.col("concepto") == concept, F.col(column)))
+
+    shared = reduce(F.array_intersect, (of_lead(concept, "months") for concept in HEADLINE_COLUMNS))
+    stale = F.isnull("age") | (F.col("age") > definitions.STALE_AFTER_DAYS)
+    return (
+        members.join(_series_states(facts, leads, rules, today), "indicador", "left")
         .groupBy("economia")
         .agg(
-            *headlines,
+            *(of_lead(concept, "latest").alias(name) for concept, name in HEADLINE_COLUMNS.items()),
+            F.array_max(shared).alias("common_periodo"),
             F.count("*").alias("n_series"),
             F.coalesce(F.sum("n_outliers"), F.lit(0)).alias("n_outliers"),
             F.count_if(stale).alias("n_stale"),
         )
-    )
-    common = (
-        headline_months(facts, catalog, *HEADLINE_COLUMNS)
-        .dropna()
-        .groupBy("economia")
-        .agg(F.max("month_no").alias("month_no"))
-    )
-    return economies.join(common, "economia", "left").select(
-        "economia",
-        *HEADLINE_COLUMNS.values(),
-        month_label().alias("common_periodo"),
-        "n_series",
-        "n_outliers",
-        "n_stale",
+        .withColumn("common_periodo", month_label("common_periodo"))
     )
 
 
-def _series_states(facts: DataFrame, rules: DataFrame, today: date) -> DataFrame:
-    """Each series' latest usable value, its outliers, and the days since it was last loaded."""
-    usable_month = F.when(is_present(), label_month())
+def _series_states(facts: DataFrame, leads: DataFrame, rules: DataFrame, today: date) -> DataFrame:
+    """Each series' latest usable value, outliers and age in days, and a lead's usable months."""
     return (
         flag_outliers(facts, rules)
+        .join(leads, "indicador", "left")
+        .withColumn("month_no", F.when(is_present(), label_month()))
         .groupBy("indicador")
         .agg(
-            F.max_by("valor", usable_month).alias("latest"),
+            F.max_by("valor", "month_no").alias("latest"),
+            F.collect_list(F.when(F.isnotnull("concepto"), F.col("month_no"))).alias("months"),
             F.count_if("is_outlier").alias("n_outliers"),
             F.datediff(F.lit(today), F.max("fecha_carga").cast("date")).alias("age"),
         )
