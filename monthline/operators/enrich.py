@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from monthline.functions.periods import Order, label_month, order_column
 from monthline.functions.values import is_present, ratio_change
+from monthline.operators.series import dated
 from monthline.schemas import FACT_KEY
 
 MOVING_MEAN_ROWS = 3
@@ -61,6 +62,17 @@ def enrich_facts(facts: DataFrame, order: Order = "calendar") -> DataFrame:
     return enriched.drop("month_no")
 
 
+def series_tails(facts: DataFrame) -> DataFrame:
+    """All that is needed to carry on each series: its last month and its last few values.
+
+    The last month may have no value. Every task discards its other rows before the shuffle.
+    """
+    rows = dated(facts).withColumn("has_value", is_present())
+    newest_first = Window.partitionBy("indicador", "has_value").orderBy(F.desc("month_no"))
+    ranked = rows.withColumn("age", F.row_number().over(newest_first))
+    return ranked.where(F.col("age") < MOVING_MEAN_ROWS).select(*FACT_KEY, "valor")
+
+
 def enrich_over(batch: DataFrame, facts: DataFrame) -> DataFrame:
     """The batch with the derived columns that its rows will have once merged into ``facts``."""
     history = facts.select(*FACT_KEY, "valor").join(batch, FACT_KEY, "left_anti")

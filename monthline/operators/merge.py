@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from monthline.functions.periods import Order, label_month, order_column
 from monthline.operators.constraints import breaks_constraint
 from monthline.operators.enrich import derived_columns
-from monthline.operators.lookup import narrowed_to
 from monthline.operators.ordered import number_rows
 from monthline.operators.series import usable
 from monthline.schemas import FACT_KEY
@@ -54,7 +53,7 @@ def merge_rows(
     """
     sources = {_STORED: stored, _NEW_ID: new_ids, _BATCH: batch}
     if history is not None:
-        sources[_HISTORY] = narrowed_to(usable(history).select(*FACT_KEY, "valor"), batch)
+        sources[_HISTORY] = usable(history).select(*FACT_KEY, "valor")
 
     # Every batch row directly follows either the row that it replaces or its new id.
     in_order = Window.partitionBy(*_SERIES).orderBy("month_no", "_source")

@@ -32,6 +32,7 @@ def select_series(catalog: DataFrame, names: SeriesNames) -> DataFrame:
     """
     if isinstance(names, DataFrame):
         return catalog.join(names.select("indicador"), "indicador", "left_semi")
+    names = [names] if isinstance(names, str) else names
     return catalog.where(F.col("indicador").isin(*names)) if names else catalog
 
 

@@ -64,13 +64,6 @@ def monthly_values(rows: DataFrame) -> DataFrame:
     return usable(rows).select("indicador", "month_no", "valor")
 
 
-def last_values(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Each series' latest usable rows. Every task discards its others before the shuffle."""
-    newest_first = Window.partitionBy("indicador").orderBy(F.desc("month_no"))
-    ranked = usable(rows).withColumn("age", F.row_number().over(newest_first))
-    return ranked.where(F.col("age") <= n_rows).select("indicador", "periodo", "valor")
-
-
 def by_month() -> WindowSpec:
     """Each series' rows in calendar order."""
     return Window.partitionBy("indicador").orderBy("month_no")

@@ -21,7 +21,7 @@ from monthline.functions.periods import (
     wall_clock,
 )
 from monthline.operators import requests
-from monthline.operators.enrich import enrich
+from monthline.operators.enrich import enrich, series_tails
 from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.validation import validate
 from monthline.plans.report import Reports, RunRecord
@@ -66,6 +66,11 @@ class LoadOptions:
         start = self.start or (DEFAULT_START if self.mode == "full" else None)
         return month_number(start) if start else None, month_number(self.end or DEFAULT_END)
 
+    @property
+    def only_appends(self) -> bool:
+        """Whether every month to load comes after all that its series has stored."""
+        return self.order == "calendar" and self.months()[0] is None
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -101,10 +106,11 @@ class _Run:
         began = time.monotonic()
         try:
             with side_jobs(reports.spark) as submit:
-                documents = self._extract(self._plan(), submit)
+                history = self._history()
+                documents = self._extract(self._plan(history), submit)
                 batch = self._validate(self._transform(documents, submit), submit)
                 if record.n_rows:
-                    self._load(batch)
+                    self._load(batch, history)
                 self.phase = "report"
             if record.n_failed == 0:
                 record.estado = "SUCCESS"
@@ -122,12 +128,17 @@ class _Run:
     def _save(self, table: str, rows: DataFrame) -> DataFrame:
         return self.loader.reports.save(table, self.record.run_id, rows)
 
-    def _plan(self) -> DataFrame:
+    def _history(self) -> DataFrame:
+        """A load that only appends scans the table once, here, and keeps a few rows per series."""
+        facts = self.loader.table.read()
+        return checkpoint(series_tails(facts)) if self.options.only_appends else facts
+
+    def _plan(self, history: DataFrame) -> DataFrame:
         first, last = self.options.months()
         series = requests.select_series(self.loader.catalog, self.options.series).withColumns(
             {"forced_start": F.lit(first).cast("int"), "last_month": F.lit(last)}
         )
-        marks = requests.stored_marks(self.loader.table.read(), self.options.order)
+        marks = requests.stored_marks(history, self.options.order)
         return self._save("marks", requests.with_request(requests.plan_ranges(series, marks)))
 
     def _extract(self, plan: DataFrame, submit: Submit) -> DataFrame:
@@ -189,17 +200,14 @@ class _Run:
             raise ConstraintError(f"{batch.n_unfit} rows exceed the fact table's length limits")
         return validation.rows if batch.failed_phase is None else validation.require_passed()
 
-    def _load(self, batch: DataFrame) -> None:
+    def _load(self, batch: DataFrame, history: DataFrame) -> None:
         self.phase = "load"
-        table = self.loader.table
+        table, order = self.loader.table, self.options.order
         table.create()
-        first_month, _ = self.options.months()
-        if self.options.order == "label":
-            table.upsert(batch, id_order="label")
-        elif first_month is None:
-            table.extend(batch)
+        if self.options.only_appends:
+            table.extend(batch, history)
         else:
-            table.upsert(batch, derive=True)
+            table.upsert(batch, derive=order == "calendar", id_order=order)
         self.record.n_loaded = self.record.n_rows
 
 

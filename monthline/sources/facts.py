@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline import schemas
+from monthline.concurrency import side_jobs
 from monthline.functions.periods import Order, label_year
 from monthline.operators.constraints import without_nan
-from monthline.operators.enrich import MOVING_MEAN_ROWS
+from monthline.operators.lookup import narrowed_to
 from monthline.operators.merge import match_keys, merge_rows, surrogate_ids
-from monthline.operators.series import last_values
 from monthline.sources.tables import ParquetTable, by_year
 from monthline.storage import checkpoint
 
@@ -61,24 +61,24 @@ class FactTable(ParquetTable):
         if n_new or revised:
             last_id = self.last_id()
             new_ids = surrogate_ids(keys.where(F.isnull("id")), last_id, id_order)
-            history = self.read(self.partitions - revised) if derive else None
+            history = narrowed_to(self.read(self.partitions - revised), batch) if derive else None
             rows = merge_rows(batch, new_ids, self.read(revised), counters, history)
             self.commit(rows, revised, last_id=last_id + n_new, **progress)
         return keys.select("id").dropna()
 
-    def extend(self, batch: DataFrame) -> None:
+    def extend(self, batch: DataFrame, tails: DataFrame) -> None:
         """Add months that all come after their series' last stored one, with derived columns.
 
-        This equals :meth:`upsert` for such a batch, but needs no join with the stored keys. The
-        table is only scanned, for each series' last few values.
+        This equals :meth:`upsert` for such a batch, but needs only the table's ``series_tails``.
         """
         batch = without_nan(schemas.conform(batch, self.columns))
         nothing = self.read(partitions=())
-        n_new, _ = self._check(match_keys(batch, nothing))
-        if n_new:
+        with side_jobs(self.spark) as submit:
+            checked = submit(self._check, match_keys(batch, nothing))
             last_id = self.last_id()
-            history = last_values(self.read(), MOVING_MEAN_ROWS - 1)
-            rows = merge_rows(batch, surrogate_ids(batch, last_id), nothing, history=history)
+            rows = merge_rows(batch, surrogate_ids(batch, last_id), nothing, history=tails)
+        n_new, _ = checked.result()
+        if n_new:
             self.commit(rows, last_id=last_id + n_new)
 
     def _check(self, keys: DataFrame) -> tuple[int, set[int]]:

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from monthline import queries, schemas
+from monthline.operators.enrich import series_tails
 from monthline.operators.quality import flag_outliers
+from monthline.sources.dataset import Dataset
 from tests.support import frame
 
 QUERIES = queries.by_name()
@@ -73,6 +75,11 @@ def test_only_contenders_are_shuffled_for_the_top_ten(plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan("top_movers"))
 
 
+def test_an_appending_load_shuffles_only_the_end_of_each_series(spark, awkward_dir):
+    tails = series_tails(Dataset(spark, awkward_dir).facts)
+    assert re.search(r"WindowGroupLimit .* 2, Partial", plan_of(tails))
+
+
 def test_a_hot_series_is_split_when_rules_are_too_many_to_broadcast(spark, configure):
     configure(
         {

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from monthline import schemas, storage
+from monthline.operators.enrich import series_tails
 from monthline.plans import backlog
 from monthline.plans.maintenance import backfill_derived
 from monthline.plans.recovery import LoadStopped, StoppingFactTable
@@ -114,7 +115,7 @@ def test_extending_equals_upserting_later_months(spark, tmp_path):
     history = facts_of(spark, a=[1.0, 2.0, *[...] * 20, 4.0, None], b=[8.0])
     later = [(name, month, 5.0) for name in "abc" for month in ("Dic.2022", "Abr.2023")]
     extended, upserted = (FactTable(spark, str(tmp_path / n)).copy_from(history) for n in "xy")
-    extended.extend(batch_of(spark, *later))
+    extended.extend(batch_of(spark, *later), series_tails(history))
     upserted.upsert(batch_of(spark, *later), derive=True)
     assert rows_of(extended.read()) == rows_of(upserted.read())
 
@@ -165,7 +166,7 @@ def test_a_failing_task_commits_nothing(spark, table, path):
 
 def test_compaction_keeps_the_rows_and_the_next_id(spark, table):
     for month in ("Feb.2021", "Mar.2021"):
-        table.extend(batch_of(spark, ("a", month, 3.0)))
+        table.upsert(batch_of(spark, ("a", month, 3.0)))
     before = rows_of(table.read())
     table.compact([2021])
     assert (rows_of(table.read()), len(table.version.folders), table.last_id()) == (before, 2, 4)
