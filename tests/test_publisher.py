@@ -1,12 +1,15 @@
+import email
+import io
 import urllib.error
 import urllib.request
+import urllib.response
 
 import pytest
 
 from monthline import schemas
 from monthline.plans.extract import extract_documents
 from monthline.sources.publisher import FolderSource, UrlSource
-from monthline.sources.transport import download
+from monthline.sources.transport import download, read_file
 from tests.support import STAMP, document, frame, rows_of
 
 REQUESTS = {"indicador": "string", "request_path": "string"}
@@ -47,6 +50,23 @@ def test_a_failed_fetch_gets_fifteen_seconds_and_no_retry(monkeypatch, failure,
     assert timeouts == [15]
 
 
+def test_a_fetch_quotes_its_path_and_follows_the_declared_charset(monkeypatch):
+    def answer(url, timeout):
+        headers = email.message_from_string("Content-Type: application/json; charset=latin-1")
+        body = io.BytesIO(f"año {url}".encode("latin-1"))
+        return urllib.response.addinfourl(body, headers, url, 203)
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    assert download("base", "A B/json", timeout=1) == (203, "año base/A%20B/json")
+
+
+def test_a_landed_file_that_is_gone_or_unreadable_fails_only_its_series(tmp_path):
+    # The damaged file is made up for the test.
+    (tmp_path / "damaged").write_bytes(b"\xff")
+    assert read_file(tmp_path.as_uri(), 200, "damaged") == (200, None)
+    assert read_file(tmp_path.as_uri(), 200, "gone") == (None, None)
+
+
 def test_landed_files_hold_the_latest_bodies_byte_for_byte(spark, tmp_path):
     latest = {"../a": "ñ\r\n\n", "b": "", "c": None, "d": BODY}
     bodies = [("d", "an older body"), *latest.items()]
