@@ -66,9 +66,8 @@ class ParquetTable:
         self.version = self._newest_version()
 
     def _newest_version(self) -> Version:
-        versions = self.root / "versions"
-        names = versions.names()
-        return Version(**json.loads((versions / names[-1]).read_text())) if names else Version()
+        newest = (self.root / "versions").last_match("[0-9]*.json")
+        return Version() if newest is None else Version(**json.loads(newest.read_text()))
 
     @property
     def exists(self) -> bool:

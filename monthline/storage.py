@@ -45,6 +45,11 @@ class Location:
         names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The match with the greatest name. Unlike ``names``, this costs no call per entry."""
+        matches = self._file_system.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def size(self) -> tuple[int, int]:
         """The number of files at or under this path, and their bytes."""
         summary = self._file_system.getContentSummary(self._path)

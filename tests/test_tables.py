@@ -242,6 +242,22 @@ def test_the_run_log_has_one_record_per_run_however_often_it_is_written(spark, a
     assert logs[1].count() == data.runs.count()
 
 
+def test_listing_a_folder_skips_hidden_names(spark, tmp_path):
+    folder = storage.Location(spark, str(tmp_path))
+    assert folder.names() == (folder / "absent").names() == []
+    for name in ("b, c", "a", "_draft", ".a.crc"):
+        (tmp_path / name).touch()
+    assert folder.names() == ["a", "b, c"]
+
+
+def test_the_last_match_is_the_greatest_name(spark, tmp_path):
+    folder = storage.Location(spark, str(tmp_path))
+    assert folder.last_match("*") is (folder / "absent").last_match("*") is None
+    for n in range(101):
+        (tmp_path / f"{n * 37 % 101:03d}.json").touch()
+    assert folder.last_match("*.json") == folder / "100.json"
+
+
 def test_work_folders_lie_under_the_checkpoint_setting(spark):
     assert storage.work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -40,6 +40,27 @@ def test_one_year_in_both_orders(year, order, opening, closing, mark, january_ch
     assert rows_of(january, "variacion_pct", "media_movil_3m") == [(january_change, january_mean)]
 
 
+@pytest.mark.parametrize(
+    "order, changes, means",
+    [
+        (
+            "calendar",
+            (None, 10, 9.09, -25, 11.11, -5, 20, 5.26, 25, -6, 13.48, 25),
+            (100, 105, 110, 106.67, 103.33, 95, 103, 109.67, 128, 137, 150.33, 167),
+        ),
+        (
+            "label",
+            (-50, 10, 26.32, None, -16.67, -16.67, 3.64, 33.33, 6.38, -11.87, 60, 66.67),
+            (140, 136.67, 109.67, 90, 105, 106.33, 108, 105, 150.33, 133.67, 126.67, 136.67),
+        ),
+    ],
+)
+def test_derived_columns_of_one_year(year, order, changes, means):
+    enriched = rows_of(enrich_facts(year, order), "id", "variacion_pct", "media_movil_3m")
+    assert [row[1] for row in enriched] == pytest.approx(changes, abs=0.01)
+    assert [row[2] for row in enriched] == pytest.approx(means, abs=0.01)
+
+
 def test_freshness_on_both_sides_of_each_threshold(spark):
     states = {-1: "Actualizado", 1: "Actualizado", 2: "Esta semana", 7: "Esta semana"}
     states |= {8: "Este mes", 30: "Este mes", 31: "Desactualizado", None: "Desactualizado"}
