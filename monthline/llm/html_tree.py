@@ -60,6 +60,8 @@ _RAW_TEXT_END = {
     tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
     for tag in _tags("iframe noembed noframes noscript script style textarea title xmp")
 }
+# Beyond Unicode, and possibly beyond the digits that Python agrees to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 
 
@@ -113,8 +115,11 @@ class _TreeBuilder:
         self.title: Element | None = None
 
     def text(self, source: str) -> None:
+        parent = self.open[-1]
+        if parent.tag in ("listing", "pre", "textarea") and not parent.children:
+            source = source.removeprefix("\r").removeprefix("\n")
         if source:
-            self.open[-1].children.append(unescape(source))
+            parent.children.append(unescape(_OVERLONG_REFERENCE.sub("&#0;", source)))
 
     def start(self, tag: str, source: str) -> None:
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self.inside("table")):

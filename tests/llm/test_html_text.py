@@ -11,6 +11,7 @@ LAYOUTS = {
     "spaces": ("<p> a \n\t b <i> c </i> d&nbsp;&nbsp;e </p>", "a b c d\xa0\xa0e"),
     "breaks": ("a<br>b<br><br>c<br><p>d</br>e", "a\nb\n\nc\n\nd\ne"),
     "entities": ("&lt;p&gt; &amp; &copy; &#x41; 1 < 2", "<p> & © A 1 < 2"),
+    "overlong entity": (f"a&#{'9' * 5_000};b", "a\N{REPLACEMENT CHARACTER}b"),
     "preformatted": ("x<pre>\n a  b\n\n\n  c\n</pre>y", "x\n\n a  b\n\n\n  c\n\ny"),
     "scripts": ('<style>p{}</style><script>t="</p>"</script><!-- <p>x -->a<![if x]>b', "ab"),
     "hidden": ('a<p hidden>b<p style="color:red; DISPLAY: none">c<p>d<dialog>e', "a\n\nd"),
@@ -60,6 +61,11 @@ def test_very_deep_nesting_keeps_the_text_and_hides_scripts(opening):
     assert text.count("x") == 2_000 and "y" not in text
 
 
+@pytest.mark.parametrize("fragment", ["<a ", "<!--", "</", "<a b='", "<script>"])
+def test_a_long_run_of_unfinished_markup_shows_nothing(fragment):
+    assert render("text" + fragment * 200_000)[1] == "text"
+
+
 def test_one_huge_cell_does_not_pad_the_other_rows():
     html = "<table><tr><td>" + "x" * 50_000 + "<td>y" + "<tr><td>a<td>b" * 500
     assert 50_000 < len(render(html)[1]) < 100_000
