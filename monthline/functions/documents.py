@@ -4,14 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The fields that are read. Any others in a document are skipped.
-DOCUMENT = (
-    "struct<"
+_FIELDS = (
     "config: struct<series: array<struct<name: string>>>, "
     "periods: array<struct<name: string, values: array<string>>>"
-    ">"
 )
-
-_ENVELOPE = f"documents array<{DOCUMENT}>, n_bytes int, damaged string"
+_ENVELOPE = f"items array<struct<{_FIELDS}, seal: string>>, damaged string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,19 +20,20 @@ def parse_document(body: Column) -> Column:
     """The document in ``body``, or null unless the text is exactly one complete JSON object.
 
     ``from_json`` stops after the first value and salvages what it can from broken text. The body
-    is therefore parsed inside an envelope whose last field is only reached if the body ends
-    where its object ends. The parser flags a field of the wrong type just as it flags bad
-    syntax, so the few flagged bodies get a second, untyped parse that tells the two apart.
+    is therefore parsed in an array between two seals, which hold its hash so that it cannot forge
+    them. Both stay in that array, one on either side, only if the body is a single value. The
+    parser flags a field of the wrong type just as it flags bad syntax, so the few flagged bodies
+    get a second, untyped parse that tells the two apart.
     """
-    n_bytes = F.octet_length(body)
-    text = F.concat(
-        F.lit('{"documents":['), body, F.lit('],"n_bytes":'), n_bytes.cast("string"), F.lit("}")
-    )
+    digest = F.xxhash64(body).cast("string")
+    seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+    text = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
 
     def unwrap(envelope: Column) -> Column:
-        whole = (envelope["n_bytes"] == n_bytes) & (F.array_size(envelope["documents"]) == 1)
+        opening, document, closing = (F.get(envelope["items"], n) for n in range(3))
+        sealed = (opening["seal"] == digest) & (closing["seal"] == opening["seal"])
         well_formed = envelope["damaged"].isNull() | F.try_parse_json(text).isNotNull()
-        return F.when(whole & well_formed, F.get(envelope["documents"], 0))
+        return F.when(sealed & well_formed, document)
 
     # Binding the envelope to a lambda's argument parses it once, however often it is used.
     return F.get(F.transform(F.array(F.from_json(text, _ENVELOPE, _STRICT)), unwrap), 0)

@@ -1,4 +1,7 @@
+import contextlib
+import json
 import math
+import random
 import re
 
 import pytest
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from monthline.functions import periods, values
 from monthline.operators.payloads import read_documents
 from monthline.operators.series import parse_labels
-from tests.support import frame, label, rows_of
+from tests.support import document, frame, label, rows_of
 
 TEXT = {"text": "string"}
 
@@ -99,7 +102,7 @@ def test_only_one_complete_object_with_periods_is_a_good_document(spark):
     cases = {
         good: "ok",
         f"\n {good}\r\n": "ok",
-        '{"config": 5, "n_bytes": "x", "periods": [null]}': "ok",
+        '{"config": 5, "seal": [1], "periods": [null]}': "ok",
         "{}": "no_periods",
         '{"periods": null}': "no_periods",
         '{"periods": {"name": "Ene.2020"}}': "no_periods",
@@ -107,7 +110,33 @@ def test_only_one_complete_object_with_periods_is_a_good_document(spark):
     broken = [None, "", "null", "5", "<html>", good[:-1], f"[{good}]", f"{good} x", good * 2]
     broken += [f"{good},{good}", good + "]}", "{'periods': []}", '{"periods": [], "x": NaN}']
     broken += ['{"periods": [{"values": [abc]}]}', '{"periods": [],}']
+    broken += [good + '],"x":[', good + '],"x":[{"a":1}', '{}],"items":[{},' + good]
     cases |= dict.fromkeys(broken, "bad_json")
     responses = frame(spark, TEXT, [(text,) for text in cases])
     responses = responses.withColumns({"body": F.col("text"), "http_status": F.lit(200)})
     assert dict(rows_of(read_documents(responses), "text", "outcome")) == cases
+
+
+def test_cut_and_spliced_documents_are_judged_as_a_strict_parser_would(spark):
+    # The damage is made up for the test.
+    rng, whole = random.Random(1), document({"Ene.2020": "1", "Feb.2020": "n.d."})
+    joints = [n for n, character in enumerate(whole + "]") if character in "{}[],"]
+    inserts = ["", "", "", "]", "}", ",", " ", '],"x":[', '],"items":[', '{"seal":"0"},', "{}"]
+    bodies = {
+        whole[: rng.choice(joints)] + "".join(rng.choices(inserts, k=2)) + whole[start:]
+        for start in rng.choices(joints, k=8_000)
+    }
+
+    objects, ambiguous = set(), set()
+    for body in bodies:
+        members = []
+        with contextlib.suppress(ValueError):
+            if json.loads(body, object_pairs_hook=members.append) is None:
+                # JSON leaves open what an object with a repeated key is.
+                repeats = any(len(dict(pairs)) < len(pairs) for pairs in members)
+                (ambiguous if repeats else objects).add(body)
+
+    responses = frame(spark, TEXT, [(body,) for body in bodies - ambiguous])
+    documents = read_documents(responses.selectExpr("text", "text AS body", "200 AS http_status"))
+    accepted = {body for (body,) in rows_of(documents.where("outcome != 'bad_json'"), "text")}
+    assert accepted == objects and len(accepted) > 20
