@@ -14,7 +14,7 @@ MIN_CHANGES_PER_SEASON = 3
 # A profile shorter than this has no shape to speak of.
 MIN_PROFILE_LENGTH = 1e-6
 
-_FEW_SHAPES_PER_FAMILY = 10
+_MIN_TASKS = 4
 _PROFILES_PER_TASK = 20_000
 
 
@@ -67,17 +67,13 @@ def _k_means(profiles: DataFrame, families: int, attempts: int) -> DataFrame:
     if k < 2:
         return profiles.withColumn("prediction", F.lit(0))
 
-    points = training = profiles.withColumn("features", array_to_vector("profile"))
-    seeding = "k-means||"
-    if n_shapes <= _FEW_SHAPES_PER_FAMILY * families:
-        # Among so few, the usual seeding may find under k distinct centres, which Spark rejects.
-        seeding, training = "random", points.dropDuplicates(["profile"])
-
+    points = profiles.withColumn("features", array_to_vector("profile"))
     # Seeding samples by position. This layout depends on the data alone, not on the cluster.
-    n_tasks = 1 if seeding == "random" else 1 + n_profiles // _PROFILES_PER_TASK
-    laid_out = training.repartition(n_tasks, "indicador").sortWithinPartitions("profile")
+    n_tasks = _MIN_TASKS + n_profiles // _PROFILES_PER_TASK
+    laid_out = points.repartition(n_tasks, "indicador").sortWithinPartitions("profile")
     with side_jobs(profiles.sparkSession) as submit:
-        learners = [KMeans(k=k, seed=seed, initMode=seeding, tol=0.01) for seed in range(attempts)]
+        # Where a few shapes abound, a seeding step may find just one more, and Spark needs k.
+        learners = [KMeans(k=k, seed=seed, initSteps=k + 2, tol=0.01) for seed in range(attempts)]
         fits = [submit(learner.fit, laid_out) for learner in learners]
     best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)
     return best.transform(points)

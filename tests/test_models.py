@@ -209,6 +209,18 @@ def test_equal_shapes_share_a_family_whatever_their_units(spark):
     assert rows_of(families, "indicador", "cluster") == [("a", 0), ("b", 1), ("c", 0)]
 
 
+@pytest.mark.parametrize("n_rare", [1, 54, 55])
+def test_common_shapes_count_for_all_their_series(spark, n_rare):
+    rng = np.random.default_rng(1)
+    common = rng.normal(size=12) + 0.5 * rng.normal(size=(6, 12))
+    shapes = np.vstack([common.repeat(200, axis=0), rng.normal(size=(n_rare, 12))])
+    changes = shapes - np.roll(shapes, 1, axis=1)
+    profiles = changes / np.linalg.norm(changes, axis=1, keepdims=True)
+    facts = facts_of(spark, **{f"s{n}": shape.tolist() * 4 for n, shape in enumerate(shapes)})
+    left = sum(distance**2 for (distance,) in rows_of(seasonal_families(facts), "distance"))
+    assert left <= 0.65 * np.var(profiles, axis=0).sum() * len(profiles)
+
+
 def test_anomalies_are_judged_by_season_and_not_by_a_wrong_stored_figure(spark):
     rng = random.Random(1)
     sales = [100 + 50 * (n % 12 == 11) + rng.gauss(0, 1) for n in range(57)] + [1000.0]
