@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthline.functions.periods import first_day, month_label
+from monthline.functions.periods import (
+    DEFAULT_END,
+    first_day,
+    month_label,
+    month_number,
+    requested_month,
+)
 from monthline.operators.dedup import keep_first, newest_staged
 from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
 from monthline.operators.ordered import running
@@ -68,21 +74,30 @@ def revision_profile(facts: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def publication_lag(facts: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per series: the days from a month's last day to its first staging, for months past the mark.
+def publication_lag(facts: DataFrame, staged: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per staged series: the days from a month's last day until it was seen to be published.
 
-    A negative lag means that a provisional figure arrived while the month was still running.
+    A month counts only if an earlier run asked for it and staged the series without getting that
+    far, and the fact table had not got there either. Catching up and filling holes thus say nothing
+    about the publisher, and a series that did only that has no lag. A negative lag means that a
+    provisional figure arrived while the month was still running.
     """
-    lag = F.datediff(F.col("first_seen").cast("date"), F.last_day(first_day()))
+    end = F.coalesce(requested_month("fin"), F.lit(month_number(DEFAULT_END)))
+    by_run = Window.partitionBy("indicador").orderBy("run_id")
+    earlier = by_run.rangeBetween(Window.unboundedPreceding, -1)
+    so_far = {"reached": F.max("month_no").over(earlier), "asked": F.max(end).over(earlier)}
+    is_news = F.expr("month_no > greatest(reached, mark) AND month_no <= asked")
+    lag = F.when(is_news, F.datediff(F.col("first_seen").cast("date"), F.last_day(first_day())))
     return (
         usable(staged)
-        .groupBy(*MONTH_KEY)
+        .groupBy(*MONTH_KEY, "run_id")
         .agg(F.min("fecha_carga").alias("first_seen"))
-        .join(stored_marks(facts), "indicador")
-        .where("month_no > mark")
+        .join(runs.select("run_id", "fin"), "run_id", "left")
+        .withColumns(so_far)
+        .join(stored_marks(facts), "indicador", "left")
         .groupBy("indicador")
         .agg(
-            F.count("*").alias("n_months"),
+            F.count(lag).alias("n_months"),
             F.min(lag).alias("min_lag_days"),
             F.avg(lag).alias("mean_lag_days"),
             F.max(lag).alias("max_lag_days"),

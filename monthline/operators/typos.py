@@ -84,18 +84,20 @@ def label_repairs(facts: DataFrame) -> DataFrame:
     return repairs.select(*invalid.columns, status.alias("status"))
 
 
-def decimal_slips(facts: DataFrame, tolerance: float = 0.25) -> DataFrame:
+def decimal_slips(facts: DataFrame, tolerance: float = 0.25, reach: int = 6) -> DataFrame:
     """The stored values that a power of ten would bring within ``tolerance`` of both neighbours.
 
-    Series that ever reach zero or change sign are left out: near zero, tenfold moves are normal.
+    Near zero, tenfold moves are normal. A value is therefore passed over if a quarter or more of
+    those within ``reach`` rows of it are zero or of the other sign.
     """
     series = by_month()
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    nearby = F.collect_list(F.signum("valor")).over(series.rowsBetween(-reach, reach))
     context = {
         "before": F.lag("valor").over(series),
         "after": F.lead("valor").over(series),
-        "one_sign": (F.min("valor").over(whole) > 0) | (F.max("valor").over(whole) < 0),
+        "signs": nearby,
     }
+    clear_of_zero = F.expr("4 * size(array_remove(signs, signum(valor))) < size(signs) - 1")
     before, after = (
         F.abs(F.try_divide("valor_suggested", neighbour) - 1) < tolerance
         for neighbour in ("before", "after")
@@ -106,7 +108,7 @@ def decimal_slips(facts: DataFrame, tolerance: float = 0.25) -> DataFrame:
         .withColumns(context)
         .withColumn("places", F.expr("round(log10(try_divide(2 * valor, before + after)))"))
         .withColumn("valor_suggested", F.expr("try_divide(valor, pow(10, places))"))
-        .where(F.col("one_sign") & (F.col("places") != 0) & before & after)
+        .where((F.col("places") != 0) & before & after & clear_of_zero)
         .withColumns({"periodo": month_label(), "places": F.col("places").cast("int")})
         .select("id", "indicador", "periodo", "valor", "places", "valor_suggested")
     )

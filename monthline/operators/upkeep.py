@@ -61,7 +61,7 @@ def catalog_issues(catalog: DataFrame, responses: DataFrame, facts: DataFrame) -
     return (
         look_up(catalog, codes, "indicador", key=["codigo"])
         .join(marked(facts, "stored"), "indicador", "full")
-        .join(marked(responses, "fetched"), "indicador", "left")
+        .join(marked(responses, "fetched"), "indicador", "full")
         .join(marked(lead_series(catalog, *HEADLINE_COLUMNS), "leads"), "indicador", "left")
         .select("indicador", F.explode(found).alias("issue"))
     )

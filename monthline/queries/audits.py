@@ -83,7 +83,7 @@ def revision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after a month ends each series first delivers it, to time the polls by."""
     data = Dataset(spark, data_dir)
-    return history.publication_lag(data.facts, data.staged)
+    return history.publication_lag(data.facts, data.staged, data.runs)
 
 
 def label_repairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
-SELECT DISTINCT indicador, 'uncatalogued' AS issue
-FROM stored_facts ANTI JOIN series_catalog USING (indicador)
+SELECT indicador, 'uncatalogued' AS issue
+FROM (SELECT indicador FROM stored_facts UNION SELECT indicador FROM api_responses)
+ANTI JOIN series_catalog USING (indicador)
 UNION ALL
 SELECT indicador, 'shared_code' FROM series_catalog QUALIFY count(*) OVER (PARTITION BY codigo) > 1
 UNION ALL

@@ -43,6 +43,11 @@ def test_a_slip_must_stand_out_from_both_neighbours(spark):
     assert slips == [("slipped", -1, 5.0), ("slipped", 2, 4.0)]
 
 
+def test_a_stray_zero_or_negative_value_does_not_hide_a_slip(spark):
+    facts = facts_of(spark, a=[40.0, 0.0, 39.0, 4.0, 41.0, 42.0, 43.0] + [44.0] * 9 + [-44.0])
+    assert rows_of(typos.decimal_slips(facts), "periodo", "valor_suggested") == [("Abr.2020", 40.0)]
+
+
 def test_variants_differ_only_by_case_accents_or_blanks(spark):
     variants = ["INFLACION", "inflacion ", "inflacio\N{COMBINING ACUTE ACCENT}n", "inflación"]
     names = [*variants, "inflacion", "inflation", None]
