@@ -40,6 +40,9 @@ def parser() -> argparse.ArgumentParser:
     source = load.add_mutually_exclusive_group()
     source.add_argument("--api", help="fetch from this base URL instead of api_responses")
     source.add_argument("--documents", help="read landed documents instead of api_responses")
+    load.add_argument(
+        "--connections", type=int, default=UrlSource.connections, help="requests to --api at a time"
+    )
     load.add_argument("--mode", "--modo", "-m", choices=MODES, default=LoadOptions.mode)
     load.add_argument(
         "--start", "--inicio", "-i", type=month, help=f"default: resume, or {DEFAULT_START}"
@@ -77,7 +80,7 @@ def _table(spark: SparkSession, place: str) -> FactTable | DatabaseFactTable:
 
 def _source(args: argparse.Namespace, data: Dataset) -> Source:
     if args.api:
-        return UrlSource(args.api)
+        return UrlSource(args.api, args.connections)
     return FolderSource(args.documents) if args.documents else ArchiveSource(data.responses)
 
 

@@ -15,20 +15,28 @@ from monthline.schemas import FACT_KEY
 BATCH_KEY = ["run_id", *FACT_KEY]
 
 
+def _by_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Spark aggregates text by sorting. With a hash in front, that sort rarely compares names."""
+    lead = F.hash(*key[:-1] or key).alias("_lead")
+    return rows.groupBy(lead, *key).agg(*aggregates).drop("_lead")
+
+
 def keep_first(rows: DataFrame, key: Sequence[str], position: str, **totals: Column) -> DataFrame:
     """The row with the least ``position`` per key, plus ``totals`` over all of the key's rows.
 
-    Nulls in the key count as equal. Positions must be unique within a key.
+    Nulls in the key count as equal. Among equal positions, any one row is kept.
     """
     carried = [name for name in rows.columns if name not in {*key, position, *totals}]
-    return rows.groupBy(*key).agg(
+    return _by_key(
+        rows,
+        key,
         F.min(position).alias(position),
         *(F.min_by(name, position).alias(name) for name in carried),
         *(total.alias(name) for name, total in totals.items()),
     )
 
 
-def first_arrivals(staged: DataFrame) -> DataFrame:
+def first_arrivals(staged: DataFrame, position: str = "pos") -> DataFrame:
     """Each batch's first row per series and label, with NaN and infinite values as null.
 
     ``n_copies`` and ``n_missing`` count all the rows of the key and their missing values, so
@@ -37,7 +45,7 @@ def first_arrivals(staged: DataFrame) -> DataFrame:
     return keep_first(
         staged.withColumn("valor", finite()),
         BATCH_KEY,
-        "pos",
+        position,
         n_copies=F.count("*"),
         n_missing=F.count_if(F.isnull("valor")),
     )
@@ -48,7 +56,7 @@ def newest_staged(staged: DataFrame, key: Sequence[str] = tuple(FACT_KEY)) -> Da
     precedence = F.struct("run_id", F.bitwise_not("pos"))
     carried = [name for name in staged.columns if name not in key]
     newest = F.max_by(F.struct(*carried), precedence).alias("newest")
-    return staged.groupBy(*key).agg(newest).select(*key, "newest.*")
+    return _by_key(staged, key, newest).select(*key, "newest.*")
 
 
 def repeated_keys(staged: DataFrame) -> DataFrame:

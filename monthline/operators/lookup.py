@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from monthline.operators.ordered import HOT_GROUP_ROWS
 from monthline.operators.small import few_values
 from monthline.session import task_count
+from monthline.storage import materialize
 
 
 def look_up(
@@ -20,11 +21,9 @@ def look_up(
 ) -> DataFrame:
     """An inner, left or semi join that never sends a hot value of ``key[0]`` to a single task.
 
-    Spark broadcasts the table if its size is within the session's threshold. Otherwise the rows of
-    a hot value are dealt out over all tasks by ``row_id``, and its part of the table goes to each.
+    The rows of a hot value are dealt out over all tasks by ``row_id``, and its part of the table
+    goes to each. Spark still broadcasts the table if it is within the session's threshold.
     """
-    if _can_be_broadcast(table):
-        return rows.join(table, list(key), how)
     is_hot = F.col(key[0]).isin(_hot_values(rows, key[0], hot_rows)) | F.isnull(key[0])
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), n_salts))
@@ -32,18 +31,19 @@ def look_up(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def narrowed_to(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows of the given series, or all rows if picking them out would take a shuffle.
+def split_by_series(rows: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the series that occur in another table, and the other rows.
 
-    For steps that shuffle by series next, and to which other series do no harm.
+    The names are written out first. Spark then broadcasts them by their real size, and beyond its
+    threshold both sides are plain shuffles, in which adaptive execution splits a hot series.
     """
-    names = series.select("indicador").distinct()
-    return rows.join(names, "indicador", "left_semi") if _can_be_broadcast(names) else rows
+    names = materialize(series.select("indicador").distinct())
+    return rows.join(names, "indicador", "left_semi"), rows.join(names, "indicador", "left_anti")
 
 
-def _can_be_broadcast(table: DataFrame) -> bool:
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+def narrowed_to(rows: DataFrame, series: DataFrame) -> DataFrame:
+    """The rows of the series that occur in another table."""
+    return split_by_series(rows, series)[0]
 
 
 def _hot_values(rows: DataFrame, column: str, hot_rows: int) -> list:

@@ -31,11 +31,11 @@ def match_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def surrogate_ids(new_keys: DataFrame, last_id: int, order: Order = "calendar") -> DataFrame:
-    """Give keys consecutive ids after ``last_id``, by series and then month."""
-    keys = new_keys.select(*FACT_KEY, label_month().alias("month_no"))
-    placed = number_rows(keys, ["indicador", order_column(order), "periodo"], "place")
-    return placed.select((F.col("place") + last_id).alias("id"), *FACT_KEY)
+def surrogate_ids(new_rows: DataFrame, last_id: int, order: Order = "calendar") -> DataFrame:
+    """Give rows consecutive ids after ``last_id``, by series and then month."""
+    dated = new_rows.withColumn("month_no", label_month())
+    placed = number_rows(dated, ["indicador", order_column(order), "periodo"], "id")
+    return placed.withColumn("id", F.col("id") + last_id).drop("month_no")
 
 
 def merge_rows(

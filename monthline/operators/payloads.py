@@ -8,14 +8,19 @@ from monthline.functions.periods import Order, is_label, label_month, order_colu
 from monthline.functions.values import number_status, parse_number
 from monthline.operators.enrich import enrich_where
 from monthline.session import task_count
+from monthline.storage import materialize
 
 
-def latest_responses(responses: DataFrame) -> DataFrame:
-    """Each series' newest status and body. A task passes on one body per series, not all."""
-    return responses.groupBy("indicador").agg(
-        F.max_by("http_status", "response_id").alias("http_status"),
-        F.max_by("body", "response_id").alias("body"),
-    )
+def latest_responses(responses: DataFrame, series: DataFrame | None = None) -> DataFrame:
+    """The newest status and body of each series, or of the given ones.
+
+    The choice is made on the ids alone, so no other body is sorted.
+    """
+    newest = responses.groupBy("indicador").agg(F.max("response_id").alias("response_id"))
+    if series is not None:
+        newest = newest.join(series, "indicador", "left_semi")
+    chosen = responses.join(materialize(newest.select("response_id")), "response_id", "left_semi")
+    return chosen.select("indicador", "http_status", "body")
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:

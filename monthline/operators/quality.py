@@ -57,9 +57,11 @@ def flag_outliers(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return flagged.drop("limite_inferior", "limite_superior")
 
 
-def inspected_rows(staged: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+def inspected_rows(
+    staged: DataFrame, rules: DataFrame | None = None, position: str = "pos"
+) -> DataFrame:
     """Each batch's first row per key, flagged ``is_outlier`` and ``is_unfit`` for the table."""
-    kept = first_arrivals(staged.withColumn("is_unfit", breaks_constraint()))
+    kept = first_arrivals(staged.withColumn("is_unfit", breaks_constraint()), position)
     if rules is None:
         return kept.withColumn("is_outlier", F.lit(False))
     return flag_outliers(kept, rules)

@@ -69,7 +69,7 @@ def outlier_lists(staged: DataFrame, rules: DataFrame) -> DataFrame:
 def checklist(runs: DataFrame, staged: DataFrame, rules: DataFrame) -> DataFrame:
     """A flag, a count and a message for four checks on each run's batch as it was staged."""
     keys = (
-        look_up(staged, rules, "pos", "left")
+        staged.join(rules, "indicador", "left")
         .groupBy(*BATCH_KEY)
         .agg(
             F.count("*").alias("estructura"),
@@ -83,17 +83,18 @@ def checklist(runs: DataFrame, staged: DataFrame, rules: DataFrame) -> DataFrame
         *(F.sum(name).alias(name) for name in counts),
         F.count_distinct("indicador").alias("n_series"),
     )
+    return checklist_of(runs.join(batches, "run_id", "left").fillna(0, [*counts, "n_series"]))
+
+
+def checklist_of(batches: DataFrame) -> DataFrame:
+    """The four lines for each ``run_id``, from ``n_series`` and a count named for each check."""
     structure = F.format_string(STRUCTURE_MESSAGE, "estructura", "n_series")
     items = [_checklist_item("estructura", F.lit(True), structure)]
     for name, (failure, all_clear) in CHECKLIST_MESSAGES.items():
         ok = F.col(name) == 0
         message = F.when(ok, all_clear).otherwise(F.format_string(f"%d {failure}", name))
         items.append(_checklist_item(name, ok, message))
-    return (
-        runs.join(batches, "run_id", "left")
-        .fillna(0, [*counts, "n_series"])
-        .select("run_id", F.inline(F.array(*items)))
-    )
+    return batches.select("run_id", F.inline(F.array(*items)))
 
 
 def _checklist_item(name: str, ok: Column, message: Column) -> Column:

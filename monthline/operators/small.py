@@ -4,6 +4,7 @@ Their size is checked, never assumed. Within the limit their rows become a liter
 which spares the large side a shuffle on a handful of keys. Beyond it they stay distributed.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,11 +20,15 @@ _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Inlined:
-    """The rows of a small table as a literal array of structs."""
+    """The rows of a small table as a literal array of structs, and as dicts without their nulls."""
 
     spark: SparkSession
     array: Column
-    n_rows: int
+    records: list[dict]
+
+    @property
+    def n_rows(self) -> int:
+        return len(self.records)
 
     @property
     def frame(self) -> DataFrame:
@@ -36,7 +41,7 @@ def inlined(table: DataFrame, limit: int = INLINE_ROWS) -> Inlined | None:
     if len(texts) > limit:
         return None
     array = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(table.schema), _EXACT_JSON)
-    return Inlined(table.sparkSession, array, len(texts))
+    return Inlined(table.sparkSession, array, [json.loads(text) for text in texts])
 
 
 def few_values(table: DataFrame, column: str, limit: int = INLINE_ROWS) -> list | None:

@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.operators import quality
-from monthline.operators.small import of_runs, settled
+from monthline.operators.small import for_each_run, inlined
 from monthline.storage import checkpoint, materialize
 
 FINDINGS: schemas.Columns = {
     "run_id": "bigint",
-    "severity": "string",
     "check_name": "string",
-    "indicador": "string",
+    "subject": "string",
+    "severity": "string",
     "n": "bigint",
-    "message": "string",
     "minimo": "double",
     "maximo": "double",
     "promedio": "double",
+    "message": "string",
 }
 
 
@@ -33,30 +33,37 @@ class ValidationError(ValueError):
 
 @dataclass(frozen=True)
 class Validation:
-    """The outcome of :func:`validate`. ``series`` and ``batches`` hold the measures of each."""
+    """The outcome of :func:`validate`. ``series`` and ``batches`` hold the measures of each.
+
+    ``totals`` has the rows of ``batches`` as dicts, unless they are too many to list.
+    """
 
     rules: DataFrame
     inspected: DataFrame
     series: DataFrame
     batches: DataFrame
+    totals: list[dict] | None
     absent_columns: list[str]
 
     @property
     def rows(self) -> DataFrame:
         """The batches that pass, without their duplicates and with ``is_outlier``."""
-        return of_runs(self.inspected, self._passing).drop("n_copies", "n_missing", "is_unfit")
-
-    @property
-    def _passing(self) -> DataFrame:
-        return self.batches.where("failed_phase IS DISTINCT FROM 'validation'").select("run_id")
+        return self._passed(self.inspected).drop("n_copies", "n_missing", "is_unfit")
 
     def findings(self) -> DataFrame:
-        """Findings on the input, on every batch, and on each series of the batches that pass."""
+        """Findings on the input, on every batch, and on each series of the batches that pass.
+
+        A batch is checked for structure, nulls, duplicates, absent series and outliers, in that
+        order, up to its first critical finding. ``subject`` is the column or series concerned.
+        """
+        if self.totals == []:
+            return schemas.conform(_input_findings(self.batches, self.absent_columns), FINDINGS)
+        absent = self._expected_series().join(self.series, ["run_id", "indicador"], "left_anti")
+        absence = _finding("absent_series", "warning", F.lit(0), "rows", F.col("indicador"))
         parts = [
-            _input_findings(self.batches, self.absent_columns),
             _batch_findings(self.batches),
-            _series_findings(of_runs(self.series, self._passing)),
-            _absence_findings(quality.missing_series(self.series, self.rules, self._passing)),
+            _series_findings(self._passed(self.series)),
+            absent.select("run_id", F.inline(F.array(absence))),
         ]
         return reduce(DataFrame.union, (schemas.conform(part, FINDINGS) for part in parts))
 
@@ -68,41 +75,76 @@ class Validation:
             raise ValidationError(message)
         return self.rows
 
+    @property
+    def _passing(self) -> list[int] | DataFrame:
+        if self.totals is None:
+            return self.batches.where("failed_phase IS DISTINCT FROM 'validation'").select("run_id")
+        return [run["run_id"] for run in self.totals if run.get("failed_phase") != "validation"]
+
+    def _passed(self, rows: DataFrame) -> DataFrame:
+        if self.totals is None:
+            return rows.join(self._passing, "run_id", "left_semi")
+        return rows.where(F.col("run_id").isin(self._passing))
+
+    def _expected_series(self) -> DataFrame:
+        ruled = self.rules.select("indicador")
+        if self.totals is None:
+            return for_each_run(ruled, self._passing)
+        return ruled.withColumn("run_id", F.explode(F.lit(self._passing).cast("array<bigint>")))
 
-def validate(staged: DataFrame, rules: DataFrame) -> Validation:
+
+def validate(staged: DataFrame, rules: DataFrame, order: Column | str | None = None) -> Validation:
     """Check the structure, nulls, duplicates and ranges of each batch on its own.
 
-    ``staged`` has ``run_id``, the arrival order ``pos`` and the five batch columns. Any others
-    are carried along. An input that is empty or lacks one of these is a critical finding.
+    ``staged`` has the five batch columns; any others are carried along. An input that is empty or
+    lacks one of the five is a critical finding. Each ``run_id`` is a batch, and without that column
+    all rows are batch 0. Of a key's duplicates, the one that is least by ``order`` stays. The
+    default order is ``pos``, or that of the rows themselves if there is no such column.
     """
     staged, absent = _readable(staged)
-    inspected = materialize(quality.inspected_rows(staged, rules))
+    if order is None or absent:
+        order = "pos" if "pos" in staged.columns else F.monotonically_increasing_id()
+    if isinstance(order, Column):
+        staged, order = staged.withColumn("_order", order), "_order"
+    inspected = materialize(quality.inspected_rows(staged, rules, order).drop("_order"))
     series = checkpoint(quality.series_measures(inspected))
-    return Validation(rules, inspected, series, settled(quality.batch_measures(series)), absent)
+    batches = quality.batch_measures(series)
+    if literal := inlined(batches):
+        return Validation(rules, inspected, series, literal.frame, literal.records, absent)
+    return Validation(rules, inspected, series, materialize(batches), None, absent)
 
 
 def check_structure(staged: DataFrame) -> DataFrame:
     """The first check on its own: each batch's rows and series, or why the input is unusable."""
     staged, absent = _readable(staged)
     batches = staged.groupBy("run_id").agg(
-        F.count("*").alias("n_staged"), F.count_distinct("indicador").alias("n_series")
+        F.count("*").alias("rows"), F.count_distinct("indicador").alias("series")
     )
-    sizes = batches.select("run_id", F.inline(F.array(*_size_findings())))
+    counts = (_finding("structure", "info", name, f"{name} staged") for name in ("rows", "series"))
+    sizes = batches.select("run_id", F.inline(F.array(*counts)))
     findings = sizes.unionByName(_input_findings(batches, absent), allowMissingColumns=True)
     return findings.select("run_id", "severity", "n", "message")
 
 
 def _readable(staged: DataFrame) -> tuple[DataFrame, list[str]]:
     """The input and the columns that it lacks. If it lacks any, none of its rows can be used."""
-    absent = [name for name in schemas.STAGED_ROWS if name not in staged.columns]
-    return schemas.no_rows(staged.sparkSession, schemas.STAGED_ROWS) if absent else staged, absent
-
-
-def _finding(check: str, severity: Column | str, n: Column | str, text: str) -> Column:
+    if absent := [name for name in schemas.BATCH if name not in staged.columns]:
+        return schemas.no_rows(staged.sparkSession, schemas.STAGED_ROWS), absent
+    return staged if "run_id" in staged.columns else staged.selectExpr("*", "0L AS run_id"), []
+
+
+def _finding(
+    check: str,
+    severity: Column | str,
+    n: Column | str,
+    text: str,
+    subject: Column | str | None = None,
+) -> Column:
     """A finding whose message is its count followed by ``text``."""
     n = F.col(n) if isinstance(n, str) else n
     return F.struct(
         F.lit(check).alias("check_name"),
+        F.lit(subject).cast("string").alias("subject"),
         F.lit(severity).alias("severity"),
         n.alias("n"),
         F.concat(n.cast("string"), F.lit(f" {text}")).alias("message"),
@@ -116,13 +158,6 @@ def _input_findings(batches: DataFrame, absent: list[str]) -> DataFrame:
     return nothing.withColumns({name: F.lit(value) for name, value in finding.items()})
 
 
-def _size_findings() -> list[Column]:
-    return [
-        _finding("structure", "info", "n_staged", "rows staged"),
-        _finding("structure", "info", "n_series", "series staged"),
-    ]
-
-
 def _batch_findings(batches: DataFrame) -> DataFrame:
     nulls = [
         _finding(
@@ -130,28 +165,29 @@ def _batch_findings(batches: DataFrame) -> DataFrame:
             quality.null_severity(F.col(count), F.col("n_staged")),
             count,
             f"rows have no {name}; the limit is {quality.NULL_LIMIT_PCT}% of the batch",
+            subject=name,
         )
         for name, count in zip(quality.CRITICAL_COLUMNS, quality.NULL_COUNTS)
     ]
-    findings = F.array(
-        *_size_findings(),
+    checks = F.array(
+        _finding("structure", "info", "n_staged", "rows staged"),
         *nulls,
         _finding("duplicates", "warning", F.expr("n_staged - n_rows"), "duplicate rows dropped"),
-        _finding("ranges", "warning", "n_outliers", "values out of range in the batch"),
-        _finding("limits", "warning", "n_unfit", "rows that the fact table would refuse"),
     )
-    return batches.select("run_id", F.inline(findings)).where("n > 0")
+    n_made = "coalesce(nullifzero(array_position(checks.severity, 'critical')), size(checks))"
+    return (
+        batches.withColumn("checks", checks)
+        .selectExpr("run_id", f"inline(slice(checks, 1, int({n_made})))")
+        .where("n > 0")
+    )
 
 
 def _series_findings(series: DataFrame) -> DataFrame:
-    findings = F.array(
-        _finding("statistics", "info", "n_rows", "rows"),
-        _finding("ranges", "warning", "n_outliers", "values out of range"),
+    name = F.col("indicador")
+    stats = F.array(_finding("stats", "info", "n_rows", "rows", name))
+    outliers = F.array(_finding("outliers", "warning", "n_outliers", "values out of range", name))
+    figures = series.where(name.isNotNull()).select(
+        "run_id", F.inline(stats), "minimo", "maximo", "promedio"
     )
-    described = ["run_id", "indicador", "minimo", "maximo", "promedio"]
-    return series.select(*described, F.inline(findings)).where("n > 0")
-
-
-def _absence_findings(missing: DataFrame) -> DataFrame:
-    finding = _finding("missing_series", "warning", F.lit(0), "rows for a series with a rule")
-    return missing.select("run_id", "indicador", F.inline(F.array(finding)))
+    breaches = series.where("n_outliers > 0").select("run_id", F.inline(outliers))
+    return figures.unionByName(breaches, allowMissingColumns=True)

@@ -4,8 +4,9 @@ import logging
 import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline import schemas
@@ -15,16 +16,17 @@ from monthline.functions.periods import (
     DEFAULT_START,
     Order,
     label_fault,
-    label_month,
+    label_month_sql,
     month_number,
     order_column,
     wall_clock,
 )
 from monthline.operators import requests
-from monthline.operators.enrich import enrich, series_tails
+from monthline.operators.enrich import enrich
 from monthline.operators.payloads import entries, read_documents, spread
 from monthline.operators.validation import validate
 from monthline.plans.report import Reports, RunRecord
+from monthline.session import changed_settings, task_count
 from monthline.sources.database import DatabaseFactTable
 from monthline.sources.facts import ConstraintError, FactTable
 from monthline.sources.publisher import Source
@@ -32,6 +34,10 @@ from monthline.storage import checkpoint
 
 MODES = ("incremental", "full")
 
+# A source may answer with more months than were asked for.
+_IN_RANGE = f"({label_month_sql()}) BETWEEN first_month AND last_month"
+_TASK_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.limit.initialNumPartitions")
+
 log = logging.getLogger(__name__)
 
 
@@ -87,8 +93,16 @@ class Loader:
 
         A series that fails is recorded and the others go on. Any other failure is recorded with
         its phase rather than raised, so check ``estado``. The batch loads whole or not at all.
+
+        A load that only appends has one document per series and shuffles by series, so it has no
+        skew to repair. It turns adaptive execution off in its session while it runs, which lets
+        its steps share one partitioning and spares it a job for every shuffle.
         """
-        return _Run(self, options).execute()
+        spark = self.reports.spark
+        fixed = dict.fromkeys(_TASK_SETTINGS, task_count(spark))
+        fixed["spark.sql.adaptive.enabled"] = "false"
+        with changed_settings(spark, fixed if options.only_appends else {}):
+            return _Run(self, options).execute()
 
 
 class _Run:
@@ -100,17 +114,22 @@ class _Run:
         self.phase = "plan"
         now = datetime.now(UTC)
         self.record = RunRecord(time.time_ns() // 1_000, now.replace(tzinfo=None), options.mode)
+        # What each phase so far has found out, in one row per series.
+        self.per_series = [loader.catalog.select("indicador")]
 
     def execute(self) -> RunRecord:
         record, reports = self.record, self.loader.reports
         began = time.monotonic()
         try:
             with side_jobs(reports.spark) as submit:
-                history = self._history()
-                documents = self._extract(self._plan(history), submit)
-                batch = self._validate(self._transform(documents, submit), submit)
+                try:
+                    documents = self._extract(self._plan(), submit)
+                    batch = self._validate(self._transform(documents, submit), submit)
+                finally:
+                    submit(self._report_series)
+                    submit(reports.save_checklist, record)
                 if record.n_rows:
-                    self._load(batch, history)
+                    self._load(batch)
                 self.phase = "report"
             if record.n_failed == 0:
                 record.estado = "SUCCESS"
@@ -128,25 +147,28 @@ class _Run:
     def _save(self, table: str, rows: DataFrame) -> DataFrame:
         return self.loader.reports.save(table, self.record.run_id, rows)
 
-    def _history(self) -> DataFrame:
-        """A load that only appends scans the table once, here, and keeps a few rows per series."""
-        facts = self.loader.table.read()
-        return checkpoint(series_tails(facts)) if self.options.only_appends else facts
+    def _report_series(self) -> None:
+        series = reduce(lambda known, more: known.join(more, "indicador", "left"), self.per_series)
+        self.loader.reports.save_series(self.record, series)
 
-    def _plan(self, history: DataFrame) -> DataFrame:
+    def _plan(self) -> DataFrame:
         first, last = self.options.months()
         series = requests.select_series(self.loader.catalog, self.options.series).withColumns(
             {"forced_start": F.lit(first).cast("int"), "last_month": F.lit(last)}
         )
-        marks = requests.stored_marks(history, self.options.order)
+        table, order = self.loader.table, self.options.order
+        marks = requests.stored_marks(table.tails() if order == "calendar" else table.read(), order)
         return self._save("marks", requests.with_request(requests.plan_ranges(series, marks)))
 
     def _extract(self, plan: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "extract"
+        self.per_series.append(plan.select("indicador", "ultimo_periodo", "decision"))
         answers = self.loader.source.fetch(plan.where("decision = 'fetch'"))
         kept = ["indicador", "first_month", "last_month", "outcome", "nombre_api", "periods"]
-        # The checkpoint makes sure that the publisher is asked once, whatever is retried later.
-        documents = checkpoint(read_documents(answers).select(*kept))
+        received = f"array_size(filter(periods.name, periodo -> {_IN_RANGE})) AS n_received"
+        # The checkpoint makes sure that each body is parsed once, whatever is retried later.
+        documents = checkpoint(read_documents(answers).selectExpr(*kept, received))
+        self.per_series.append(documents.select("indicador", "outcome", "n_received"))
 
         skipped = plan.where("decision = 'invalid_mark'").selectExpr(
             "indicador", "printf('[plan] %s: invalid mark %s', indicador, ultimo_periodo) AS error"
@@ -159,58 +181,52 @@ class _Run:
         return documents
 
     def _count_extracted(self, documents: DataFrame) -> None:
-        is_first = F.coalesce("entry_pos", F.lit(0)) == 0
-        counts = entries(documents, keep_empty=True).agg(
-            F.count_if(is_first),
-            F.count_if(is_first & (F.col("outcome") != "ok")),
-            F.count_if(_in_range()),
+        counts = documents.selectExpr(
+            "count(*)", "count_if(outcome != 'ok')", "coalesce(sum(n_received), 0)"
         )
         self.record.n_planned, self.record.n_failed, self.record.n_received = counts.first()
 
     def _transform(self, documents: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "transform"
-        faults = entries(documents).withColumn("reason", label_fault())
-        submit(self._save, "quarantine", faults.where(F.isnotnull("reason")))
-
-        # Partitioning the compact documents by series spares their rows the next shuffle.
-        rows = entries(spread(documents, "indicador"))
+        submit(self._quarantine, documents)
         stamps = {
             "pos": F.col("entry_pos"),
             "run_id": F.lit(self.record.run_id),
             "fecha_carga": wall_clock(self.options.loaded_at or self.record.started_at),
         }
-        staged = rows.where(_in_range()).where(F.isnotnull("valor")).withColumns(stamps)
+        staged = entries(documents).where(_IN_RANGE).where(F.isnotnull("valor")).withColumns(stamps)
         staged = schemas.conform(staged, schemas.STAGED_ROWS)
         return enrich(staged, ["periodo", "pos"]) if self.options.order == "label" else staged
 
+    def _quarantine(self, documents: DataFrame) -> None:
+        faulty = documents.where(f"exists(periods.name, periodo -> ({label_month_sql()}) IS NULL)")
+        faults = entries(faulty).withColumn("reason", label_fault())
+        self._save("quarantine", faults.where(F.isnotnull("reason")))
+
     def _validate(self, staged: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "validation"
         validation = validate(staged, self.loader.rules)
-        batch = validation.batches.first()
-        if batch is None:
+        if not validation.totals:
             return validation.rows
 
+        [batch], record = validation.totals, self.record
+        record.n_rows, record.n_duplicates = batch["n_rows"], batch["n_staged"] - batch["n_rows"]
+        record.n_series, record.n_outliers = batch["n_series"], batch["n_outliers"]
+        figures = ["n_rows AS registros", "n_outliers AS outliers", "minimo", "maximo", "promedio"]
+        self.per_series.append(validation.series.selectExpr("indicador", *figures))
         submit(lambda: self._save("findings", validation.findings()))
-        if batch.n_outliers:
+        if record.n_outliers:
             submit(self._save, "outliers", validation.inspected.where("is_outlier"))
-        record = self.record
-        record.n_rows, record.n_duplicates = batch.n_rows, batch.n_staged - batch.n_rows
-        record.n_series, record.n_outliers = batch.n_series, batch.n_outliers
-        if batch.failed_phase == "load":
-            raise ConstraintError(f"{batch.n_unfit} rows exceed the fact table's length limits")
-        return validation.rows if batch.failed_phase is None else validation.require_passed()
-
-    def _load(self, batch: DataFrame, history: DataFrame) -> None:
+        if batch.get("failed_phase") == "load":
+            raise ConstraintError(f"{batch['n_unfit']} rows exceed the fact table's length limits")
+        return validation.require_passed() if "failed_phase" in batch else validation.rows
+
+    def _load(self, batch: DataFrame) -> None:
         self.phase = "load"
         table, order = self.loader.table, self.options.order
         table.create()
         if self.options.only_appends:
-            table.extend(batch, history)
+            table.extend(batch, self.record.n_rows)
         else:
             table.upsert(batch, derive=order == "calendar", id_order=order)
         self.record.n_loaded = self.record.n_rows
-
-
-def _in_range() -> Column:
-    """A source may answer with more months than were asked for."""
-    return label_month().between(F.col("first_month"), F.col("last_month"))

@@ -13,7 +13,7 @@ from monthline.storage import write_and_read
 
 def backfill_derived(table: FactTable, order: Order = "calendar") -> None:
     """Compute the derived columns for all history and commit them in one step."""
-    table.commit(enrich_facts(table.read(), order), replacing=table.partitions)
+    table.commit(enrich_facts(table.read(), order), table.partitions, stamp=table.progress("stamp"))
 
 
 def stack_feeds(facts: DataFrame, staged: DataFrame) -> DataFrame:

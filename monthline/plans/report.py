@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthline import schemas
+from monthline.operators.reports import checklist_of
 from monthline.operators.validation import FINDINGS
 from monthline.storage import Location, write_and_read
 
@@ -38,6 +39,18 @@ REPORT_TABLES: dict[str, schemas.Columns] = {
         "decision": "string",
         "request_path": "string",
     },
+    "series": {
+        "indicador": "string",
+        "ultimo_periodo": "string",
+        "outcome": "string",
+        "n_received": "bigint",
+        "registros": "bigint",
+        "outliers": "bigint",
+        "minimo": "double",
+        "maximo": "double",
+        "promedio": "double",
+    },
+    "checklist": {"check_name": "string", "ok": "boolean", "n": "bigint", "message": "string"},
     "errors": {"indicador": "string", "error": "string"},
     "quarantine": {
         "indicador": "string",
@@ -83,11 +96,41 @@ class Reports:
     def save(self, table: str, run_id: int, rows: DataFrame) -> DataFrame:
         """Write a run's part of a table and return it as read back."""
         declared = schemas.conform(rows, REPORT_TABLES[table])
-        return write_and_read(declared.hint("rebalance"), self._path(table, run_id))
+        return write_and_read(declared, self._path(table, run_id))
+
+    def save_series(self, record: RunRecord, series: DataFrame) -> None:
+        """Write the run's line for every catalog series, from as much as the run came to know.
+
+        The outcome is 'fetched', 'failed', 'up_to_date', 'invalid_mark' or 'not_planned'. A series
+        without rows counts 0 of them, unless the whole batch is empty.
+        """
+        known = schemas.conform(series, REPORT_TABLES["series"] | {"decision": "string"})
+        outcome = (
+            F.when(F.col("outcome") == "ok", "fetched")
+            .when(F.col("decision") == "fetch", "failed")
+            .otherwise(F.coalesce("decision", F.lit("not_planned")))
+        )
+        counted = known.fillna(0, ["registros", "outliers"]) if record.n_rows else known
+        self.save("series", record.run_id, counted.withColumn("outcome", outcome))
+
+    def save_checklist(self, record: RunRecord) -> None:
+        """Write the batch's four checks. Entries without a value never enter a load's batch."""
+        counts = {
+            "run_id": record.run_id,
+            "n_series": record.n_series,
+            "estructura": record.n_rows,
+            "nulos": 0,
+            "duplicados": record.n_duplicates,
+            "rangos": record.n_outliers,
+        }
+        self.save("checklist", record.run_id, checklist_of(self._row(counts)))
+
+    def _row(self, values: dict) -> DataFrame:
+        literals = [F.lit(value).alias(name) for name, value in values.items()]
+        return self.spark.range(1, numPartitions=1).select(*literals)
 
     def _append_row(self, table: str, run_id: int, values: dict) -> None:
-        literals = [F.lit(str(value)).alias(name) for name, value in values.items()]
-        row = self.spark.range(1, numPartitions=1).select(*literals)
+        row = self._row({name: str(value) for name, value in values.items()})
         declared = schemas.conform(row, REPORT_TABLES[table])
         declared.write.mode("append").parquet(self._path(table, run_id))
 

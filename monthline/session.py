@@ -1,5 +1,8 @@
 """Starting a Spark session, and helpers for the one that is running."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -39,6 +42,22 @@ def task_count(spark: SparkSession) -> int:
     return min(configured, 2 * cores) if is_local(spark) else max(configured, cores)
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = spark.conf.getAll
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            if name in before:
+                spark.conf.set(name, before[name])
+            else:
+                spark.conf.unset(name)
+
+
 def sql_over(query: str, **frames: DataFrame) -> DataFrame:
     """Run SQL in which ``{name}`` stands for a DataFrame.
 

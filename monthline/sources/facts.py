@@ -1,5 +1,6 @@
-"""The fact table: one value per series and month, partitioned by year."""
+"""The fact table: one value per series and month, partitioned by series."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,23 +8,35 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.concurrency import side_jobs
-from monthline.functions.periods import Order, label_year
+from monthline.functions.periods import Order
 from monthline.operators.constraints import without_nan
-from monthline.operators.lookup import narrowed_to
+from monthline.operators.enrich import enrich_facts, series_tails
+from monthline.operators.lookup import narrowed_to, split_by_series
 from monthline.operators.merge import match_keys, merge_rows, surrogate_ids
-from monthline.sources.tables import ParquetTable, by_year
+from monthline.schemas import FACT_KEY
+from monthline.sources.tables import SeriesTable
 from monthline.storage import checkpoint
 
+TAILS: schemas.Columns = {name: schemas.FACTS[name] for name in [*FACT_KEY, "valor"]}
+
 
 class ConstraintError(ValueError):
     """A write would leave a null key, a repeated key or overlong text in the fact table."""
 
 
-class FactTable(ParquetTable):
-    """A table whose key, series and label, is unique and never null, and whose ids are stable."""
+class FactTable(SeriesTable):
+    """A table whose key, series and label, is unique and never null, and whose ids are stable.
+
+    The ends of its series are kept in a small table beside it. Both save a ``stamp`` that stands
+    for the stored values, so tails that a stop or another kind of write left behind are rebuilt.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns = schemas.FACTS):
-        super().__init__(spark, path, columns, by_year(label_year()), ["indicador"])
+        super().__init__(spark, path, columns)
+
+    def commit(self, rows, replacing=(), carried=None, **progress: int) -> None:
+        """Pass the present ``stamp`` only if no key or value changes."""
+        super().commit(rows, replacing, carried, **{"stamp": _new_stamp()} | progress)
 
     def copy_from(self, facts: DataFrame) -> "FactTable":
         """Start as a copy of another fact table, adding any columns that its layout lacks.
@@ -31,16 +44,25 @@ class FactTable(ParquetTable):
         A table that exists is left alone.
         """
         if not self.exists:
-            self.commit(facts)
+            n_rows, last_id = facts.agg(F.count("*"), F.max("id")).first()
+            self.commit(facts, n_added=n_rows, last_id=last_id or 0)
         return self
 
     def last_id(self) -> int:
-        """The greatest id in use. Only a fresh copy has to be scanned for it."""
+        """The greatest id in use."""
         saved = self.progress("last_id")
         if saved is None and self.partitions:
             saved = self.read().agg(F.max("id")).first()[0]
         return saved or 0
 
+    def tails(self) -> DataFrame:
+        """The ``series_tails`` of the table. Once saved, they are read without any fact file."""
+        saved = self._tail_table()
+        if self.exists and not self._in_step(saved):
+            tails, stamp = series_tails(self.read()), self.progress("stamp")
+            saved.commit(tails, saved.partitions, stamp=stamp)
+        return saved.read(None if self.exists else ())
+
     def upsert(
         self,
         batch: DataFrame,
@@ -52,39 +74,59 @@ class FactTable(ParquetTable):
         """Merge a batch on series and label, and return the ids of the rows that it updated.
 
         See :func:`merge_rows` for the rules; ``derive`` computes the batch's derived columns.
-        NaN and infinite numbers are stored as null. Nothing is deleted, and years that only gain
-        rows are appended to, not rewritten. The batch is read more than once.
+        NaN and infinite numbers are stored as null, and nothing is deleted. Only the partitions of
+        the batch's series are read, only those with a match are rewritten, and only the batch's
+        series are merged. The batch is read more than once.
         """
         batch = without_nan(schemas.conform(batch, self.columns))
-        keys = checkpoint(match_keys(batch, self.read(self.partitions_of(batch))))
+        touched = self.partitions_of(batch)
+        keys = checkpoint(match_keys(batch, self.read(touched)))
         n_new, revised = self._check(keys)
         if n_new or revised:
-            last_id = self.last_id()
-            new_ids = surrogate_ids(keys.where(F.isnull("id")), last_id, id_order)
-            history = narrowed_to(self.read(self.partitions - revised), batch) if derive else None
-            rows = merge_rows(batch, new_ids, self.read(revised), counters, history)
-            self.commit(rows, revised, last_id=last_id + n_new, **progress)
+            last_id, stamp = self.last_id(), _new_stamp()
+            with side_jobs(self.spark) as submit:
+                submit(self._revise_tails, batch, touched, stamp)
+                new_keys = keys.where(F.isnull("id")).select(*FACT_KEY)
+                new_ids = submit(surrogate_ids, new_keys, last_id, id_order)
+                stored, others = split_by_series(self.read(revised), batch)
+                history = narrowed_to(self.read(touched - revised), batch) if derive else None
+            rows = merge_rows(batch, new_ids.result(), stored, counters, history)
+            progress |= {"last_id": last_id + n_new, "stamp": stamp}
+            self.commit(rows, revised, others, n_added=n_new, **progress)
         return keys.select("id").dropna()
 
-    def extend(self, batch: DataFrame, tails: DataFrame) -> None:
-        """Add months that all come after their series' last stored one, with derived columns.
+    def extend(self, batch: DataFrame, n_rows: int) -> None:
+        """Add ``n_rows`` validated months that all come after their series' last stored one.
 
-        This equals :meth:`upsert` for such a batch, but needs only the table's ``series_tails``.
+        This equals :meth:`upsert` with ``derive`` for such a batch, but reads only the tails, and
+        does not check the keys again.
         """
-        batch = without_nan(schemas.conform(batch, self.columns))
-        nothing = self.read(partitions=())
+        batch, tails = schemas.conform(batch, self.columns), self.tails()
+        last_id, stamp, saved = self.last_id(), _new_stamp(), self._tail_table()
         with side_jobs(self.spark) as submit:
-            checked = submit(self._check, match_keys(batch, nothing))
-            last_id = self.last_id()
-            rows = merge_rows(batch, surrogate_ids(batch, last_id), nothing, history=tails)
-        n_new, _ = checked.result()
-        if n_new:
-            self.commit(rows, last_id=last_id + n_new)
+            longer = series_tails(tails.union(batch.select(*TAILS)))
+            submit(lambda: saved.commit(longer, saved.partitions, stamp=stamp))
+            numbered = surrogate_ids(batch, last_id)
+        rows = enrich_facts(numbered.unionByName(tails, allowMissingColumns=True))
+        self.commit(rows.dropna(subset="id"), n_added=n_rows, last_id=last_id + n_rows, stamp=stamp)
+
+    def _tail_table(self) -> SeriesTable:
+        return SeriesTable(self.spark, (self.root / "tails").path, TAILS)
+
+    def _in_step(self, tails: SeriesTable) -> bool:
+        return tails.exists and tails.progress("stamp") == self.progress("stamp")
+
+    def _revise_tails(self, batch: DataFrame, touched: set[int], stamp: int) -> None:
+        saved = self._tail_table()
+        if self._in_step(saved):
+            stored = narrowed_to(self.read(touched), batch).join(batch, FACT_KEY, "left_anti")
+            tails = series_tails(stored.unionByName(batch))
+            saved.replace(tails, ["indicador"], scope=batch, stamp=stamp)
 
     def _check(self, keys: DataFrame) -> tuple[int, set[int]]:
         """The number of new keys and the partitions with known ones, unless a constraint breaks."""
-        partitions = (
-            keys.groupBy(self.partition.alias("part"))
+        ranges = (
+            keys.groupBy(self._finest().alias("part"))
             .agg(
                 F.count_if(F.isnull("id")).alias("n_new"),
                 F.count("id").alias("n_known"),
@@ -92,6 +134,11 @@ class FactTable(ParquetTable):
             )
             .collect()
         )
-        if n_bad := sum(row.n_bad for row in partitions):
+        if n_bad := sum(row.n_bad for row in ranges):
             raise ConstraintError(f"{n_bad} keys are null, repeated or come with overlong text")
-        return sum(row.n_new for row in partitions), {row.part for row in partitions if row.n_known}
+        revised = self._covering(row.part for row in ranges if row.n_known)
+        return sum(row.n_new for row in ranges), revised
+
+
+def _new_stamp() -> int:
+    return uuid.uuid4().int >> 65

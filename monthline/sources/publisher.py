@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline import schemas
-from monthline.operators.lookup import narrowed_to
 from monthline.operators.payloads import latest_responses, spread
 from monthline.sources import transport
-from monthline.storage import Location
+from monthline.storage import Location, materialize
 
 # A remote fetch gets this long and is never retried.
 TIMEOUT_SECONDS = 15
@@ -36,7 +35,7 @@ class ArchiveSource:
     responses: DataFrame
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        latest = latest_responses(narrowed_to(self.responses, requests))
+        latest = latest_responses(self.responses, requests)
         # Bodies are many times their compressed size, so they must never be broadcast.
         return spread(requests, "indicador").join(latest.hint("merge"), "indicador", "left")
 
@@ -52,7 +51,8 @@ class UrlSource:
     def fetch(self, requests: DataFrame) -> DataFrame:
         download = partial(transport.download, self.base_url.rstrip("/"), timeout=self.timeout)
         dealt = requests.repartition(self.connections, "indicador")
-        return _answered(dealt, download, ["request_path"])
+        # The bodies are saved and dealt out again, so that parsing them gets every core.
+        return spread(materialize(_answered(dealt, download, ["request_path"])), "indicador")
 
 
 @dataclass(frozen=True)

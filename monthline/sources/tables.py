@@ -10,9 +10,11 @@ Readers follow the newest version file, so a load that stops before writing it l
 Nothing is overwritten or deleted, and a DataFrame that was read earlier stays valid.
 """
 
+import hashlib
 import json
+import math
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +23,14 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.storage import Location
 
-# Years outside this span share its first or last partition. History before the default load
-# range is rarely rewritten, and stray dates must not multiply the files.
+# Years outside this span share its first or last partition, so that stray dates add no files.
 PARTITIONED_YEARS = (2019, 2050)
+# The size up to which a partition of series grows, and a guess at the size of a stored row.
+PARTITION_BYTES = 128 << 20
+ROW_BYTES = 8
+
+# Spark's database for the temporary views that all sessions of an application share.
+_APPLICATION_VIEWS = "global_temp"
 
 
 def by_year(year: Column) -> Column:
@@ -63,11 +70,10 @@ class ParquetTable:
         self.columns = columns
         self.partition = F.lit(0) if partition is None else partition.cast("int")
         self.sort_by = sort_by
-        self.version = self._newest_version()
+        self.version = self._version_at((self.root / "versions").last_match("[0-9]*.json"))
 
-    def _newest_version(self) -> Version:
-        newest = (self.root / "versions").last_match("[0-9]*.json")
-        return Version() if newest is None else Version(**json.loads(newest.read_text()))
+    def _version_at(self, file: Location | None) -> Version:
+        return Version() if file is None else Version(**json.loads(file.read_text()))
 
     @property
     def exists(self) -> bool:
@@ -88,23 +94,38 @@ class ParquetTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of all partitions, or of the given ones. An absent table has no rows."""
-        paths = [
-            self._path_of(folder)
-            for folder in self.version.folders
-            if partitions is None or folder["part"] in partitions
-        ]
-        if not paths:
-            return schemas.no_rows(self.spark, self.columns)
-        return self.spark.read.schema(schemas.ddl(self.columns)).parquet(*paths)
+        folders = self.version.folders
+        return self._read([f for f in folders if partitions is None or f["part"] in partitions])
+
+    def rewritten_since(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the folders retired since an earlier version, and of those written since."""
+        earlier = self._version_at(self._version_file(number) if number else None)
+        then, now = ({self._path_of(f): f for f in v.folders} for v in (earlier, self.version))
+        retired = self._read([then[folder] for folder in then.keys() - now.keys()])
+        return retired, self._read([now[folder] for folder in now.keys() - then.keys()])
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions in which such rows may be stored."""
+        if not self.version.folders:
+            return set()
+        return {part for (part,) in rows.select(self.partition).distinct().collect()}
 
-    def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that the rows would fall in."""
-        return [part for (part,) in rows.select(self.partition).distinct().collect()]
+    def commit(
+        self,
+        rows: DataFrame,
+        replacing: Collection[int] = (),
+        carried: DataFrame | None = None,
+        **progress: int,
+    ) -> None:
+        """Add rows, retire what the ``replacing`` partitions held and save progress, at once.
 
-    def commit(self, rows: DataFrame, replacing: Collection[int] = (), **progress: int) -> None:
-        """Add rows, retire what the ``replacing`` partitions held and save progress, at once."""
+        ``carried`` are the rows of those partitions that stay. They are copied without a shuffle.
+        """
+        placed = self._gathered(self._placed(rows))
+        if carried is not None:
+            placed = placed.union(self._placed(carried))
         kept = [folder for folder in self.version.folders if folder["part"] not in replacing]
-        self._publish(kept + self._write(rows), progress)
+        self._publish(kept + self._write(placed), progress)
 
     def replace(
         self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None, **progress: int
@@ -114,28 +135,24 @@ class ParquetTable:
         The key must determine the partition. The scope is read more than once.
         """
         scope = (rows if scope is None else scope).select(*key)
-        touched = self.partitions_of(scope) if self.version.folders else []
+        touched = self.partitions_of(scope)
         others = self.read(touched).join(scope, list(key), "left_anti")
-        self.commit(others.unionByName(schemas.conform(rows, self.columns)), touched, **progress)
+        self.commit(rows, touched, others, **progress)
 
     def compact(self, partitions: Collection[int]) -> None:
         """Rewrite partitions into few large files, once many loads have appended to them."""
         self.commit(self.read(partitions), replacing=partitions)
 
-    def live_sql(self) -> str:
-        """A query for the table's rows that finds the newest version each time it runs."""
-        if not self.version.folders:
-            raise ValueError(f"nothing has been loaded into {self.root.path} yet")
-        mixed_layouts = len(self.version.layouts) > 1
-        return f"""
-            SELECT {", ".join(self.version.layouts[-1])}
-            FROM parquet.`{self.root.path}/data` WITH (mergeSchema = {mixed_layouts})
-            LEFT SEMI JOIN (
-                SELECT inline(folders)
-                FROM json.`{self.root.path}/versions`
-                WHERE number = (SELECT max(number) FROM json.`{self.root.path}/versions`)
-            ) USING (load, part)
+    def as_view(self, database: str | None = None) -> str:
+        """Register a view of the table's rows, which every later commit renews, and name it.
+
+        The view names the live folders, so a query lists no others. A permanent one, in
+        ``database``, follows every writer that shares the metastore. Without a database it follows
+        the writers of this application.
         """
+        if database and not (marker := self.root / "views" / database).exists():
+            marker.write_text("")
+        return self._define_view(database or _APPLICATION_VIEWS)
 
     def unused_folders(self) -> list[str]:
         """The data folders of replaced partitions and stopped loads.
@@ -149,18 +166,29 @@ class ParquetTable:
     def _path_of(self, folder: dict) -> str:
         return (self.root / "data" / f"load={folder['load']}" / f"part={folder['part']}").path
 
-    def _write(self, rows: DataFrame) -> list[dict]:
+    def _version_file(self, number: int) -> Location:
+        return self.root / "versions" / f"{number:010d}.json"
+
+    def _read(self, folders: list[dict]) -> DataFrame:
+        if not folders:
+            return schemas.no_rows(self.spark, self.columns)
+        reader = self.spark.read.schema(schemas.ddl(self.columns))
+        return reader.parquet(*map(self._path_of, folders))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return schemas.conform(rows, self.columns).withColumn("part", self.partition)
+
+    def _gathered(self, placed: DataFrame) -> DataFrame:
         """Each task writes its own rows. A shuffle by partition would gather a load's one year."""
+        return placed
+
+    def _write(self, placed: DataFrame) -> list[dict]:
         load = f"v{self.version.number + 1}-{uuid.uuid4().hex}"
         target = self.root / "data" / f"load={load}"
-        (
-            schemas.conform(rows, self.columns)
-            .withColumn("part", self.partition)
-            .sortWithinPartitions("part", *self.sort_by)
-            .write.partitionBy("part")
-            .parquet(target.path)
-        )
-        return [{"load": load, "part": int(name.partition("=")[2])} for name in target.names()]
+        ordered = placed.sortWithinPartitions("part", *self.sort_by)
+        ordered.write.partitionBy("part").parquet(target.path)
+        parts, n_bytes = [int(name.partition("=")[2]) for name in target.names()], target.size()
+        return [{"load": load, "part": part, "bytes": n_bytes // len(parts)} for part in parts]
 
     def _layouts(self) -> list[schemas.Columns]:
         """A writer may add columns, which older rows read as null, but may not lose any."""
@@ -178,5 +206,70 @@ class ParquetTable:
         )
         draft = self.root / "versions" / f"_{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self.root / "versions" / f"{version.number:010d}.json")
+        draft.move_to(self._version_file(version.number))
         self.version = version
+        for database in [_APPLICATION_VIEWS, *(self.root / "views").names()]:
+            if self.spark.catalog.tableExists(self._view_name(database)):
+                self._define_view(database)
+
+    def _view_name(self, database: str) -> str:
+        return f"{database}.monthline_{hashlib.sha256(self.root.uri.encode()).hexdigest()[:16]}"
+
+    def _define_view(self, database: str) -> str:
+        source, present = "WHERE false", []
+        if self.version.folders:
+            live = ",".join(f"load={f['load']}/part={f['part']}" for f in self.version.folders)
+            mixed = len(self.version.layouts) > 1
+            source = f"FROM parquet.`{self.root.path}/data/{{{live}}}` WITH (mergeSchema = {mixed})"
+            present = self.spark.sql(f"SELECT * {source}").columns if mixed else [*self.columns]
+        name, columns = self._view_name(database), schemas.column_list(self.columns, present)
+        view = f"VIEW {name}".replace(f"VIEW {_APPLICATION_VIEWS}.", "GLOBAL TEMPORARY VIEW ")
+        self.spark.sql(f"CREATE OR REPLACE {view} AS SELECT {', '.join(columns)} {source}")
+        return name
+
+
+class SeriesTable(ParquetTable):
+    """A table that keeps each series together, so that changing one touches little else.
+
+    A partition is a range of the hash of the column ``series``. Partition 1 is the whole range, and
+    2n and 2n + 1 are the halves of n. Writes use finer ranges as the table grows, and a coarser
+    partition is split when it is next rewritten.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, columns: schemas.Columns, series: str = "indicador"
+    ):
+        super().__init__(spark, path, columns, sort_by=[series])
+        self.series = series
+
+    def commit(self, rows, replacing=(), carried=None, n_added: int = 0, **progress: int) -> None:
+        """``n_added`` announces rows that make the table much larger, to lay them out for that."""
+        n_bytes = sum(f.get("bytes", 0) for f in self.version.folders) + n_added * ROW_BYTES
+        # Partitions grow in number and in size alike until they are full.
+        n_partitions = max(math.sqrt(n_bytes) / 100, n_bytes / PARTITION_BYTES, 1)
+        self.partition = self._range_at(round(math.log2(n_partitions)))
+        super().commit(rows, replacing, carried, **progress)
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        if not self.version.folders:
+            return set()
+        return self._covering(part for (part,) in rows.select(self._finest()).distinct().collect())
+
+    def _range_at(self, depth: int) -> Column:
+        leading_bits = F.shiftright(F.hash(self.series) + F.lit(1 << 31), 32 - depth)
+        return (leading_bits + (1 << depth)).cast("int")
+
+    def _finest(self) -> Column:
+        return self._range_at(max(self.partitions, default=1).bit_length() - 1)
+
+    def _covering(self, ranges: Iterable[int]) -> set[int]:
+        """The stored partitions that contain any of the finest ranges.
+
+        Folders without a size date from the layout by year, and may hold any series.
+        """
+        containing = {part >> n for part in ranges for n in range(part.bit_length())}
+        folders = self.version.folders
+        return {f["part"] for f in folders if f["part"] in containing or "bytes" not in f}
+
+    def _gathered(self, placed: DataFrame) -> DataFrame:
+        return placed.repartition("part")

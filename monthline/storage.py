@@ -50,10 +50,9 @@ class Location:
         matches = self._file_system.globStatus((self / pattern)._path)
         return self / matches[-1].getPath().getName() if matches else None
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at or under this path, and their bytes."""
-        summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes at or under this path."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
@@ -70,6 +69,9 @@ class Location:
         finally:
             stream.close()
 
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
     def move_to(self, target: "Location") -> None:
         """Rename, refusing to replace anything."""
         self._file_system.mkdirs(target._path.getParent())
@@ -105,8 +107,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table on shared storage that outlives any executor.
 
     Later steps read only the columns they need, and the planner knows the table's real size.
+    The folder is made here, under a new name, and goes when the application ends.
     """
-    return write_and_read(rows, work_folder(rows.sparkSession, "step"))
+    folder = Location(rows.sparkSession, work_folder(rows.sparkSession, "step"))
+    written = write_and_read(rows, folder.path)
+    folder.remove_at_exit()
+    return written
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -5,15 +5,13 @@ dropped as late. Each result is built from operations that do not depend on arri
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from monthline.session import task_count
+from monthline.session import changed_settings, task_count
 from monthline.sources.tables import ParquetTable
 from monthline.storage import checkpoint
 
@@ -48,7 +46,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume. Without a trigger, work through what has arrived and then stop."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_settings(stream.sparkSession):
+        spark = stream.sparkSession
+        chosen = spark.conf.getAll
+        settings = {name: chosen.get(name, value) for name, value in STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = task_count(spark)
+        # A stream copies the session's settings as it starts, so they are needed only briefly.
+        with changed_settings(spark, settings):
             return writer.trigger(**trigger or {"availableNow": True}).start()
 
 
@@ -75,21 +78,3 @@ def holds_batch(table: ParquetTable, batch_id: int) -> bool:
     """Whether an increment was committed before a stop made Spark deliver it again."""
     last = table.progress("batch_id")
     return last is not None and last >= batch_id
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they are needed only briefly."""
-    before = spark.conf.getAll
-    settings = {name: before.get(name, value) for name, value in STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = task_count(spark)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            if name in before:
-                spark.conf.set(name, before[name])
-            else:
-                spark.conf.unset(name)

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from monthline import schemas
 from monthline.concurrency import side_jobs
-from monthline.functions.periods import is_label, label_month, label_year
+from monthline.functions.periods import is_label, label_month
 from monthline.operators.constraints import breaks_constraint, broken_rule
-from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
-from monthline.operators.lookup import look_up, narrowed_to
+from monthline.operators.enrich import DERIVED_COLUMNS, enrich
+from monthline.operators.lookup import look_up, split_by_series
 from monthline.operators.payloads import entries, read_documents, spread
-from monthline.operators.series import by_month
 from monthline.schemas import FACT_KEY
-from monthline.sources.tables import ParquetTable, by_year
+from monthline.sources.tables import ParquetTable, SeriesTable
 from monthline.storage import checkpoint
 from monthline.streaming.job import StreamJob, holds_batch
 
@@ -40,14 +39,13 @@ class IngestResponses(StreamJob):
     """Upserts the usable entries of every good response for a ``catalog`` series.
 
     A month takes its value from the newest response that supplies it, and its title from the
-    oldest. Only the years in which rows change are rewritten.
+    oldest. An increment reads and rewrites only the partitions of its own series.
     """
 
     catalog: DataFrame
 
-    def table(self) -> ParquetTable:
-        path = f"{self.folder}/facts"
-        return ParquetTable(self.spark, path, STREAMED_FACTS, by_year(label_year()), ["indicador"])
+    def table(self) -> SeriesTable:
+        return SeriesTable(self.spark, f"{self.folder}/facts", STREAMED_FACTS)
 
     def quarantine(self) -> ParquetTable:
         """Bad responses, and entries with an invalid label or overlong text."""
@@ -64,9 +62,10 @@ class IngestResponses(StreamJob):
             if not holds_batch(quarantine, batch_id):
                 submit(lambda: quarantine.commit(_rejects(documents), batch_id=batch_id))
             if not holds_batch(table, batch_id):
-                history = narrowed_to(table.read(), responses)
-                changed = checkpoint(_changed_rows(_supplied(documents), history))
-                table.replace(changed, FACT_KEY, batch_id=batch_id)
+                good = documents.where("outcome = 'ok'")
+                touched = table.partitions_of(good)
+                stored, others = split_by_series(table.read(touched), good)
+                table.commit(_merged(_supplied(good), stored), touched, others, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table().read().drop("first_response_id")
@@ -106,10 +105,8 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def _changed_rows(supplied: DataFrame, stored: DataFrame) -> DataFrame:
-    """The supplied months, and the months after them whose derived columns they reach."""
+def _merged(supplied: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored series with the supplied months laid over them, and their derived columns."""
     history = stored.drop(*DERIVED_COLUMNS)
     rows = supplied.unionByName(history, allowMissingColumns=True).repartition("indicador")
-    merged = _one_per_key(rows).withColumn("month_no", label_month())
-    reached = F.count("entry_pos").over(by_month().rowsBetween(1 - MOVING_MEAN_ROWS, 0)) > 0
-    return enrich(merged).withColumn("reached", reached).where("reached").select(*STREAMED_FACTS)
+    return enrich(_one_per_key(rows).withColumn("month_no", label_month()))

@@ -2,38 +2,27 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthline import schemas
 from monthline.concurrency import side_jobs
-from monthline.functions.periods import (
-    label_month,
-    month_after,
-    month_label,
-    request_month,
-    year_of,
-)
+from monthline.functions.periods import label_month, month_after, month_label, request_month
 from monthline.functions.values import finite, is_present
 from monthline.operators import quality
 from monthline.operators.dedup import BATCH_KEY, keep_first, newest_staged
 from monthline.operators.history import staged_values
-from monthline.operators.lookup import narrowed_to
+from monthline.operators.lookup import split_by_series
 from monthline.operators.series import MONTH_KEY, monthly_values
 from monthline.operators.timeseries import drop_alerts
-from monthline.sources.tables import ParquetTable, by_year
+from monthline.sources.tables import ParquetTable, SeriesTable, by_year
 from monthline.storage import checkpoint
 from monthline.streaming.job import AggregateJob, StreamJob, holds_batch
 
-SERIES_BUCKETS = 8
 RUN_BUCKETS = 1_024
 
 
-def _series_bucket() -> Column:
-    return F.pmod(F.hash("indicador"), F.lit(SERIES_BUCKETS))
-
-
 class KeepFirst(StreamJob):
     """Each run's first row per series and label, and the number of copies dropped.
 
@@ -74,7 +63,7 @@ class SeriesFreshness(AggregateJob):
             "ultimo_valor": "double",
             "next_start": "string",
         }
-        return ParquetTable(self.spark, f"{self.folder}/marks", columns, _series_bucket())
+        return SeriesTable(self.spark, f"{self.folder}/marks", columns)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         candidate = F.when(F.isnotnull("month_no"), F.struct("month_no", "pos", "valor"))
@@ -127,14 +116,14 @@ class NullRates(AggregateJob):
 class DropAlerts(StreamJob):
     """The standing alerts on significant falls, as staged months are laid over ``facts``.
 
-    One table keeps the winning staged value of each month. The series in an increment have all
-    their alerts recomputed, which raises new ones and withdraws outdated ones. Either write can
-    be repeated without harm, whether or not the other took place.
+    One table keeps the winning value of each month; ``facts`` is read once, to start it. The series
+    in an increment have all their alerts recomputed, which raises new ones and withdraws outdated
+    ones. Either write can be repeated without harm, whether or not the other took place.
     """
 
     facts: DataFrame
 
-    def overlay(self) -> ParquetTable:
+    def overlay(self) -> SeriesTable:
         columns = {
             "indicador": "string",
             "month_no": "int",
@@ -142,9 +131,9 @@ class DropAlerts(StreamJob):
             "run_id": "bigint",
             "pos": "bigint",
         }
-        return ParquetTable(self.spark, f"{self.folder}/staged_values", columns, by_year(year_of()))
+        return SeriesTable(self.spark, f"{self.folder}/values", columns)
 
-    def table(self) -> ParquetTable:
+    def table(self) -> SeriesTable:
         columns = {
             "indicador": "string",
             "periodo": "string",
@@ -153,29 +142,26 @@ class DropAlerts(StreamJob):
             "valor_previous": "double",
             "variacion_pct_mom": "double",
         }
-        return ParquetTable(self.spark, f"{self.folder}/alerts", columns, _series_bucket())
+        return SeriesTable(self.spark, f"{self.folder}/alerts", columns)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return staged_values(stream).writeStream.foreachBatch(self.merge)
+        return stream.writeStream.foreachBatch(self.merge)
 
     def merge(self, increment: DataFrame, batch_id: int) -> None:
         overlay, table = self.overlay(), self.table()
-        arrived = checkpoint(newest_staged(increment, MONTH_KEY))
-        years = overlay.partitions_of(arrived)
-        winners = newest_staged(overlay.read(years).unionByName(arrived), MONTH_KEY)
-
+        if not overlay.exists:
+            overlay.commit(monthly_values(self.facts), n_added=self.facts.count())
+        if not table.exists:
+            table.commit(drop_alerts(overlay.read()))
+
+        arrived = checkpoint(newest_staged(staged_values(increment), MONTH_KEY))
+        touched = overlay.partitions_of(arrived)
+        known, others = split_by_series(overlay.read(touched), arrived)
         # A stored row has no run, so any staged row of its month wins over it.
-        stored = monthly_values(self.facts)
-        values = overlay.read().unionByName(arrived).unionByName(stored, allowMissingColumns=True)
-        series = increment.select("indicador").distinct()
-        if table.exists:
-            values = narrowed_to(values, series).repartition("indicador").join(series, "indicador")
-        else:
-            values = values.repartition("indicador")
-        alerts = drop_alerts(newest_staged(values, MONTH_KEY))
+        values = checkpoint(newest_staged(known.unionByName(arrived), MONTH_KEY))
         with side_jobs(self.spark) as submit:
-            submit(overlay.commit, winners, years)
-            table.replace(alerts, ["indicador"], scope=series, batch_id=batch_id)
+            submit(overlay.commit, values, touched, others)
+            table.replace(drop_alerts(values), ["indicador"], scope=arrived, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Before the first increment, these are the alerts of the stored history."""

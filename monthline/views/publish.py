@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from monthline import schemas
 from monthline.concurrency import side_jobs
 from monthline.functions.periods import Order
+from monthline.operators.enrich import DERIVED_COLUMNS
 from monthline.operators.series import EXCHANGE_RATE, HEADLINE_COLUMNS, RESERVES
 from monthline.views import definitions
 
@@ -68,24 +69,35 @@ def publish(
 ) -> list[str]:
     """Create or replace the views and return their names.
 
-    The relations are anything that can follow FROM: a table name, :func:`parquet_relation` or a
-    query in brackets, such as that of ``ParquetTable.live_sql``. The views store only their
-    text, so each query sees the loads made until then. They are permanent views of ``database``
-    if it is given, and temporary views of the session otherwise.
+    The relations are anything that can follow FROM: a table name, such as ``ParquetTable.as_view``
+    gives, a :func:`parquet_relation` or a query in brackets. The views store only their text, so
+    each query sees the loads made until then, and any derived columns that those added. They are
+    permanent views of ``database`` if it is given, and temporary views of the session otherwise.
     """
-    present = spark.sql(f"SELECT * FROM {facts}").columns
-    declared = f"(SELECT {', '.join(schemas.column_list(schemas.FACTS, present))} FROM {facts})"
     kind, prefix = ("VIEW", f"{database}.") if database else ("TEMPORARY VIEW", "")
-    queries = view_queries(declared, catalog, rules, options)
+    queries = view_queries(_in_current_layout(facts), catalog, rules, options)
     with side_jobs(spark) as submit:
         for name, query in queries.items():
             submit(spark.sql, f"CREATE OR REPLACE {kind} {prefix}{name} AS {query}")
     return [prefix + name for name in queries]
 
 
+def _in_current_layout(facts: str) -> str:
+    """The facts with both derived columns, which are null for as long as the table lacks them.
+
+    Spark takes a name for a column of the table if there is one, and else for an earlier alias.
+    """
+    plain = ", ".join(schemas.PLAIN_FACTS)
+    either = (f"double(NULL) AS {name}, {name} AS found_{name}" for name in DERIVED_COLUMNS)
+    derived = (f"found_{name} AS {name}" for name in DERIVED_COLUMNS)
+    return f"""(
+        SELECT {plain}, {", ".join(derived)} FROM (SELECT {plain}, {", ".join(either)} FROM {facts})
+    )"""
+
+
 def parquet_relation(path: str) -> str:
-    """A Parquet file or folder as SQL names it. Its files are listed anew for every query."""
-    return f"parquet.`{path}`"
+    """A Parquet file or folder as SQL names it. Every query finds its files and columns anew."""
+    return f"parquet.`{path}` WITH (mergeSchema = true)"
 
 
 def row_counts(spark: SparkSession, views: Iterable[str]) -> DataFrame:

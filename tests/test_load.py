@@ -64,11 +64,21 @@ def test_a_load_reports_what_became_of_every_series_and_entry(spark, loader_for)
     assert rows_of(report("quarantine"), "periodo", "reason") == [("Apr.2020", "month")]
     assert rows_of(report("outliers"), "periodo", "valor") == [("Mar.2020", 120.0)]
     warnings = report("findings").where("severity = 'warning'")
-    assert rows_of(warnings, "check_name", "indicador") == [
+    assert rows_of(warnings, "check_name", "subject") == [
+        ("absent_series", "ruled only"),
         ("duplicates", None),
-        ("missing_series", "ruled only"),
-        ("ranges", None),
-        ("ranges", "a"),
+        ("outliers", "a"),
+    ]
+    assert rows_of(report("series").drop("run_id")) == [
+        ("a", "Ene.2020", "fetched", 4, 2, 1, 110.0, 120.0, 115.0),
+        ("b", None, "failed", None, 0, 0, None, None, None),
+        ("c", None, "failed", None, 0, 0, None, None, None),
+    ]
+    assert rows_of(report("checklist"), "check_name", "ok", "message") == [
+        ("duplicados", False, "1 registros duplicados eliminados"),
+        ("estructura", True, "2 registros, 1 indicadores"),
+        ("nulos", True, "Sin valores nulos en columnas críticas"),
+        ("rangos", False, "1 valores fuera de rango"),
     ]
 
 
@@ -79,6 +89,9 @@ def test_a_second_incremental_load_succeeds_without_a_write(loader_for):
     record = loader.run()
     assert (record.estado, record.n_loaded, loader.table.version) == ("SUCCESS", 0, version)
     assert rows_of(loader.reports.read("run_log"), "n_loaded") == [(0,), (3,)]
+    assert rows_of(loader.reports.read("series"), "n_received", "registros") == [(0, None), (3, 3)]
+    assert loader.reports.read("checklist").count() == 8
+    assert loader.reports.spark.conf.get("spark.sql.adaptive.enabled") == "true"
 
 
 def test_loading_in_pieces_equals_loading_at_once(loader_for):
@@ -125,6 +138,7 @@ def test_an_unexpected_failure_is_reported_with_its_phase(loader_for):
     broken = loader.source.responses.withColumn("body", F.raise_error("made up").cast("string"))
     assert replace(loader, source=ArchiveSource(broken)).run().estado == "FAILED"
     assert rows_of(loader.reports.read("run_log"), "estado") == [("FAILED",)]
+    assert rows_of(loader.reports.read("series"), "outcome") == [("failed",)]
     [(error,)] = rows_of(loader.reports.read("errors"), "error")
     assert error.startswith("[extract]") and "made up" in error
 

@@ -8,6 +8,7 @@ import pytest
 
 from monthline import queries, schemas
 from monthline.operators.enrich import series_tails
+from monthline.operators.lookup import narrowed_to
 from monthline.operators.quality import flag_outliers
 from monthline.sources.dataset import Dataset
 from tests.support import frame
@@ -80,7 +81,9 @@ def test_an_appending_load_shuffles_only_the_end_of_each_series(spark, awkward_d
     assert re.search(r"WindowGroupLimit .* 2, Partial", plan_of(tails))
 
 
-def test_a_hot_series_is_split_when_rules_are_too_many_to_broadcast(spark, configure):
+@pytest.fixture
+def lopsided(spark, configure):
+    """Rows of which one series has a third, in a session that broadcasts nothing."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -89,9 +92,20 @@ def test_a_hot_series_is_split_when_rules_are_too_many_to_broadcast(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(90_000, numPartitions=8).selectExpr(
+    return spark.range(90_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 'hot', string(id % 5000)) AS indicador", "rand(1) AS valor"
     )
-    flagged = flag_outliers(rows, frame(spark, schemas.RANGE_RULES, [("hot", 2.0, 3.0)]))
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_narrowing_picks_the_same_rows_with_and_without_a_broadcast(lopsided, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    narrowed = narrowed_to(lopsided, lopsided.where("indicador IN ('hot', '1')"))
+    assert narrowed.toArrow().num_rows == 30_012
+    assert ("skew=true" if threshold == "-1" else "BroadcastHashJoin") in plan_of(narrowed)
+
+
+def test_a_hot_series_is_split_when_rules_are_too_many_to_broadcast(spark, lopsided):
+    flagged = flag_outliers(lopsided, frame(spark, schemas.RANGE_RULES, [("hot", 2.0, 3.0)]))
     assert sum(flagged.toArrow()["is_outlier"].to_pylist()) == 30_000
     assert "skew=true" in plan_of(flagged)

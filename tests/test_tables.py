@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from monthline import schemas, storage
 from monthline.operators.enrich import series_tails
+from monthline.operators.merge import merge_rows
 from monthline.plans import backlog
 from monthline.plans.maintenance import backfill_derived
 from monthline.plans.recovery import LoadStopped, StoppingFactTable
+from monthline.sources import facts as fact_tables
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import ConstraintError, FactTable
-from monthline.sources.tables import ParquetTable
+from monthline.sources.tables import ParquetTable, SeriesTable
 from tests.support import STAMP, facts_of, frame, rows_of, staged_of
 
 LATER = datetime(2026, 2, 1)
@@ -115,18 +117,62 @@ def test_extending_equals_upserting_later_months(spark, tmp_path):
     history = facts_of(spark, a=[1.0, 2.0, *[...] * 20, 4.0, None], b=[8.0])
     later = [(name, month, 5.0) for name in "abc" for month in ("Dic.2022", "Abr.2023")]
     extended, upserted = (FactTable(spark, str(tmp_path / n)).copy_from(history) for n in "xy")
-    extended.extend(batch_of(spark, *later), series_tails(history))
+    extended.extend(batch_of(spark, *later), len(later))
     upserted.upsert(batch_of(spark, *later), derive=True)
     assert rows_of(extended.read()) == rows_of(upserted.read())
 
 
-def test_only_years_with_updates_are_rewritten(spark, table):
-    before = set(table.read().inputFiles())
-    table.upsert(batch_of(spark, ("a", "Nov.2020", 3.0), ("a", "Ene.2021", 4.0)))
-    [kept] = before & set(table.read().inputFiles())
-    assert "part=2020" in kept
-    [replaced] = table.unused_folders()
-    assert "load=v1-" in replaced and replaced.endswith("part=2021")
+def test_revising_one_series_merges_no_other_and_rewrites_one_partition(spark, path, monkeypatch):
+    history = facts_of(spark, **{f"s{n}": [1.0] * 12 for n in range(4_000)})
+    table, merged = FactTable(spark, path).copy_from(history), []
+
+    def watched(batch, new_ids, stored, counters, history):
+        merged.extend(rows_of(stored.union(history), "indicador"))
+        return merge_rows(batch, new_ids, stored, counters, history)
+
+    monkeypatch.setattr(fact_tables, "merge_rows", watched)
+    table.upsert(batch_of(spark, ("s7", "Mar.2020", 4.0)), derive=True)
+    retired, written = table.rewritten_since(1)
+    assert merged == [("s7",)] * 12 and len(table.unused_folders()) == 1
+    assert retired.count() == written.count() < 48_000 / 6
+    assert table.read().selectExpr("count(*)", "sum(valor)").first() == (48_000, 48_003)
+
+    table.upsert(batch_of(spark, ("s8", "Ene.2021", 4.0)), derive=True)
+    assert [rows.count() for rows in table.rewritten_since(2)] == [0, 1]
+
+
+def test_a_series_is_found_in_partitions_of_every_fineness(spark, path):
+    table = SeriesTable(spark, path, {"indicador": "string", "turn": "int"})
+
+    def rows(turn, step=1):
+        return spark.range(0, 200, step).selectExpr("string(id) AS indicador", f"{turn} AS turn")
+
+    for turn, n_added in enumerate([0, 5_000, 300_000]):
+        table.commit(rows(turn), n_added=n_added)
+    assert len({part.bit_length() for part in table.partitions}) == 3
+    table.replace(rows(9, step=70), ["indicador"])
+    turns = {n: range(3) if n % 70 else [9] for n in range(200)}
+    assert rows_of(table.read()) == sorted((str(n), turn) for n in turns for turn in turns[n])
+
+
+def test_saved_tails_follow_every_write_and_need_no_fact_file(spark, table, path, monkeypatch):
+    table.tails()
+    for write in (
+        lambda: table.extend(batch_of(spark, ("a", "Feb.2021", 3.0), ("b", "Ene.2020", 4.0)), 2),
+        lambda: table.upsert(batch_of(spark, ("a", "Feb.2021", None), ("c", "Ene.2020", 5.0))),
+        lambda: backfill_derived(table),
+    ):
+        write()
+        reopened = FactTable(spark, path)
+        monkeypatch.setattr(reopened, "read", None)
+        assert rows_of(reopened.tails()) == rows_of(series_tails(table.read()))
+
+
+def test_tails_that_a_stopped_load_left_are_rebuilt(spark, table, path):
+    before = rows_of(table.tails())
+    with pytest.raises(LoadStopped):
+        StoppingFactTable(spark, path).extend(batch_of(spark, ("a", "Feb.2021", 3.0)), 1)
+    assert rows_of(FactTable(spark, path).tails()) == before
 
 
 @pytest.mark.parametrize(
@@ -151,7 +197,7 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, table, path):
     with pytest.raises(LoadStopped):
         StoppingFactTable(spark, path).upsert(batch)
     reopened = FactTable(spark, path)
-    assert rows_of(reopened.read()) == rows_of(spark.sql(reopened.live_sql())) == rows_of(before)
+    assert rows_of(reopened.read()) == rows_of(spark.table(reopened.as_view())) == rows_of(before)
     reopened.upsert(batch)
     assert rows_of(reopened.read(), "id", "valor") == [(1, 1.0), (2, 5.0), (3, 6.0)]
     assert rows_of(before, "valor") == [(1.0,), (2.0,)]
@@ -168,8 +214,8 @@ def test_compaction_keeps_the_rows_and_the_next_id(spark, table):
     for month in ("Feb.2021", "Mar.2021"):
         table.upsert(batch_of(spark, ("a", month, 3.0)))
     before = rows_of(table.read())
-    table.compact([2021])
-    assert (rows_of(table.read()), len(table.version.folders), table.last_id()) == (before, 2, 4)
+    table.compact(table.partitions)
+    assert (rows_of(table.read()), len(table.version.folders), table.last_id()) == (before, 1, 4)
 
 
 def test_the_slower_of_two_writers_fails(spark, table, path):
@@ -194,7 +240,7 @@ def test_a_table_can_gain_columns_in_place_but_not_lose_them(spark, path):
     FactTable(spark, path, schemas.PLAIN_FACTS).copy_from(facts_of(spark, a=[1.0]))
     widened = FactTable(spark, path)
     widened.upsert(batch_of(spark, ("a", "Feb.2020", 2.0)), derive=True)
-    for rows in (widened.read(), spark.sql(widened.live_sql())):
+    for rows in (widened.read(), spark.table(widened.as_view())):
         assert rows_of(rows, "id", "variacion_pct") == [(1, None), (2, 100.0)]
     with pytest.raises(ValueError, match="variacion_pct"):
         FactTable(spark, path, schemas.PLAIN_FACTS).upsert(batch_of(spark, ("a", "Ene.2020", 3.0)))
