@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from monthline import schemas
 from monthline.concurrency import side_jobs
 from monthline.operators.series import EXCHANGE_RATE, usable
-from monthline.plans import backlog, maintenance
+from monthline.plans import backlog, importing, maintenance
 from monthline.plans.load import Loader, LoadOptions
 from monthline.plans.recovery import catch_up
 from monthline.plans.report import RUN_COUNTS, Reports
@@ -16,6 +16,7 @@ from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.publisher import ArchiveSource
 from monthline.storage import checkpoint, work_folder
+from monthline.views.copies import ReportingTables
 
 
 def _loader(data: Dataset, history: DataFrame | None) -> Loader:
@@ -79,6 +80,36 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.reports.read("run_log").select("estado", *RUN_COUNTS)
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default load's saved report on each catalog series: mark, entries and batch figures."""
+    data = Dataset(spark, data_dir)
+    loader = _loader(data, data.facts)
+    loader.run(LoadOptions(loaded_at=LOADED_AT))
+    return loader.reports.read("series").drop("run_id")
+
+
+def import_plain_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new fact table from the five base columns of all stored and staged rows, as one batch."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "import")
+    rows = data.facts.select(*schemas.BATCH).union(data.staged.select(*schemas.BATCH))
+    table = FactTable(spark, f"{folder}/facts")
+    importing.import_rows(table, rows, data.rules, importing.newest_first(), f"{folder}/report")
+    return table.read()
+
+
+def refresh_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the written wide, annual and outlier tables that the usable backlog changes."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark, "reporting")
+    table = FactTable(spark, f"{folder}/facts").copy_from(data.facts)
+    copies = ReportingTables(f"{folder}/copies", table, data.catalog, data.rules)
+    with side_jobs(spark) as submit:
+        submit(copies.build)
+        batch = checkpoint(backlog.backlog_batch(usable(data.staged), LOADED_AT))
+    table.upsert(batch)
+    copies.refresh()
+    return copies.changes().read().drop("facts_version")
+
+
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the staged backlog is merged in, with what happened to each row."""
     data, folder = Dataset(spark, data_dir), work_folder(spark, "merge")

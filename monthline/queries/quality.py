@@ -6,15 +6,19 @@ from monthline import schemas
 from monthline.operators import constraints, dedup, quality, reports, validation
 from monthline.plans.backlog import log_runs
 from monthline.sources.dataset import Dataset
-from monthline.storage import work_folder
+from monthline.storage import work_folder, write_and_read
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that pass the gate before a load. The findings are written beside them."""
-    data = Dataset(spark, data_dir)
-    outcome = validation.validate(_staged_as_written(data), data.rules)
-    outcome.findings().write.parquet(work_folder(spark, "findings"))
-    return outcome.rows.select(*schemas.STAGED_ROWS, "is_outlier")
+    rows, _ = _validated(Dataset(spark, data_dir))
+    return rows.select(*schemas.STAGED_ROWS, "is_outlier")
+
+
+def validation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written findings of that gate: critical faults, warnings and the figures per series."""
+    _, findings = _validated(Dataset(spark, data_dir))
+    return findings.drop("message")
 
 
 def table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +90,11 @@ def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("run_id", "indicador", "n_rows", "minimo", "maximo", "promedio")
 
 
+def _validated(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    outcome = validation.validate(_staged_as_written(data), data.rules)
+    return outcome.rows, write_and_read(outcome.findings(), work_folder(data.spark, "findings"))
+
+
 def _staged_as_written(data: Dataset) -> DataFrame:
     """A declared schema would fill in any column that the input lacks, and so hide that fault."""
     return data.spark.read.parquet(data.path("staged_rows"))

@@ -41,3 +41,9 @@ def test_a_stop_in_mid_write_leaves_no_trace(spark, data_dir):
     assert [row_id for row_id, _ in by_id] == list(range(1, len(by_id) + 1))
     load_numbers = [int(month[-4:]) // 2 for _, month in by_id]
     assert load_numbers == sorted(load_numbers)
+
+
+def test_imported_rows_are_as_stated_and_numbered_from_one(spark, data_dir):
+    table = loads.import_plain_batch(spark, data_dir).toArrow()
+    assert_same(table.drop_columns("id"), stated(data_dir, "imported_rows"))
+    assert sorted(table["id"].to_pylist()) == list(range(1, len(table) + 1))

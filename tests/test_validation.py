@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from monthline import schemas
 from monthline.operators.validation import ValidationError, check_structure, validate
-from tests.support import frame, rows_of, staged_of
+from monthline.plans.importing import import_rows, newest_first
+from monthline.sources.facts import FactTable
+from tests.support import STAMP, frame, rows_of, staged_of
 
 
 @pytest.fixture
@@ -22,7 +24,8 @@ def test_exactly_ten_percent_nulls_warn_and_more_refuse_only_that_batch(spark, r
     nulls = outcome.findings().where("check_name = 'nulls'")
     assert rows_of(nulls, "run_id", "severity", "n") == [(2, "warning", 1), (3, "critical", 2)]
     assert rows_of(outcome.rows.groupBy("run_id").agg(F.count("valor"))) == [(1, 10), (2, 9)]
-    assert outcome.findings().where("run_id = 3 AND indicador IS NOT NULL").isEmpty()
+    refused = outcome.findings().where("run_id = 3")
+    assert rows_of(refused, "check_name") == [("nulls",), ("structure",)]
     with pytest.raises(ValidationError, match="2 rows have no valor"):
         outcome.require_passed()
 
@@ -37,14 +40,13 @@ def test_duplicates_go_outliers_stay_and_both_are_reported(spark, rules):
         (1e9, False, 1),
     ]
     findings = outcome.findings()
-    assert rows_of(findings.where("severity = 'warning'"), "check_name", "indicador", "n") == [
+    assert rows_of(findings.where("severity = 'warning'"), "check_name", "subject", "n") == [
+        ("absent_series", "prices", 0),
         ("duplicates", None, 1),
-        ("missing_series", "prices", 0),
-        ("ranges", None, 1),
-        ("ranges", "rate", 1),
+        ("outliers", "rate", 1),
     ]
-    statistics = findings.where("check_name = 'statistics'")
-    assert rows_of(statistics, "indicador", "n", "minimo", "maximo", "promedio") == [
+    statistics = findings.where("check_name = 'stats'")
+    assert rows_of(statistics, "subject", "n", "minimo", "maximo", "promedio") == [
         ("rate", 2, 5.0, 999.0, 502.0),
         ("unruled", 1, 1e9, 1e9, 1e9),
     ]
@@ -60,3 +62,30 @@ def test_a_missing_column_is_critical(spark, rules):
     assert rows_of(check_structure(staged), "severity") == [("critical",)]
     with pytest.raises(ValidationError, match="lacks columns: valor"):
         validate(staged, rules).require_passed()
+
+
+def test_a_critical_finding_is_the_last_of_its_batch(spark, rules):
+    batch = [(None, "x", 1.0), *[("rate", None, None)] * 2, *ten_rows(0)]
+    findings = validate(staged_of(spark, batch), rules).findings()
+    expected = [(None, "info", 13), ("indicador", "warning", 1), ("periodo", "critical", 2)]
+    assert rows_of(findings, "subject", "severity", "n") == expected
+
+
+def test_five_plain_columns_are_one_batch_in_the_order_asked_for(spark, rules):
+    rows = frame(spark, schemas.BATCH, [("rate", "Ene.2020", value) for value in (4.0, 3.0, 5.0)])
+    for order, kept in [(None, 4.0), ("valor", 3.0), (-F.col("valor"), 5.0)]:
+        assert rows_of(validate(rows, rules, order).require_passed(), "valor") == [(kept,)]
+
+
+def test_an_import_keeps_the_newest_and_sets_aside_what_does_not_fit(spark, rules, tmp_path):
+    rows = [("rate", "Ene.2020", 2.0), ("rate", "x" * 21, 1.0), ("rate", "Feb.2020", 1.0)]
+    rows += [("rate", "Feb.2020", value, "title", STAMP) for value in (9.0, 3.0)]
+    batch, table = frame(spark, schemas.BATCH, rows), FactTable(spark, f"{tmp_path}/facts")
+    import_rows(table, batch.drop("valor"), rules, newest_first(), f"{tmp_path}/refused")
+    assert table.read().isEmpty()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/refused/findings"), "severity") == [("critical",)]
+
+    import_rows(table, batch, rules, newest_first(), f"{tmp_path}/report")
+    assert rows_of(table.read(), "id", "valor", "variacion_pct") == [(1, 2.0, None), (2, 3.0, 50.0)]
+    set_aside = spark.read.parquet(f"{tmp_path}/report/quarantine")
+    assert rows_of(set_aside, "reason") == [("long_periodo",)]

@@ -8,6 +8,7 @@ from monthline.operators.requests import stored_marks
 from monthline.queries import views
 from monthline.sources.facts import FactTable
 from monthline.views import definitions
+from monthline.views.copies import KEYS, ReportingTables
 from monthline.views.definitions import evaluate
 from monthline.views.publish import ViewOptions, parquet_relation, publish, row_counts
 from tests.support import assert_same, facts_of, frame, rows_of, stated
@@ -102,22 +103,69 @@ def test_evaluating_a_view_leaves_its_input_cached(year):
     year.unpersist()
 
 
-@pytest.mark.parametrize("database", [None, "default"])
-def test_published_views_follow_later_loads(spark, tmp_path, year, database):
-    lookups = {
+@pytest.fixture
+def lookups(spark, tmp_path):
+    """The relations of a catalog and its rules."""
+    tables = {
         "catalog": frame(spark, schemas.SERIES_CATALOG, [("a", "C", "economy", "reservas")]),
         "rules": frame(spark, schemas.RANGE_RULES, [("a", 50.0, 500.0)]),
     }
-    for name, rows in lookups.items():
+    for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / name))
+    return [parquet_relation(tmp_path / name) for name in tables]
+
+
+@pytest.mark.parametrize("database", [None, "default"])
+def test_published_views_follow_later_loads_and_layouts(spark, tmp_path, year, lookups, database):
     path = str(tmp_path / "facts")
-    facts = f"({FactTable(spark, path).copy_from(year).live_sql()})"
-    names = publish(spark, facts, *(parquet_relation(tmp_path / n) for n in lookups), database)
+    older = FactTable(spark, path, schemas.PLAIN_FACTS)
+    older.create()
+    names = publish(spark, older.as_view(database), *lookups, database)
 
     def counts():
         by_view = dict(rows_of(row_counts(spark, names)))
         return [by_view[name] for name in names]
 
+    assert counts() == [0] * 8
+    older.upsert(year)
     assert counts() == [12, 12, 12, 0, 0, 12, 0, 1]
-    FactTable(spark, path).upsert(facts_of(spark, a=[...] * 11 + [1.0, 2.0]))
+    table = FactTable(spark, path)
+    table.upsert(facts_of(spark, a=[...] * 11 + [1.0, 2.0]), derive=True)
     assert counts() == [13, 13, 13, 0, 0, 13, 2, 1]
+    long = spark.table(names[1])
+    assert rows_of(long.where("id > 11"), "id", "variacion_pct") == [(12, -99.375), (13, 100.0)]
+    assert table.unused_folders() and set(long.inputFiles()) == set(table.read().inputFiles())
+
+
+def test_views_over_a_plain_folder_show_columns_that_later_files_add(spark, tmp_path, lookups):
+    path, facts = str(tmp_path / "facts"), enrich_facts(facts_of(spark, a=[100.0, 150.0]))
+    facts.where("id = 1").select(*schemas.PLAIN_FACTS).write.parquet(path)
+    publish(spark, parquet_relation(path), *lookups)
+    facts.where("id = 2").write.mode("append").parquet(path)
+    derived = rows_of(spark.table("vw_indicadores_long"), "variacion_pct", "media_movil_3m")
+    assert derived == [(None, None), (50.0, 125.0)]
+
+
+def test_refreshed_copies_equal_new_ones_and_list_what_changed(spark, tmp_path):
+    catalog = frame(spark, schemas.SERIES_CATALOG, [("a", "C", "e", "reservas"), ("b", "C", "e")])
+    rules = frame(spark, schemas.RANGE_RULES, [("a", 0.0, 10.0)])
+    history = facts_of(spark, a=[99.0, 1.0], b=[1.0, 1.0], c=[1.0])
+    table = FactTable(spark, f"{tmp_path}/facts").copy_from(history)
+    copies, fresh = (ReportingTables(f"{tmp_path}/{n}", table, catalog, rules) for n in "xy")
+    copies.build()
+    table.upsert(facts_of(spark, a=[5.0, 1.0], b=[..., 2.0], c=[1.0]))
+    table.upsert(facts_of(spark, 2021, a=[77.0]))
+    for _ in range(2):
+        copies.refresh()
+    fresh.build()
+    for name in KEYS:
+        assert_same(copies.table(name).read(), fresh.table(name).read())
+    assert rows_of(copies.changes().read().drop("facts_version")) == [
+        ("annual_stats", "a", "2020", "update"),
+        ("annual_stats", "a", "2021", "insert"),
+        ("annual_stats", "b", "2020", "update"),
+        ("outlier_rows", "a", "Ene.2020", "delete"),
+        ("outlier_rows", "a", "Ene.2021", "insert"),
+        ("pivot_wide", "e", "Ene.2020", "update"),
+        ("pivot_wide", "e", "Ene.2021", "insert"),
+    ]
