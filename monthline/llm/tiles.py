@@ -18,6 +18,8 @@ from monthline.session import task_count
 from monthline.storage import materialize
 
 SLICE_ROWS = 1_024
+# A middling bucket gets up to this many smaller slices, so that it too is spread over many tasks.
+EARLY_SLICES = 8
 CHUNK_PAIRS = 1 << 15
 
 # Given some members, returns a function from two arrays of their positions to the linked pairs.
@@ -29,7 +31,9 @@ def link_members(members: DataFrame, matcher: Matcher, slice_rows: int = SLICE_R
 
     ``members`` has a long ``bucket``, a ``node`` of any ordered type, and what the matcher reads.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    full = F.count("*") / slice_rows
+    n_slices = F.ceil(F.greatest(full, F.least(full, F.lit(1)) * EARLY_SLICES))
+    sizes = members.groupBy("bucket").agg(n_slices.alias("n_slices"))
     crowded = materialize(sizes.where("n_slices > 1"))
     tiled = (
         members.join(crowded, "bucket", "left")
