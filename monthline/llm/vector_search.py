@@ -28,6 +28,8 @@ from monthline.storage import materialize
 N_PIVOTS = 32
 PIVOT_SAMPLE = 1_024
 BLOCK_ROWS = 16_384
+# So many candidates at most are scored at once, which keeps them in the processor's cache.
+BATCH_ROWS = 2_048
 
 _LONG = np.iinfo(np.int64)
 
@@ -132,18 +134,23 @@ def _search_cell(cell: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     n = cell["query"].null_count
     ids, vectors = cell["vec_id"].to_numpy(), _matrix(cell["vector"])
     squares = np.square(vectors, dtype=float).sum(axis=1)
-    vectors = vectors.astype(_exact_type(squares.max()))
+    # Fetching a candidate costs more than scoring it, so they are held in the fewest bytes.
+    vectors = vectors.astype(np.min_scalar_type(np.minimum(vectors, ~vectors).min(initial=-1)))
+    exact = _exact_type(squares.max())
     distances = _matrix(cell["distances"])
     by_pivot = np.ascontiguousarray(distances[:n].T)
-    rounding = 1e-6 * float(distances.max())
+    rounding, half_squares = 1e-6 * float(distances.max()), squares * (0.5 + 1e-9)
 
     found = [np.empty((4, 0), np.int64)]
     for row, query in enumerate(cell["query"][n:].to_pylist(), n):
-        apart = (_greatest_difference(by_pivot, distances[row]) - rounding).clip(min=0)
-        ceilings = ((squares[:n] + squares[row]) * (1 + 1e-9) - apart**2) / 2
-        allowed = np.flatnonzero(ids[:n] != ids[row]) if skip_own_id else np.arange(n)
-        best, scores = best_by_ceiling(allowed, ceilings, partial(_scores, vectors, row), k)
-        found.append(np.broadcast_arrays(ids[row], query, ids[best], scores))
+        apart = _lower_bounds(by_pivot, distances[row], rounding)
+        ceilings = half_squares[:n] + half_squares[row] - 0.5 * apart * apart
+        skipped = (ids[:n] == ids[row]) & skip_own_id
+        wanted = k + np.count_nonzero(skipped)
+        score = partial(_scores, vectors, vectors[row].astype(exact))
+        best, scores = best_by_ceiling(ceilings, score, wanted)
+        kept = np.flatnonzero(~skipped[best])[:k]
+        found.append(np.broadcast_arrays(ids[row], query, ids[best[kept]], scores[kept]))
     return pa.table(list(np.hstack(found)), ["query_id", "query", "vec_id", "score"])
 
 
@@ -154,34 +161,47 @@ def _exact_type(greatest_square: float) -> type:
     return np.float64 if greatest_square < 2**52 else object
 
 
-def _greatest_difference(by_pivot: np.ndarray, own: np.ndarray) -> np.ndarray:
-    greatest = np.zeros(by_pivot.shape[1], by_pivot.dtype)
+def _lower_bounds(by_pivot: np.ndarray, own: np.ndarray, rounding: float) -> np.ndarray:
+    """Each candidate's greatest difference to the query over the pivots, less any rounding."""
+    greatest = np.full(by_pivot.shape[1], rounding, by_pivot.dtype)
+    difference = np.empty_like(greatest)
     for others, distance in zip(by_pivot, own):
-        np.maximum(greatest, np.abs(others - distance), out=greatest)
-    return greatest.astype(float)
+        np.abs(np.subtract(others, distance, out=difference), out=difference)
+        np.maximum(greatest, difference, out=greatest)
+    return greatest.astype(float) - rounding
 
 
-def _scores(vectors: np.ndarray, query: int, rows: np.ndarray) -> np.ndarray:
-    products = vectors.take(rows, axis=0) @ vectors[query]
-    return products.clip(_LONG.min, _LONG.max).astype(np.int64)
+def _scores(vectors: np.ndarray, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    products = vectors.take(rows, axis=0).astype(query.dtype) @ query
+    if products.dtype == object:
+        products = products.clip(_LONG.min, _LONG.max)
+    return products.astype(np.int64)
 
 
 def best_by_ceiling(
-    waiting: np.ndarray, ceilings: np.ndarray, score: Callable[[np.ndarray], np.ndarray], k: int
+    ceilings: np.ndarray, score: Callable[[np.ndarray], np.ndarray], k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` of the waiting positions and their scores, ties going to the lower position.
+    """The best ``k`` rows and their scores, ties going to the lower row.
 
-    Positions are scored in growing batches by falling ceiling, while any can still enter.
+    Ceilings are rounded up to 256 levels, which sort in linear time. Rows are then scored in
+    batches from the highest level down, until the next level is below the k-th best score.
     """
-    best, scores, batch = waiting[:0], np.empty(0, np.int64), 4 * k
-    while len(waiting):
-        order = np.argpartition(-ceilings[waiting], min(batch, len(waiting) - 1))
-        chosen, waiting = waiting[order[:batch]], waiting[order[batch:]]
-        best, scores = np.concatenate([best, chosen]), np.concatenate([scores, score(chosen)])
-        if len(best) >= k:
-            bar = np.partition(scores, -k)[-k]
-            best, scores = best[scores >= bar], scores[scores >= bar]
-            waiting = waiting[ceilings[waiting].clip(min=_LONG.min) >= bar]
-        batch *= 4
-    order = np.lexsort((best, ~scores))[:k]
-    return best[order], scores[order]
+    ceilings = np.maximum(ceilings, _LONG.min)
+    top = ceilings.max(initial=0)
+    step = (top - ceilings.min(initial=top - 1)) / 255 or 1
+    levels = ((top - ceilings) * (1 / step)).astype(np.uint8)
+    rows = levels.argsort(kind="stable")
+
+    best, scores, bar = rows[:0], np.empty(0, np.int64), _LONG.min
+    start, batch = 0, 4 * k
+    while start < len(rows) and top - (levels[rows[start]] - 0.01) * step >= bar:
+        chosen = rows[start : start + batch]
+        chosen = chosen[ceilings.take(chosen) >= bar]
+        entering = np.flatnonzero((found := score(chosen)) >= bar)
+        best, scores = np.append(best, chosen[entering]), np.append(scores, found[entering])
+        leading = np.lexsort((best, ~scores))[:k]
+        best, scores = best[leading], scores[leading]
+        if len(best) == k:
+            bar = scores[-1]
+        start, batch = start + batch, min(4 * batch, BATCH_ROWS)
+    return best, scores

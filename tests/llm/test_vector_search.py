@@ -38,7 +38,7 @@ def test_scoring_stops_once_no_ceiling_reaches_the_best():
         scored.extend(rows)
         return scores[rows]
 
-    _, best = best_by_ceiling(np.arange(10_000), scores + 50.0, score, 3)
+    _, best = best_by_ceiling(scores + 50.0, score, 3)
     assert best.tolist() == [9_999, 9_998, 9_997] and len(scored) < 100
 
 
