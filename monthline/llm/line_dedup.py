@@ -8,7 +8,8 @@ another in an index have their text shuffled, to be verified by a banded bit-par
 Li, Deng, Wang and Feng, "Pass-Join: A Partition-based Method for Similarity Joins" (2011).
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,12 @@ def remove_repeated_lines(
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
     lines = _lines(docs)
+    # With a plain number as the first key, the aggregation's sort rarely compares whole rows.
     distinct = materialize(
         _with_index_keys(lines, max_edits, min_chars)
-        .groupBy("digest", "keys")
+        .groupBy("digest.high", "digest", "keys")
         .agg(F.min("place").alias("node"), F.count("*").alias("copies"))
+        .drop("high")
     )
     edges = link_members(
         _bucket_members(distinct, lines, max_edits), partial(_verifier, max_edits), slice_rows
@@ -78,21 +81,24 @@ def remove_repeated_lines(
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every ``line`` that is not blank, with its ``place`` and a 128-bit ``digest``."""
+    line = F.col("line")
+    # Trimming walks the whole line, so it is spared where there is nothing to trim.
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    trimmed = F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
+    halves = F.xxhash64(line).alias("high"), F.xxhash64(F.lit(1), line).alias("low")
     return (
         docs.select(evaluated(key=document_key(), lines=F.split("text", "\n")))
         .select("key", F.posexplode("lines").alias("line_no", "line"))
-        .select(
-            F.struct("key", "line_no").alias("place"),
-            evaluated(line=F.btrim("line", F.lit(_BLANKS))),
-        )
+        .select(F.struct("key", "line_no").alias("place"), evaluated(line=trimmed))
         .where("line != ''")
-        .withColumn("digest", F.struct(F.xxhash64("line"), F.xxhash64(F.lit(1), "line")))
+        .withColumn("digest", F.struct(*halves))
     )
 
 
 def _with_index_keys(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """Add ``keys``: first those of the line's own segments, then those that it only probes."""
-    sized = lines.select("*", evaluated(length=F.length("line"))).withColumns(
+    measures = evaluated(length=F.length("line"), utf8=F.col("line").cast("binary"))
+    sized = lines.select("*", measures).withColumns(
         {
             "width": _segment_width(F.col("length"), max_edits),
             "narrower": _segment_width(F.col("length") - max_edits, max_edits),
@@ -129,7 +135,12 @@ def _segment_width(length: Column, max_edits: int) -> Column:
 def _segment_key(width: Column, number: int, shift: int, max_edits: int) -> Column:
     """The last segment also takes what rounding leaves over, and is known by its end."""
     start = -width if number == max_edits else number * width + shift + 1
-    return F.xxhash64(width, F.lit(number), F.substring("line", start, width))
+    by_byte, by_character = (
+        F.xxhash64(width, F.lit(number), F.substring(text, start, width))
+        for text in ("utf8", "line")
+    )
+    # For ASCII the two agree, and bytes are found without walking the line.
+    return F.when(F.length("utf8") == F.col("length"), by_byte).otherwise(by_character)
 
 
 def _bucket_members(distinct: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
