@@ -25,6 +25,8 @@ MIN_MARGIN = 0.01
 LEVEL = 6
 # A text is compressed piece by piece. In one go, a long one would mostly refer back to itself.
 PIECE_BYTES = 1_024
+# Zstandard stores a tiny input as it is and seeks no match in its last bytes, so pieces are padded.
+PADDING = bytes(32)
 
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -83,7 +85,7 @@ def _classifier(dictionaries: Mapping[str, bytes], min_margin: float) -> Callabl
             return UNDETERMINED, 0.0, not has_letters
         data = _normalised(text)
         step = math.ceil(len(data) / math.ceil(len(data) / PIECE_BYTES))
-        pieces = [data[start : start + step] for start in range(0, len(data), step)]
+        pieces = [data[start : start + step] + PADDING for start in range(0, len(data), step)]
         sizes = sorted((_size(pieces, compress), lang) for lang, compress in compressors.items())
         runner_up = sizes[1][0] if len(sizes) > 1 else _size(pieces, plain)
         margin = max(0.0, 1 - sizes[0][0] / runner_up)
