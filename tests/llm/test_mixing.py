@@ -65,7 +65,8 @@ def test_tempering_lifts_small_values_and_pools_the_unnamed(spark):
 
 
 def test_texts_with_the_same_key_term_share_a_topic(spark):
-    texts = ["Rivers and rivers and stones", "rivers stones", "of rivers " * 200_000, "a b", "", None]
+    texts = ["Rivers and rivers and stones", "rivers stones", "of rivers " * 200_000]
+    texts += ["a b", "", None]
     described = records(mixing.with_tokens_and_topic(with_clashes(documents(spark, texts))))
     assert [row["n_tokens"] for row in described] == [5, 2, 400_000, 2, 0, 0]
     assert [row["topic"] for row in described] == [described[0]["topic"]] * 3 + [None] * 3

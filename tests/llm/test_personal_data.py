@@ -40,14 +40,16 @@ def surrogates_of(row):
 
 
 def shape(text):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", re.sub("[а-я]", "я", text))))
+    for members in ("a-z", "A-Z", "0-9", "а-я"):
+        text = re.sub(f"[{members}]", members[0], text)
+    return text
 
 
 @pytest.mark.parametrize("name", ["phones", "cards", "others", "mails", "long"])
 def test_formats_stay_and_values_go(replaced, name):
     assert shape(replaced[name]["text"]) == shape(TEXTS[name])
     new = set(surrogates_of(replaced[name]))
-    assert new and all(value in replaced[name]["text"] and value not in TEXTS[name] for value in new)
+    assert new and all(each in replaced[name]["text"] and each not in TEXTS[name] for each in new)
 
 
 @pytest.mark.parametrize("name", ["clean", "empty", "null"])
@@ -56,7 +58,7 @@ def test_clean_texts_are_unchanged(replaced, name):
 
 
 def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(replaced):
-    full, dotted, foreign = (re.sub(r"\D", "", phone) for phone in surrogates_of(replaced["phones"]))
+    full, dotted, foreign = (re.sub(r"\D", "", each) for each in surrogates_of(replaced["phones"]))
     *name, phone = surrogates_of(replaced["again"])
     assert full == "1" + dotted == "1" + phone.replace("-", "") and foreign.startswith("44")
     assert name == surrogates_of(replaced["people"])[:2]
@@ -84,7 +86,8 @@ def test_names_stay_coreferent_where_they_stand_alone(replaced):
 
 def test_names_keep_their_script_and_gender(replaced):
     names = [name.lower() for name in surrogates_of(replaced["scripts"])]
-    for script, (woman, her_surname, man, his_surname) in [(CYRILLIC, names[:4]), (GREEK, names[4:])]:
+    for script, couple in [(CYRILLIC, names[:4]), (GREEK, names[4:])]:
+        woman, her_surname, man, his_surname = couple
         assert woman in script.female.split() and man in script.male.split()
         assert her_surname.endswith(tuple(script.feminine_endings.split()))
         assert his_surname.endswith(tuple(script.endings.split()))

@@ -31,7 +31,8 @@ def nodes_of(spark, prints):
 
 def test_fingerprints_and_groups_match_brute_force(spark):
     rng = random.Random(1)
-    texts = [None, "", " \t", "One", "É é\xa0x", "a b c", "A\x0bb\nc d e", "a " * 9, prose(rng, 70_000)]
+    texts = [None, "", " \t", "One", "É é\xa0x", "a b c", "A\x0bb\nc d e", "a " * 9]
+    texts.append(prose(rng, 70_000))
     for _ in range(8):
         words = prose(rng, 300).split()
         for _ in range(10):
@@ -79,7 +80,8 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     expected = [(None, "b"), (1, None), (3, "c"), (5, "A"), (6, "d")]
     assert [(row["doc_id"], row["text"]) for row in kept] == expected and clashes_survive(kept)
     groups = rows_of(near_duplicate_groups(docs), "doc_id", "component_id")
-    assert groups == [(None, None), (None, 5), (1, 1), (2, 1), (3, 3), (3, 3), (5, 5), (6, 5), (6, 6)]
+    assert groups[:2] == [(None, None), (None, 5)]
+    assert groups[2:] == [(1, 1), (2, 1), (3, 3), (3, 3), (5, 5), (6, 5), (6, 6)]
 
 
 def test_an_empty_table(spark):

@@ -30,7 +30,8 @@ def test_the_longest_fitting_rule_beats_the_others_and_the_list(spark):
     }
     listed = ["http://example.net/en/a?b", *["https://example.org/bad"] * 2, "example.net/", None]
     result = judged(spark, [*cases, *cases], listed, rules)
-    assert [(r["host"], r["path"], r["rule"], r["verdict"]) for r in result] == [*cases.values()] * 2
+    decided = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in result]
+    assert decided == [*cases.values()] * 2
     assert result[0]["listed"] and clashes_survive(result)
 
 
@@ -38,7 +39,7 @@ def test_spellings_of_a_url_share_a_canonical_form(spark):
     long = "x" * 200_000
     cases = {
         "HTTPS://me@WWW.Example.com.:443/a//b/./c/../?utm_source=x#top": "example.com/a/b",
-        "http://example.com:8080/%7Euser/%2f%zz?b=2&ref=x&a=%31": "example.com:8080/~user/%2F%zz?a=1&b=2",
+        "http://example.com:8080/%7Ea/%2f%zz?b=2&ref=x&a=%31": "example.com:8080/~a/%2F%zz?a=1&b=2",
         "http://example.com/../A?referee=1": "example.com/A?referee=1",
         "http://example.com/": "example.com",
         f"http://{long}/{long}": f"{long}/{long}",
