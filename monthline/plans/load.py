@@ -189,6 +189,9 @@ class _Run:
     def _transform(self, documents: DataFrame, submit: Submit) -> DataFrame:
         self.phase = "transform"
         submit(self._quarantine, documents)
+        if not self.options.only_appends:
+            # An adaptive plan forgets its partitioning, and documents are smaller than their rows.
+            documents = spread(documents, "indicador")
         stamps = {
             "pos": F.col("entry_pos"),
             "run_id": F.lit(self.record.run_id),

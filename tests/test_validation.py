@@ -83,7 +83,8 @@ def test_an_import_keeps_the_newest_and_sets_aside_what_does_not_fit(spark, rule
     batch, table = frame(spark, schemas.BATCH, rows), FactTable(spark, f"{tmp_path}/facts")
     import_rows(table, batch.drop("valor"), rules, newest_first(), f"{tmp_path}/refused")
     assert table.read().isEmpty()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/refused/findings"), "severity") == [("critical",)]
+    findings = spark.read.parquet(f"{tmp_path}/refused/findings")
+    assert rows_of(findings, "severity") == [("critical",)]
 
     import_rows(table, batch, rules, newest_first(), f"{tmp_path}/report")
     assert rows_of(table.read(), "id", "valor", "variacion_pct") == [(1, 2.0, None), (2, 3.0, 50.0)]
