@@ -58,9 +58,8 @@ def remove_repeated_lines(
         .agg(F.min("place").alias("node"), F.count("*").alias("copies"))
         .drop("high")
     )
-    edges = link_members(
-        _bucket_members(distinct, lines, max_edits), partial(_verifier, max_edits), slice_rows
-    )
+    members = _bucket_members(distinct, lines, max_edits)
+    edges = link_members(members, partial(_verifier, max_edits), slice_rows, early_slices=8)
     followers = connected_components(materialize(edges))
     classes = (
         filtered_join(distinct.drop("keys"), followers, "node", "left")

@@ -18,21 +18,23 @@ from monthline.session import task_count
 from monthline.storage import materialize
 
 SLICE_ROWS = 1_024
-# A middling bucket gets up to this many smaller slices, so that it too is spread over many tasks.
-EARLY_SLICES = 8
 CHUNK_PAIRS = 1 << 15
 
 # Given some members, returns a function from two arrays of their positions to the linked pairs.
 Matcher = Callable[[pa.Table], Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]
 
 
-def link_members(members: DataFrame, matcher: Matcher, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def link_members(
+    members: DataFrame, matcher: Matcher, slice_rows: int = SLICE_ROWS, early_slices: int = 1
+) -> DataFrame:
     """Edges (``one``, ``other``) that connect the nodes which the matcher links in any bucket.
 
     ``members`` has a long ``bucket``, a ``node`` of any ordered type, and what the matcher reads.
+    Where members are costly to compare, a middling bucket can be spread over several tasks too, in
+    up to ``early_slices`` smaller slices. Every further slice means more edges.
     """
     full = F.count("*") / slice_rows
-    n_slices = F.ceil(F.greatest(full, F.least(full, F.lit(1)) * EARLY_SLICES))
+    n_slices = F.ceil(F.greatest(full, F.least(full, F.lit(1)) * early_slices))
     sizes = members.groupBy("bucket").agg(n_slices.alias("n_slices"))
     crowded = materialize(sizes.where("n_slices > 1"))
     tiled = (
