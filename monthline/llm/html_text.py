@@ -39,7 +39,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     row by itself.
     """
     result = pa.struct({"title": pa.string(), "text": pa.string()})
-    rendered = packed(pages, page=for_each_value(lambda: render, result)("html"))
+    rendered = packed(pages, page=for_each_value(lambda: render, result)(F.make_valid_utf8("html")))
     return unpacked(rendered, title=F.col("page.title"), text=F.col("page.text"))
 
 

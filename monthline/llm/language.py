@@ -66,7 +66,8 @@ def identify(
     every other text is ``und`` too, but not rejected. Repeated rows get equal answers.
     """
     predict = for_each_value(partial(_classifier, dict(dictionaries), min_margin), _PREDICTION)
-    judged = packed(docs, answer=predict("text")).select("row", evaluated(answer=F.col("answer")))
+    answered = packed(docs, answer=predict(F.make_valid_utf8("text")))
+    judged = answered.select("row", evaluated(answer=F.col("answer")))
     return unpacked(judged, **{name: F.col("answer")[name] for name in _PREDICTION.names})
 
 

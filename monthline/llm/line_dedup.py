@@ -154,7 +154,7 @@ def _bucket_members(distinct: DataFrame, lines: DataFrame, max_edits: int) -> Da
         .agg(F.collect_set(F.struct("bucket", "is_segment")).alias("entries"))
     )
     texts = materialize(filtered_join(lines.selectExpr("place AS node", "line"), wanted, "node"))
-    return texts.select("node", "line", F.inline("entries"))
+    return texts.select("node", F.make_valid_utf8("line").alias("line"), F.inline("entries"))
 
 
 @shipped

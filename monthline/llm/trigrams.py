@@ -66,7 +66,7 @@ def build_index(docs: DataFrame, only: Collection[int] | None = None) -> DataFra
     saved for later searches needs every trigram; one for known queries needs ``only`` theirs.
     A null text is indexed as an empty one.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")))
+    texts = docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")))
     id_type = texts.schema[0].dataType.simpleString()
     schema = f"doc_ids array<{id_type}>, texts array<string>, postings map<int, array<int>>"
     return texts.mapInArrow(partial(_segments, None if only is None else sorted(only)), schema)
