@@ -7,9 +7,10 @@ lookup. See Putze, Sanders and Singler, "Cache-, Hash- and Space-Efficient Bloom
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from monthline.llm.skew import salted_join
 from monthline.storage import materialize
 
 WORDS = 8
@@ -41,17 +42,27 @@ class BloomFilter:
 
 
 def filtered_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", max_blocks: int = MAX_BLOCKS
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_blocks: int = MAX_BLOCKS,
+    copies: Column | None = None,
 ) -> DataFrame:
     """An exact inner or left join of wide or many ``rows`` to a narrower ``table``.
 
-    Possible hits go through a hash join, which removes the false positives. Both of its sides are
-    plain shuffles, so adaptive execution splits a hot key. A left join reads ``rows`` a second
-    time for the certain misses, which stay where they are.
+    Possible hits go through a salted hash join, which removes the false positives. Where the table
+    knows how many of the rows have each key, ``copies`` says so and spares a pass to count them. A
+    left join reads ``rows`` once more for the certain misses, which stay where they are.
     """
     table = materialize(table)
     probed = BloomFilter.of(table, key, max_blocks).probe(rows, key)
-    joined = probed.where("possible").join(table.hint("shuffle_hash"), key, how)
+    possible = probed.where("possible")
+    if copies is None:
+        sizes = possible.groupBy(key).count()
+    else:
+        sizes = table.select(key, copies.alias("count"))
+    joined = salted_join(possible, table, [key], sizes, how)
     if how == "left":
         joined = joined.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
     return joined.drop("possible")

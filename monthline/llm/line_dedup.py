@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.workers import shipped
-from monthline.llm.bloom import filtered_join
+from monthline.llm.bloom import BloomFilter, filtered_join
 from monthline.llm.edit_distance import within_edits
 from monthline.llm.rows import document_key, evaluated, packed, unpacked
 from monthline.llm.tiles import SLICE_ROWS, link_members
@@ -62,20 +62,21 @@ def remove_repeated_lines(
     edges = link_members(members, partial(_verifier, max_edits), slice_rows, early_slices=8)
     followers = connected_components(materialize(edges))
     classes = (
-        filtered_join(distinct.drop("keys"), followers, "node", "left")
+        filtered_join(distinct.drop("keys"), followers, "node", "left", copies=F.lit(1))
         .where("copies > 1 OR leader IS NOT NULL")
-        .selectExpr("digest", "coalesce(leader, node) AS kept", "leader IS NULL AS exact")
+        .selectExpr("digest", "copies", "coalesce(leader, node) AS kept", "leader IS NULL AS exact")
     )
     removal = F.expr(
         "struct(place.line_no, kept.key.doc_id AS kept_doc_id, kept.line_no AS kept_line_no, exact)"
     )
     removals = (
-        filtered_join(lines.select("digest", "place"), classes, "digest")
+        filtered_join(lines.select("digest", "place"), classes, "digest", copies=F.col("copies"))
         .where("place != kept")
         .groupBy("place.key")
-        .agg(F.sort_array(F.collect_set(removal)).alias("removed"))
+        .agg(F.sort_array(F.collect_set(removal)).alias("removed"), F.count("*").alias("n_lines"))
     )
-    return _rewritten(filtered_join(packed(docs, key=document_key()), removals, "key", "left"))
+    keyed, copies = packed(docs, key=document_key()), F.col("n_lines") / F.size("removed")
+    return _rewritten(filtered_join(keyed, removals, "key", "left", copies=copies))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -147,13 +148,19 @@ def _bucket_members(distinct: DataFrame, lines: DataFrame, max_edits: int) -> Da
     entries = distinct.select("node", F.posexplode("keys").alias("n", "bucket")).select(
         "node", "bucket", (F.col("n") <= max_edits).alias("is_segment")
     )
-    buckets = entries.groupBy("bucket").agg(F.expr("count(*) > 1 AND any(is_segment) AS shared"))
-    wanted = (
-        filtered_join(entries, buckets.where("shared").select("bucket"), "bucket")
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("n_entries"), F.bool_or("is_segment").alias("is_indexed")
+    )
+    shared = buckets.where("n_entries > 1 AND is_indexed").drop("is_indexed")
+    wanted = materialize(
+        filtered_join(entries, shared, "bucket", copies=F.col("n_entries"))
         .groupBy("node")
         .agg(F.collect_set(F.struct("bucket", "is_segment")).alias("entries"))
     )
-    texts = materialize(filtered_join(lines.selectExpr("place AS node", "line"), wanted, "node"))
+    probed = BloomFilter.of(wanted, "node").probe(lines.selectExpr("place AS node", "line"), "node")
+    # Repeated rows share their places, so their lines would all crowd into one slice of a bucket.
+    once = probed.where("possible").groupBy("node").agg(F.any_value("line").alias("line"))
+    texts = materialize(once.join(wanted, "node"))
     return texts.select("node", F.make_valid_utf8("line").alias("line"), F.inline("entries"))
 
 

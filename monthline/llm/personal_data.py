@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from monthline.llm.bloom import filtered_join
 from monthline.llm.names import SCRIPTS, Script
 from monthline.llm.rows import document_key, evaluated, packed, unpacked
+from monthline.llm.skew import salted_join
 from monthline.llm.surrogates import assign_surrogates
 from monthline.storage import materialize
 
@@ -51,21 +52,22 @@ def replace_personal_data(
     The key can be read from Spark's query plans, and the original values from the intermediate
     tables under ``spark.checkpoint.dir``. Guard both as you guard the input.
     """
-    found = materialize(_mentions(docs, scripts))
-    mention = F.col("mention")
-    mentions = (
-        found.select("key", F.posexplode("mentions").alias("n", "mention"))
+    mention, entity = F.col("mention"), ["kind", "value"]
+    mentions = materialize(
+        _mentions(docs, scripts)
+        .select("key", F.posexplode("mentions").alias("n", "mention"))
         .select("*", evaluated(kind=_kind(mention, scripts)))
         .withColumn("value", _canonical(mention))
     )
     surrogates = assign_surrogates(mentions, key, scripts)
     entry = F.struct("n", "mention", "kind", _written_like(mention).alias("surrogate"))
     changes = (
-        mentions.join(surrogates, ["kind", "value"])
+        salted_join(mentions, surrogates, entity, sizes=mentions.groupBy(entity).count())
         .groupBy("key")
-        .agg(F.sort_array(F.collect_set(entry)).alias("changes"))
+        .agg(F.sort_array(F.collect_set(entry)).alias("changes"), F.count("*").alias("n_mentions"))
     )
-    return _rewritten(filtered_join(packed(docs, key=document_key()), changes, "key", "left"))
+    keyed, copies = packed(docs, key=document_key()), F.col("n_mentions") / F.size("changes")
+    return _rewritten(filtered_join(keyed, changes, "key", "left", copies=copies))
 
 
 def _any_of(words: Sequence[str]) -> str:
@@ -100,7 +102,7 @@ def _mentions(docs: DataFrame, scripts: Sequence[Script]) -> DataFrame:
     return (
         docs.where(suspect)
         .select("doc_id", "text", evaluated(names=F.regexp_extract_all(names, F.lit("[^ -]+"), 0)))
-        .select(document_key().alias("key"), mentions.alias("mentions"))
+        .select(evaluated(key=document_key(), mentions=mentions))
     )
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from monthline.functions.workers import shipped
 from monthline.llm.bloom import filtered_join
 from monthline.llm.rows import document_key, for_each_value, packed, unpacked
+from monthline.llm.skew import salted_join
 from monthline.llm.tiles import SLICE_ROWS, link_members
 from monthline.operators.components import connected_components
 from monthline.storage import materialize
@@ -67,9 +68,9 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance)
     verdicts = grouped.groupBy("key", (F.col("key") == F.col("keeper")).alias("stays")).count()
     verdicts = materialize(verdicts.where("count > 1 OR NOT stays"))
-    keyed = packed(docs, key=document_key())
-    untouched = filtered_join(keyed, verdicts, "key", "left").where("stays IS NULL")
-    repeated = filtered_join(keyed, verdicts.where("stays"), "key")
+    keyed, copies = packed(docs, key=document_key()), F.col("count")
+    untouched = filtered_join(keyed, verdicts, "key", "left", copies=copies).where("stays IS NULL")
+    repeated = filtered_join(keyed, verdicts.where("stays"), "key", copies=copies)
     chosen = repeated.groupBy("key").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     return unpacked(untouched.select("row").union(chosen.select("row")))
 
@@ -107,12 +108,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     computed = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(document_key().alias("key"), computed))
     nulls_last = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("node")))
+    first, copies = F.min(nulls_last).alias("node"), F.count("*").alias("count")
+    nodes = materialize(rows.groupBy("fingerprint").agg(first, copies))
     leaders = connected_components(materialize(link_fingerprints(nodes, max_distance)))
     keepers = nodes.join(leaders, "node", "left").select(
         "fingerprint", F.coalesce("leader", "node")["key"].alias("keeper")
     )
-    return rows.join(keepers, "fingerprint")
+    return salted_join(rows, keepers, ["fingerprint"], sizes=nodes)
 
 
 @shipped
