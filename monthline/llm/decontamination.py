@@ -36,12 +36,17 @@ def find_overlaps(
     """What each document shares with a benchmark of ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (the words inside any window), ``item_ids`` and
-    ``spans`` (the runs of hit words, counted from 0, end exclusive). Rows that are equal in id and
-    text give one row. If the windows take more than ``broadcast_bytes``, they are broadcast in
-    parts of that size, each with its own scan of the documents.
+    ``spans`` (the runs of hit words, counted from 0, end exclusive). Every row gets one, by its own
+    text, even if its id is null or repeated. If the windows take more than ``broadcast_bytes``,
+    they are broadcast in parts of that size, each with its own scan of the documents.
     """
-    overlaps = _overlaps(docs, benchmark, width, broadcast_bytes)
-    return overlaps.select("key.doc_id", "n_words", "n_hit", "item_ids", "spans")
+    scanned, overlaps = _scan(docs, benchmark, width, broadcast_bytes)
+    return filtered_join(scanned, overlaps, "key", "left", copies=F.col("copies")).select(
+        "key.doc_id",
+        "n_words",
+        F.zeroifnull("n_hit").alias("n_hit"),
+        *(F.coalesce(name, F.array()).alias(name) for name in ("item_ids", "spans")),
+    )
 
 
 def remove_documents(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -66,9 +71,9 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> D
 
 
 def _with_spans(docs: DataFrame, benchmark: DataFrame, width: int) -> DataFrame:
-    hit = _overlaps(docs, benchmark, width, BROADCAST_BYTES).where("n_hit > 0")
-    keyed = packed(docs, key=document_key())
-    return filtered_join(keyed, hit.select("key", "spans"), "key", "left")
+    _, overlaps = _scan(docs, benchmark, width, BROADCAST_BYTES)
+    keyed, hit = packed(docs, key=document_key()), overlaps.select("key", "spans", "copies")
+    return filtered_join(keyed, hit, "key", "left", copies=F.col("copies"))
 
 
 def _words(text: Column) -> Column:
@@ -90,15 +95,16 @@ def _windows(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _hits(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per verified hit, and one more for each document so that none goes unreported."""
+    """A row per verified hit, and one without a hit at each document's end to report it by."""
     here = F.slice("words", F.col("start") + 1, "width")
     verified = F.col("window") == here
+    at_end = (F.col("start") == F.size("words")) & (F.col("width") == widths[0])
     return (
         docs.select(evaluated(key=document_key(), words=_words(F.col("text"))))
-        .withColumn("start", F.expr("explode(sequence(0, greatest(size(words) - 1, 0)))"))
+        .withColumn("start", F.expr("explode(sequence(0, size(words)))"))
         .withColumn("width", F.explode(F.lit(widths)))
         .join(F.broadcast(windows), F.xxhash64(here) == F.col("code"), "left")
-        .where((F.col("start") == 0) | verified)
+        .where(at_end | verified)
         .select(
             "key",
             F.size("words").cast("long").alias("n_words"),
@@ -108,7 +114,10 @@ def _hits(docs: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int) -> DataFrame:
+def _scan(
+    docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``key`` and ``n_words`` of every row, and the overlap of each key that is hit."""
     windows = materialize(_windows(benchmark, width))
     n_bytes, widths = windows.selectExpr(
         "sum(64 + 16 * (size(window) + size(item_ids))"
@@ -122,12 +131,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, width: int, broadcast_bytes
     def merged(arrays: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays)))).alias(arrays)
 
-    return (
+    copies = F.count("*") / F.size(F.collect_set("hit"))
+    overlaps = (
         reduce(DataFrame.unionByName, hits)
-        .groupBy("key", "n_words")
-        .agg(merged("hit"), merged("item_ids"))
+        .where("hit IS NOT NULL")
+        .groupBy("key")
+        .agg(merged("hit"), merged("item_ids"), copies.alias("copies"))
         .withColumns({"n_hit": F.size("hit").cast("long"), "spans": _runs(F.col("hit"))})
     )
+    return hits[0].where("hit IS NULL").select("key", "n_words"), overlaps.drop("hit")
 
 
 def _runs(positions: Column) -> Column:

@@ -67,6 +67,13 @@ def test_documents_go_by_their_own_text_whatever_their_id(spark):
     assert [tuple(row.values()) for row in records(kept)] == [r for r in rows if r[1] != TEN]
 
 
+def test_every_row_is_reported_whatever_its_id(spark):
+    rows = [(None, TEN), (1, "b c"), (1, "b c"), (2, None), (2, None), (3, TEN), (3, TEN)]
+    found = find_overlaps(documents(spark, rows), benchmark_of(spark, [(1, TEN), (2, "c")]))
+    counts = [(row["n_words"], row["n_hit"]) for row in records(found)]
+    assert counts == [(10, 10), (2, 1), (2, 1), (0, 0), (0, 0), (10, 10), (10, 10)]
+
+
 def test_empty_tables(spark):
     assert records(find_overlaps(documents(spark, []), benchmark_of(spark, [(1, TEN)]))) == []
     assert remove_documents(documents(spark, [TEN]), benchmark_of(spark, [])).count() == 1
