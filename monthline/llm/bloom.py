@@ -62,7 +62,7 @@ def filtered_join(
         sizes = possible.groupBy(key).count()
     else:
         sizes = table.select(key, copies.alias("count"))
-    joined = salted_join(possible, table, [key], sizes, how)
+    joined = salted_join(possible, table, [key], sizes, how, hint="shuffle_hash")
     if how == "left":
         joined = joined.unionByName(probed.where("NOT possible"), allowMissingColumns=True)
     return joined.drop("possible")

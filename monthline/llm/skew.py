@@ -11,14 +11,19 @@ MAX_HOT_KEYS = 100_000
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: list[str], sizes: DataFrame, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: list[str],
+    sizes: DataFrame,
+    how: str = "inner",
+    hint: str | None = None,
 ) -> DataFrame:
-    """An inner or left hash join that deals the rows of a hot key out over several tasks.
+    """An inner or left join that deals the rows of a hot key out over several tasks.
 
     ``sizes`` has the key and the ``count`` of its rows; a wrong or absent count costs only speed.
     A key gets a salt for every ``HOT_ROWS`` rows, and its part of the table goes to each. A row's
     salt follows from its input partition, which separates even identical rows and is the same when
-    a lost task runs again.
+    a lost task runs again. Without a ``hint``, Spark picks the kind of join by the table's size.
     """
     needed = F.least(F.ceil(F.max("count") / HOT_ROWS), F.lit(task_count(rows.sparkSession)))
     code = F.xxhash64(*key)
@@ -38,4 +43,5 @@ def salted_join(
     salted = rows.withColumn("_salt", F.spark_partition_id() % n_salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted, repeated = (side.drop("_code", "_salts") for side in (salted, repeated))
-    return salted.join(repeated.hint("shuffle_hash"), [*key, "_salt"], how).drop("_salt")
+    joined = salted.join(repeated.hint(hint) if hint else repeated, [*key, "_salt"], how)
+    return joined.drop("_salt")
