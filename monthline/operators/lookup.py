@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthline.operators.ordered import HOT_GROUP_ROWS
@@ -24,7 +24,7 @@ def look_up(
     The rows of a hot value are dealt out over all tasks by ``row_id``, and its part of the table
     goes to each. Spark still broadcasts the table if it is within the session's threshold.
     """
-    is_hot = F.col(key[0]).isin(_hot_values(rows, key[0], hot_rows)) | F.isnull(key[0])
+    is_hot = _is_hot(rows, key[0], hot_rows) | F.isnull(key[0])
     n_salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
@@ -46,9 +46,13 @@ def narrowed_to(rows: DataFrame, series: DataFrame) -> DataFrame:
     return split_by_series(rows, series)[0]
 
 
-def _hot_values(rows: DataFrame, column: str, hot_rows: int) -> list:
-    """The values with more rows than this. If they are too many to list, the bar is raised."""
-    sizes = rows.groupBy(column).count()
-    while (hot := few_values(sizes.where(F.col("count") > hot_rows), column)) is None:
+def _is_hot(rows: DataFrame, column: str, hot_rows: int) -> Column:
+    """Whether a value has more rows than this. If those are too many to list, the bar is raised.
+
+    Values are listed by a hash of their text, since a struct cannot be a literal.
+    """
+    code = F.xxhash64(F.col(column).cast("string"))
+    sizes = rows.groupBy(column).count().select(code.alias("code"), "count")
+    while (hot := few_values(sizes.where(F.col("count") > hot_rows), "code")) is None:
         hot_rows = 10 * max(hot_rows, 1)
-    return hot
+    return code.isin(hot)
