@@ -21,6 +21,8 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 256
 EXCERPT_CHARS = 256
 MAX_LANGUAGES = 500
+# Input partitions are sampled in so many pools first, so that no task gets a language from all.
+SAMPLE_POOLS = 1_024
 MIN_MARGIN = 0.01
 LEVEL = 6
 # A text is compressed piece by piece. In one go, a long one would mostly refer back to itself.
@@ -46,8 +48,10 @@ def learn_dictionaries(
     excerpts = labelled.select(
         "lang", lot.alias("lot"), F.substring("text", offset + 1, excerpt_chars).alias("excerpt")
     )
-    draw = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    sample = excerpts.withColumn("draw", draw).where(F.col("draw") <= sample_docs)
+    sample = excerpts.withColumn("pool", F.spark_partition_id() % SAMPLE_POOLS)
+    for group in (["lang", "pool"], ["lang"]):
+        draw = F.row_number().over(Window.partitionBy(group).orderBy("lot"))
+        sample = sample.withColumn("draw", draw).where(F.col("draw") <= sample_docs)
     languages = sample.groupBy("lang").agg(F.collect_set("excerpt")).take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
