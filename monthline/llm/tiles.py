@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthline.functions.workers import shipped
+from monthline.llm.bloom import filtered_join
 from monthline.session import task_count
-from monthline.storage import materialize
 
 SLICE_ROWS = 1_024
 CHUNK_PAIRS = 1 << 15
@@ -36,9 +36,9 @@ def link_members(
     full = F.count("*") / slice_rows
     n_slices = F.ceil(F.greatest(full, F.least(full, F.lit(1)) * early_slices))
     sizes = members.groupBy("bucket").agg(n_slices.alias("n_slices"))
-    crowded = materialize(sizes.where("n_slices > 1"))
+    crowded = sizes.where("n_slices > 1")
     tiled = (
-        members.join(crowded, "bucket", "left")
+        filtered_join(members, crowded, "bucket", "left", copies=F.col("n_slices") * slice_rows)
         .fillna({"n_slices": 1})
         .withColumn("slice", F.pmod(F.xxhash64("node"), "n_slices"))
         .withColumn("facing", F.expr("explode(sequence(0, n_slices - 1))"))
