@@ -15,7 +15,7 @@ from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
 from monthline.operators.ordered import running
 from monthline.operators.requests import stored_marks
 from monthline.operators.series import MONTH_KEY, by_month, monthly_values, usable
-from monthline.operators.small import INLINE_ROWS, inlined
+from monthline.operators.small import INLINE_ROWS, inlined, settled
 
 
 def staged_values(staged: DataFrame) -> DataFrame:
@@ -196,7 +196,10 @@ def _with_epochs(
     literal = inlined(starts, inline_runs)
     if literal is not None:
         epoch = F.array_size(F.filter(literal.array["fecha_carga"], lambda start: start <= stamp))
-        return rows.withColumn("epoch", epoch), starts.withColumn("epoch", epoch), literal.n_rows
+        # As plain values. Given the expression as a join key, Spark may infer a filter from it
+        # for the other side of the join, which lacks the column that it reads.
+        starts = settled(starts.select("run_id", epoch.alias("epoch")), inline_runs)
+        return rows.withColumn("epoch", epoch), starts, literal.n_rows
 
     ticks = starts.groupBy("fecha_carga").agg(F.count("*").alias("epoch"))
     events = rows.unionByName(starts, allowMissingColumns=True).withColumn("epoch", F.lit(0))
