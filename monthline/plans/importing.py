@@ -8,6 +8,7 @@ from monthline.concurrency import side_jobs
 from monthline.functions.values import finite
 from monthline.operators.constraints import breaks_constraint, broken_rule
 from monthline.operators.validation import Validation, validate
+from monthline.sizing import bounded_tasks
 from monthline.sources.facts import FactTable
 
 
@@ -15,7 +16,7 @@ def newest_first() -> Column:
     """An order for duplicates: the latest stamp, then the least value and title, nulls last."""
     age = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - fecha_carga")
     keys = [age, finite(), F.col("nombre_api")]
-    return F.struct(*(F.struct(key.isNull(), key) for key in keys))
+    return F.struct(*(part for key in keys for part in (key.isNull(), key)))
 
 
 def import_rows(
@@ -30,7 +31,7 @@ def import_rows(
     validation = validate(rows.drop("run_id"), rules, order)
     kept = validation.rows.select(*schemas.BATCH)
     unfit = kept.where(breaks_constraint()).withColumn("reason", broken_rule())
-    with side_jobs(table.spark) as submit:
+    with bounded_tasks(rows, rules), side_jobs(table.spark) as submit:
         submit(validation.findings().write.parquet, f"{report_folder}/findings")
         submit(unfit.write.parquet, f"{report_folder}/quarantine")
         table.create()
