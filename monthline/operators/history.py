@@ -10,12 +10,14 @@ from monthline.functions.periods import (
     month_number,
     requested_month,
 )
-from monthline.operators.dedup import keep_first, newest_staged
+from monthline.operators.dedup import keep_first, newest_of_hot
 from monthline.operators.enrich import DERIVED_COLUMNS, MOVING_MEAN_ROWS, enrich
+from monthline.operators.lookup import has_hot_value
 from monthline.operators.ordered import running
 from monthline.operators.requests import stored_marks
 from monthline.operators.series import MONTH_KEY, by_month, monthly_values, usable
 from monthline.operators.small import INLINE_ROWS, inlined, settled
+from monthline.sizing import dealt_out, tasks_for
 
 
 def staged_values(staged: DataFrame) -> DataFrame:
@@ -23,6 +25,35 @@ def staged_values(staged: DataFrame) -> DataFrame:
     return usable(staged).select(*MONTH_KEY, "valor", "run_id", "pos")
 
 
+def overlaid(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Each series' winning row per month, with the ``stored`` value of that month if it has one.
+
+    ``arrived`` are :func:`staged_values`. ``known`` has a row per month, which is a stored one
+    unless it has a ``run_id``. The first row of the latest run wins, and any run beats a stored
+    row. Hot series are reduced beforehand. One shuffle and one sort by series then serve both the
+    choice and any later window over the months.
+    """
+    is_hot = has_hot_value(arrived, "indicador")
+    arrived = arrived.where(~is_hot).unionByName(newest_of_hot(arrived.where(is_hot), MONTH_KEY))
+    rows = known.unionByName(arrived, allowMissingColumns=True)
+
+    # A month's stored row comes first, directly followed by the staged row that wins over it.
+    order = ["month_no", F.desc_nulls_first("run_id"), "pos", "valor"]
+    in_turn = Window.partitionBy("indicador").orderBy(*order)
+    opens = ~F.lag("month_no").over(in_turn).eqNullSafe(F.col("month_no"))
+    closes = ~F.lead("month_no").over(in_turn).eqNullSafe(F.col("month_no"))
+    is_stored = F.isnull("run_id")
+    stored = F.when(is_stored, F.col("valor"))
+    replaced = F.when(~opens, F.lag(stored).over(in_turn))
+    wins = F.when(is_stored, closes).otherwise(opens | replaced.isNotNull())
+    return (
+        dealt_out(rows, tasks_for(rows), "indicador")
+        .withColumns({"stored": F.coalesce(stored, replaced), "_wins": wins})
+        .where("_wins")
+        .drop("_wins")
+    )
+
+
 def revision_history(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """Every successive value of each series and month, and the runs between which it held.
 
@@ -107,20 +138,11 @@ def publication_lag(facts: DataFrame, staged: DataFrame, runs: DataFrame) -> Dat
 
 def revision_ripple(facts: DataFrame, staged: DataFrame) -> DataFrame:
     """The rows whose derived columns the staged backlog changes, why, and their new values."""
-    stored = monthly_values(facts).withColumnRenamed("valor", "stored")
     change = F.when(F.isnull("stored"), "new").when(F.col("valor") != F.col("stored"), "revised")
-    overlaid = (
-        newest_staged(staged_values(staged), MONTH_KEY)
-        .unionByName(stored, allowMissingColumns=True)
-        # One shuffle by series serves both the overlay and the windows.
-        .repartition("indicador")
-        .groupBy(*MONTH_KEY)
-        .agg(F.max("valor").alias("valor"), F.max("stored").alias("stored"))
-        .select(*MONTH_KEY, F.coalesce("valor", "stored").alias("valor"), change.alias("change"))
-    )
+    values = overlaid(monthly_values(facts), staged_values(staged))
     reached = F.count("change").over(by_month().rowsBetween(1 - MOVING_MEAN_ROWS, 0)) > 0
     return (
-        enrich(overlaid)
+        enrich(values.select(*MONTH_KEY, "valor", change.alias("change")))
         .withColumn("cause", F.coalesce("change", F.when(reached, "follows")))
         .where(F.isnotnull("cause"))
         .select("indicador", month_label().alias("periodo"), "cause", "valor", *DERIVED_COLUMNS)

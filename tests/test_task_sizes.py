@@ -8,12 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from monthline import schemas, sizing
 from monthline.operators import dedup
 from monthline.plans.importing import newest_first
+from monthline.queries import by_name
 from monthline.sources.dataset import Dataset
-from tests.support import STAMP, arrow_table, assert_same, label
+from tests.support import STAMP, arrow_table, assert_same, label, stated
 
 N_TASKS = 24
 
@@ -78,3 +80,15 @@ def test_overlapping_blocks_keep_stricter_settings_and_restore_the_session(spark
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1KB"
         assert not sizing.task_limits(spark)
     assert spark.conf.getAll == before
+
+
+def largest_share(rows) -> float:
+    """The greatest part of the rows that any one task produces."""
+    sizes = [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_the_ripple_of_a_large_backlog_is_worked_out_in_small_tasks(spark, large):
+    ripple = by_name()["revision_ripple"](spark, large.folder)
+    assert_same(ripple, stated(large.folder, "revision_ripple"))
+    assert largest_share(ripple) < 0.1
