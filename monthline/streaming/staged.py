@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from monthline import schemas
-from monthline.concurrency import side_jobs
 from monthline.functions.periods import label_month, month_after, month_label, request_month
 from monthline.functions.values import finite, is_present
 from monthline.operators import quality
-from monthline.operators.dedup import BATCH_KEY, keep_first, newest_staged
-from monthline.operators.history import staged_values
-from monthline.operators.lookup import split_by_series
-from monthline.operators.series import MONTH_KEY, monthly_values
+from monthline.operators.dedup import BATCH_KEY, keep_first
+from monthline.operators.history import overlaid, staged_values
+from monthline.operators.series import monthly_values
 from monthline.operators.timeseries import drop_alerts
+from monthline.sizing import bounded_tasks
 from monthline.sources.tables import ParquetTable, SeriesTable, by_year
-from monthline.storage import checkpoint
+from monthline.storage import materialize
 from monthline.streaming.job import AggregateJob, StreamJob, holds_batch
 
 RUN_BUCKETS = 1_024
@@ -118,7 +117,7 @@ class DropAlerts(StreamJob):
 
     One table keeps the winning value of each month; ``facts`` is read once, to start it. The series
     in an increment have all their alerts recomputed, which raises new ones and withdraws outdated
-    ones. Either write can be repeated without harm, whether or not the other took place.
+    ones. An increment can be repeated without harm, after either write.
     """
 
     facts: DataFrame
@@ -149,19 +148,22 @@ class DropAlerts(StreamJob):
 
     def merge(self, increment: DataFrame, batch_id: int) -> None:
         overlay, table = self.overlay(), self.table()
-        if not overlay.exists:
-            overlay.commit(monthly_values(self.facts), n_added=self.facts.count())
-        if not table.exists:
-            table.commit(drop_alerts(overlay.read()))
-
-        arrived = checkpoint(newest_staged(staged_values(increment), MONTH_KEY))
-        touched = overlay.partitions_of(arrived)
-        known, others = split_by_series(overlay.read(touched), arrived)
-        # A stored row has no run, so any staged row of its month wins over it.
-        values = checkpoint(newest_staged(known.unionByName(arrived), MONTH_KEY))
-        with side_jobs(self.spark) as submit:
-            submit(overlay.commit, values, touched, others)
-            table.replace(drop_alerts(values), ["indicador"], scope=arrived, batch_id=batch_id)
+        with bounded_tasks(self.facts):
+            arrived = materialize(staged_values(increment))
+            names = materialize(arrived.select("indicador").distinct())
+            if overlay.exists:
+                touched = overlay.partitions_of(names)
+                overlay.commit(overlaid(overlay.read(touched), arrived), touched)
+            else:
+                stored = monthly_values(self.facts)
+                overlay.commit(overlaid(stored, arrived), n_added=self.facts.count())
+
+            if table.exists:
+                values = overlay.read(overlay.partitions_of(names))
+                alerts = drop_alerts(values.join(names, "indicador", "left_semi"))
+                table.replace(alerts, ["indicador"], scope=names, batch_id=batch_id)
+            else:
+                table.commit(drop_alerts(overlay.read()), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         """Before the first increment, these are the alerts of the stored history."""

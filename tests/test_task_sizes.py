@@ -15,7 +15,9 @@ from monthline.operators import dedup
 from monthline.plans.importing import newest_first
 from monthline.queries import by_name
 from monthline.sources.dataset import Dataset
-from tests.support import STAMP, arrow_table, assert_same, label, stated
+from monthline.sources.tables import SeriesTable
+from monthline.streaming.staged import DropAlerts
+from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
 
 N_TASKS = 24
 
@@ -92,3 +94,18 @@ def test_the_ripple_of_a_large_backlog_is_worked_out_in_small_tasks(spark, large
     ripple = by_name()["revision_ripple"](spark, large.folder)
     assert_same(ripple, stated(large.folder, "revision_ripple"))
     assert largest_share(ripple) < 0.1
+
+
+def test_the_first_increment_writes_history_and_alerts_once(spark, tmp_path):
+    job = DropAlerts(spark, str(tmp_path), facts_of(spark, a=[100.0], b=[10.0, 5.0]))
+    job.merge(staged_of(spark, [("a", "Feb.2020", 80.0)]), 0)
+    assert sorted(row.indicador for row in job.result().collect()) == ["a", "b"]
+    assert job.overlay().version.number == job.table().version.number == 1
+
+
+def test_a_large_write_that_was_not_announced_is_shared_among_tasks(spark, large, tmp_path):
+    table = SeriesTable(spark, str(tmp_path), schemas.STAGED_ROWS)
+    with sizing.bounded_tasks(large.staged):
+        table.commit(large.staged)
+    assert len(table.partitions) == 1 and len(table.read().inputFiles()) > 4
+    assert table.read().count() == large.staged.count()
