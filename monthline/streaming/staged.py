@@ -14,7 +14,6 @@ from monthline.operators.dedup import BATCH_KEY, keep_first
 from monthline.operators.history import overlaid, staged_values
 from monthline.operators.series import monthly_values
 from monthline.operators.timeseries import drop_alerts
-from monthline.sizing import bounded_tasks
 from monthline.sources.tables import ParquetTable, SeriesTable, by_year
 from monthline.storage import materialize
 from monthline.streaming.job import AggregateJob, StreamJob, holds_batch
@@ -148,7 +147,7 @@ class DropAlerts(StreamJob):
 
     def merge(self, increment: DataFrame, batch_id: int) -> None:
         overlay, table = self.overlay(), self.table()
-        with bounded_tasks(self.facts):
+        with overlay.bounded_tasks(*([] if overlay.exists else [self.facts])):
             arrived = materialize(staged_values(increment))
             names = materialize(arrived.select("indicador").distinct())
             if overlay.exists:

@@ -32,6 +32,8 @@ CHANGES: schemas.Columns = {
     "period": "string",
     "change": "string",
 }
+# About how many facts there are to a row of a copy, to lay out a new one for its size.
+_FACTS_PER_ROW = 12
 
 
 class _Renewal(NamedTuple):
@@ -66,11 +68,14 @@ class ReportingTables:
 
     def build(self) -> None:
         """Write each copy from the whole fact table."""
-        with side_jobs(self.facts.spark) as submit:
+        facts, version = self.facts.read(), self.facts.version.number
+        n_rows = facts.count() // _FACTS_PER_ROW
+        with self.facts.bounded_tasks(), side_jobs(self.facts.spark) as submit:
             for name in KEYS:
                 copy = self.table(name)
-                commit = partial(copy.commit, facts_version=self.facts.version.number)
-                submit(commit, self._view(name, self.facts.read()), copy.partitions)
+                n_added = 0 if copy.partitions else n_rows
+                commit = partial(copy.commit, n_added=n_added, facts_version=version)
+                submit(commit, self._view(name, facts), copy.partitions)
 
     def refresh(self) -> None:
         """Recompute the rows that cover a value which was added or changed since, and list them.
@@ -81,7 +86,7 @@ class ReportingTables:
         version, log = self.facts.version.number, self.changes()
         copies = {name: self.table(name) for name in KEYS}
         stale = [name for name in KEYS if copies[name].progress("facts_version") != version]
-        with side_jobs(self.facts.spark) as submit:
+        with self.facts.bounded_tasks(), side_jobs(self.facts.spark) as submit:
             planned = [submit(self._renewal, name, copies[name]) for name in stale]
             renewals = [plan.result() for plan in planned]
             if renewals and log.progress("facts_version") != version:

@@ -15,8 +15,10 @@ from monthline.operators import dedup
 from monthline.plans.importing import newest_first
 from monthline.queries import by_name
 from monthline.sources.dataset import Dataset
+from monthline.sources.facts import FactTable
 from monthline.sources.tables import SeriesTable
 from monthline.streaming.staged import DropAlerts
+from monthline.views.copies import ReportingTables
 from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
 
 N_TASKS = 24
@@ -109,3 +111,11 @@ def test_a_large_write_that_was_not_announced_is_shared_among_tasks(spark, large
         table.commit(large.staged)
     assert len(table.partitions) == 1 and len(table.read().inputFiles()) > 4
     assert table.read().count() == large.staged.count()
+
+
+def test_reporting_tables_are_laid_out_for_the_size_of_the_facts(spark, large, tmp_path):
+    facts = FactTable(spark, str(tmp_path / "facts")).copy_from(large.facts)
+    copies = ReportingTables(str(tmp_path / "copies"), facts, large.catalog, large.rules)
+    copies.build()
+    for name in ("pivot_wide", "annual_stats", "outlier_rows"):
+        assert len(copies.table(name).partitions) > 1
