@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from monthline import schemas, sizing
 from monthline.operators import dedup
+from monthline.plans import backlog
 from monthline.plans.importing import newest_first
 from monthline.queries import by_name
 from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.tables import SeriesTable
+from monthline.storage import checkpoint
 from monthline.streaming.staged import DropAlerts
 from monthline.views.copies import ReportingTables
 from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
@@ -119,3 +121,15 @@ def test_reporting_tables_are_laid_out_for_the_size_of_the_facts(spark, large, t
     copies.build()
     for name in ("pivot_wide", "annual_stats", "outlier_rows"):
         assert len(copies.table(name).partitions) > 1
+
+
+def test_a_large_backlog_is_replayed_in_small_tasks(spark, large, monkeypatch):
+    def watched(rows):
+        steps.append(checkpoint(rows))
+        return steps[-1]
+
+    steps = []
+    monkeypatch.setattr(backlog, "checkpoint", watched)
+    replayed = by_name()["replay_runs"](spark, large.folder)
+    assert replayed.where("n_writes > 0").count() == steps[-1].count() > 0
+    assert max(map(largest_share, steps)) < 0.2
