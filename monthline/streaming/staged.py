@@ -43,8 +43,10 @@ class KeepFirst(StreamJob):
         runs = table.partitions_of(increment)
         arrived = increment.withColumns({"valor": finite(), "n_dropped": F.lit(0)})
         rows = table.read(runs).unionByName(schemas.conform(arrived, table.columns))
-        merged = keep_first(rows, BATCH_KEY, "pos", n_dropped=F.sum(F.col("n_dropped") + 1) - 1)
-        table.commit(merged, runs, batch_id=batch_id)
+        n_dropped = F.sum(F.col("n_dropped") + 1) - 1
+        with table.bounded_tasks():
+            merged = keep_first(rows, BATCH_KEY, "pos", n_dropped=n_dropped)
+            table.commit(merged, runs, batch_id=batch_id)
 
 
 class SeriesFreshness(AggregateJob):

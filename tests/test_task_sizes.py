@@ -19,7 +19,8 @@ from monthline.sources.dataset import Dataset
 from monthline.sources.facts import FactTable
 from monthline.sources.tables import SeriesTable
 from monthline.storage import checkpoint
-from monthline.streaming.staged import DropAlerts
+from monthline.streaming.inbox import replay
+from monthline.streaming.staged import DropAlerts, KeepFirst
 from monthline.views.copies import ReportingTables
 from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
 
@@ -133,3 +134,17 @@ def test_a_large_backlog_is_replayed_in_small_tasks(spark, large, monkeypatch):
     replayed = by_name()["replay_runs"](spark, large.folder)
     assert replayed.where("n_writes > 0").count() == steps[-1].count() > 0
     assert max(map(largest_share, steps)) < 0.2
+
+
+def test_an_increment_is_deduplicated_in_small_tasks(spark, large, tmp_path, configure):
+    class Watched(KeepFirst):
+        def merge(self, increment, batch_id):
+            shares.append(largest_share(increment))
+            super().merge(increment, batch_id)
+
+    shares = []
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    job = Watched(spark, str(tmp_path))
+    result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=1)
+    assert_same(result, stated(large.folder, "stream_dedup_keep_first"))
+    assert max(shares) < 0.25
