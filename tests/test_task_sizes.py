@@ -148,3 +148,9 @@ def test_an_increment_is_deduplicated_in_small_tasks(spark, large, tmp_path, con
     result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=1)
     assert_same(result, stated(large.folder, "stream_dedup_keep_first"))
     assert max(shares) < 0.25
+
+
+def test_copies_in_a_large_table_are_dropped_in_small_tasks(spark, large):
+    kept = by_name()["dedup_keep_first"](spark, large.folder)
+    assert_same(kept, stated(large.folder, "dedup_keep_first"))
+    assert largest_share(kept) < 0.1
