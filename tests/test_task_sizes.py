@@ -20,7 +20,7 @@ from monthline.sources.facts import FactTable
 from monthline.sources.tables import SeriesTable
 from monthline.storage import checkpoint
 from monthline.streaming.inbox import replay
-from monthline.streaming.staged import DropAlerts, KeepFirst
+from monthline.streaming.staged import DropAlerts, KeepFirst, NullRates
 from monthline.views.copies import ReportingTables
 from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
 
@@ -154,3 +154,11 @@ def test_copies_in_a_large_table_are_dropped_in_small_tasks(spark, large):
     kept = by_name()["dedup_keep_first"](spark, large.folder)
     assert_same(kept, stated(large.folder, "dedup_keep_first"))
     assert largest_share(kept) < 0.1
+
+
+def test_a_table_is_cut_into_increments_in_small_tasks(spark, large, tmp_path):
+    job = NullRates(spark, str(tmp_path))
+    result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=2)
+    assert_same(result, stated(large.folder, "stream_null_rates"))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("inbox/*/*.parquet")]
+    assert max(sizes) / sum(sizes) < 0.2
