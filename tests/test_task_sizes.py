@@ -162,3 +162,13 @@ def test_a_table_is_cut_into_increments_in_small_tasks(spark, large, tmp_path):
     assert_same(result, stated(large.folder, "stream_null_rates"))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("inbox/*/*.parquet")]
     assert max(sizes) / sum(sizes) < 0.2
+
+
+def test_actions_are_told_without_shuffling_the_merged_rows(spark, large, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
+    table = FactTable(spark, str(tmp_path / "facts"), schemas.PLAIN_FACTS).copy_from(large.facts)
+    merged = backlog.merge_backlog(table, large.staged, str(tmp_path / "quarantine"), STAMP)
+    assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    untouched = large.facts.join(large.staged, schemas.FACT_KEY, "left_anti")
+    assert untouched.where(f"fecha_carga = TIMESTAMP_NTZ '{STAMP}'").count() > 0
+    assert_same(merged.where("action = 'keep'").select("id"), untouched.select("id"))
