@@ -20,7 +20,7 @@ from monthline.sources.facts import FactTable
 from monthline.sources.tables import SeriesTable
 from monthline.storage import checkpoint
 from monthline.streaming.inbox import replay
-from monthline.streaming.staged import DropAlerts, KeepFirst, NullRates
+from monthline.streaming.staged import DropAlerts, KeepFirst, NullRates, SeriesFreshness
 from monthline.views.copies import ReportingTables
 from tests.support import STAMP, arrow_table, assert_same, facts_of, label, staged_of, stated
 
@@ -172,3 +172,18 @@ def test_actions_are_told_without_shuffling_the_merged_rows(spark, large, tmp_pa
     untouched = large.facts.join(large.staged, schemas.FACT_KEY, "left_anti")
     assert untouched.where(f"fecha_carga = TIMESTAMP_NTZ '{STAMP}'").count() > 0
     assert_same(merged.where("action = 'keep'").select("id"), untouched.select("id"))
+
+
+def test_marks_are_taken_from_an_increment_in_small_tasks(spark, large, tmp_path, configure):
+    class Watched(SeriesFreshness):
+        def start(self, stream):
+            placed = stream.withColumn("task", F.spark_partition_id())
+            queries.append(super().start(placed.observe("tasks", F.max("task").alias("last"))))
+            return queries[-1]
+
+    queries = []
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    job = Watched(spark, str(tmp_path))
+    result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=1)
+    assert_same(result, stated(large.folder, "stream_series_freshness"))
+    assert queries[0].recentProgress[0].observedMetrics["tasks"]["last"] >= 4
