@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthline import schemas, sizing
 from monthline.operators import dedup
+from monthline.operators.validation import validate
 from monthline.plans import backlog
 from monthline.plans.importing import newest_first
 from monthline.queries import by_name
@@ -187,3 +188,10 @@ def test_marks_are_taken_from_an_increment_in_small_tasks(spark, large, tmp_path
     result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=1)
     assert_same(result, stated(large.folder, "stream_series_freshness"))
     assert queries[0].recentProgress[0].observedMetrics["tasks"]["last"] >= 4
+
+
+def test_a_large_batch_is_validated_in_small_tasks(large):
+    outcome = validate(large.staged, large.rules)
+    rows = outcome.rows.select(*schemas.STAGED_ROWS, "is_outlier")
+    assert_same(rows, stated(large.folder, "validate_batch"))
+    assert len(outcome.inspected.inputFiles()) >= N_TASKS
