@@ -6,7 +6,7 @@ from monthline import schemas
 from monthline.operators import constraints, dedup, quality, reports, validation
 from monthline.plans.backlog import log_runs
 from monthline.sources.dataset import Dataset
-from monthline.storage import work_folder, write_and_read
+from monthline.storage import work_folder
 
 
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def batch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _validated(data: Dataset) -> tuple[DataFrame, DataFrame]:
     outcome = validation.validate(_staged_as_written(data), data.rules)
-    return outcome.rows, write_and_read(outcome.findings(), work_folder(data.spark, "findings"))
+    return outcome.rows, outcome.write_findings(work_folder(data.spark, "findings"))
 
 
 def _staged_as_written(data: Dataset) -> DataFrame:

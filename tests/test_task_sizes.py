@@ -195,3 +195,11 @@ def test_a_large_batch_is_validated_in_small_tasks(large):
     rows = outcome.rows.select(*schemas.STAGED_ROWS, "is_outlier")
     assert_same(rows, stated(large.folder, "validate_batch"))
     assert len(outcome.inspected.inputFiles()) >= N_TASKS
+
+
+def test_many_findings_are_written_in_small_tasks(large, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    outcome = validate(large.staged, large.rules)
+    findings = outcome.write_findings(str(tmp_path / "findings"))
+    assert_same(findings.drop("message"), stated(large.folder, "validation_findings"))
+    assert largest_share(outcome.series) < 0.25 and len(findings.inputFiles()) > 8
