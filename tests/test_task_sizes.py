@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from monthline import schemas, sizing
 from monthline.operators import dedup
+from monthline.operators.ordered import HOT_GROUP_ROWS
 from monthline.operators.validation import validate
 from monthline.plans import backlog
 from monthline.plans.importing import newest_first
@@ -157,6 +158,24 @@ def test_copies_in_a_large_table_are_dropped_in_small_tasks(spark, large):
     assert largest_share(kept) < 0.1
 
 
+@pytest.mark.parametrize("name", ["long", None])
+def test_the_many_keys_of_a_hot_series_are_kept_in_small_tasks(spark, tmp_path, monkeypatch, name):
+    # Made up for the test: a series that thousands of runs stage, and one key of it polled often.
+    keys = [(n // 12, name, label(2020, n % 12)) for n in range(HOT_GROUP_ROWS)]
+    keys += keys[:100] + keys[:1] * HOT_GROUP_ROWS + [(1, "short", None), (1, name, None)] * 2
+    random.Random(0).shuffle(keys)
+    rows = [(n, *key, float(n), "title", STAMP) for n, key in enumerate(keys)]
+    file = tmp_path / "staged_rows.parquet"
+    pq.write_table(arrow_table(schemas.STAGED_ROWS, rows), file)
+    monkeypatch.setattr(sizing, "TASK_BYTES", file.stat().st_size // N_TASKS)
+
+    kept = by_name()["dedup_keep_first"](spark, str(tmp_path))
+    assert_same(kept, stated(str(tmp_path), "dedup_keep_first"))
+    assert largest_share(kept) < 0.1
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\([^)]*\bpos#", plan)
+
+
 def test_a_table_is_cut_into_increments_in_small_tasks(spark, large, tmp_path):
     job = NullRates(spark, str(tmp_path))
     result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=2)
