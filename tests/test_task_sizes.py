@@ -176,6 +176,21 @@ def test_the_many_keys_of_a_hot_series_are_kept_in_small_tasks(spark, tmp_path,
     assert re.search(r"Exchange hashpartitioning\([^)]*\bpos#", plan)
 
 
+def test_large_splits_are_streamed_to_the_tasks_that_drop_copies(spark, large, monkeypatch):
+    def receivers(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return {int(n) for n in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)}
+
+    monkeypatch.setattr(sizing, "TASK_BYTES", sizing.TASK_BYTES // 20)
+    kept = by_name()["dedup_keep_first"](spark, large.folder)
+    assert receivers(kept) == {200}
+    assert_same(kept, stated(large.folder, "dedup_keep_first"))
+
+    n_tasks = sizing.tasks_for(large.staged)
+    with sizing.bounded_tasks(large.staged):
+        assert receivers(sizing.dealt_out(large.staged, n_tasks, "pos")) == {n_tasks}
+
+
 def test_a_table_is_cut_into_increments_in_small_tasks(spark, large, tmp_path):
     job = NullRates(spark, str(tmp_path))
     result = replay(job, large.path("staged_rows"), schemas.STAGED_ROWS, "pos", increments=2)
