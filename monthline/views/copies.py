@@ -14,7 +14,7 @@ from monthline.operators.lookup import narrowed_to
 from monthline.operators.series import HEADLINE_COLUMNS, dated, lead_series
 from monthline.schemas import FACT_KEY
 from monthline.sources.facts import FactTable
-from monthline.sources.tables import ParquetTable, SeriesTable
+from monthline.sources.tables import ROW_BYTES, ParquetTable, SeriesTable
 from monthline.storage import materialize
 from monthline.views import definitions
 from monthline.views.definitions import evaluate
@@ -69,11 +69,12 @@ class ReportingTables:
     def build(self) -> None:
         """Write each copy from the whole fact table."""
         facts, version = self.facts.read(), self.facts.version.number
-        n_rows = facts.count() // _FACTS_PER_ROW
+        # An estimate is enough for the layout. Only a table that saved no sizes is counted.
+        n_facts = self.facts.n_bytes // ROW_BYTES or facts.count()
         with self.facts.bounded_tasks(), side_jobs(self.facts.spark) as submit:
             for name in KEYS:
                 copy = self.table(name)
-                n_added = 0 if copy.partitions else n_rows
+                n_added = 0 if copy.partitions else n_facts // _FACTS_PER_ROW
                 commit = partial(copy.commit, n_added=n_added, facts_version=version)
                 submit(commit, self._view(name, facts), copy.partitions)
 
@@ -85,9 +86,14 @@ class ReportingTables:
         """
         version, log = self.facts.version.number, self.changes()
         copies = {name: self.table(name) for name in KEYS}
-        stale = [name for name in KEYS if copies[name].progress("facts_version") != version]
+        shown = {name: copy.progress("facts_version") for name, copy in copies.items()}
+        stale = [name for name in KEYS if shown[name] != version]
         with self.facts.bounded_tasks(), side_jobs(self.facts.spark) as submit:
-            planned = [submit(self._renewal, name, copies[name]) for name in stale]
+            # The copies show the same version, unless a stop left some of them behind.
+            changed = {since: self._changed(since) for since in {shown[name] for name in stale}}
+            planned = [
+                submit(self._renewal, name, copies[name], changed[shown[name]]) for name in stale
+            ]
             renewals = [plan.result() for plan in planned]
             if renewals and log.progress("facts_version") != version:
                 listed = reduce(DataFrame.union, map(_changes, renewals))
@@ -103,9 +109,13 @@ class ReportingTables:
             return evaluate(definitions.annual_stats, facts)
         return evaluate(definitions.outliers, facts, rules=self.rules)
 
-    def _renewal(self, name: str, copy: SeriesTable) -> _Renewal:
-        retired, written = self.facts.rewritten_since(copy.progress("facts_version") or 0)
+    def _changed(self, since: int | None) -> DataFrame:
+        """The keys of the facts that were added, or got another value, after a version."""
+        retired, written = self.facts.rewritten_since(since or 0)
         changed = written.select(*FACT_KEY, "valor").subtract(retired.select(*FACT_KEY, "valor"))
+        return materialize(changed.select(*FACT_KEY))
+
+    def _renewal(self, name: str, copy: SeriesTable, changed: DataFrame) -> _Renewal:
         scope = series = materialize(self._scope(name, changed))
         if name == "pivot_wide":
             series = self.catalog.join(scope, "economia", "left_semi")

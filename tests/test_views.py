@@ -169,3 +169,61 @@ def test_refreshed_copies_equal_new_ones_and_list_what_changed(spark, tmp_path):
         ("pivot_wide", "e", "Ene.2020", "update"),
         ("pivot_wide", "e", "Ene.2021", "insert"),
     ]
+
+
+@pytest.fixture
+def copies_of(spark, tmp_path):
+    """Reporting tables built over a history in which only the series 'a' is listed and ruled."""
+
+    def build(history):
+        catalog = frame(spark, schemas.SERIES_CATALOG, [("a", "C", "e", "reservas")])
+        rules = frame(spark, schemas.RANGE_RULES, [("a", 0.0, 10.0)])
+        table = FactTable(spark, f"{tmp_path}/facts").copy_from(history)
+        copies = ReportingTables(f"{tmp_path}/copies", table, catalog, rules)
+        copies.build()
+        return copies
+
+    return build
+
+
+def test_a_refresh_compares_the_facts_once_per_version_shown(spark, copies_of, monkeypatch):
+    def watched(number):
+        compared.append(number)
+        return FactTable.rewritten_since(copies.facts, number)
+
+    copies, compared = copies_of(facts_of(spark, a=[1.0, 2.0])), []
+    monkeypatch.setattr(copies.facts, "rewritten_since", watched)
+    first_annual = copies.table("annual_stats").read()
+    copies.facts.upsert(facts_of(spark, a=[99.0]))
+    copies.refresh()
+    assert compared == [1]
+
+    behind = copies.table("annual_stats")
+    behind.commit(first_annual, behind.partitions, facts_version=1)
+    copies.facts.upsert(facts_of(spark, 2021, a=[3.0]))
+    copies.refresh()
+    assert sorted(compared[1:]) == [1, 2]
+    refreshed = {name: copies.table(name).read() for name in KEYS}
+    copies.build()
+    for name, rows in refreshed.items():
+        assert_same(rows, copies.table(name).read())
+
+
+def test_a_refresh_over_null_and_repeated_keys(spark, copies_of):
+    # Rows made up for the test: a key stored twice, null keys and null values.
+    stored = [(1, "a", "Ene.2020", 99.0)] * 2 + [(2, None, "Ene.2020", 1.0), (3, "a", None, 1.0)]
+    stored += [(4, "a", "Feb.2020", None), (5, "a", "Mar.2020", None)]
+    copies = copies_of(frame(spark, schemas.FACTS, stored))
+    copies.facts.upsert(facts_of(spark))
+    copies.refresh()
+    assert copies.changes().read().isEmpty()
+
+    copies.facts.upsert(facts_of(spark, a=[5.0, 6.0, None]))
+    copies.refresh()
+    assert rows_of(copies.table("outlier_rows").read(), "id", "valor") == [(1, 99.0)]
+    assert rows_of(copies.changes().read().drop("facts_version")) == [
+        ("annual_stats", "a", "2020", "update"),
+        *[("outlier_rows", "a", "Ene.2020", "update")] * 2,
+        ("pivot_wide", "e", "Ene.2020", "update"),
+        ("pivot_wide", "e", "Feb.2020", "update"),
+    ]
