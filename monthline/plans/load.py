Stop redoing work in the loads of run_restart_after_stop

Symptom: A load restarted after a stop scanned the whole fact table, and every load parsed its month labels in three steps.
Evidence: The stopped load saved series tails before its rows, so the restart threw them away and rebuilt them: 1.6 million rows and six stages for nothing, growing with stored history.
Fix: Save the tails after the commit, where a failure is only logged since the next reader rebuilds them; keep each label's month number with its parsed document.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3216 -> 2256 s, shuffle 4.64 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 2.92 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 9991 -> 7339 s, shuffle 39.12 -> 38.72 GB, spill 0.00 -> 0.00 GB, read 16.02 -> 15.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2098 -> 2059 s, shuffle 3.27 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.29 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -34,8 +34,10 @@ from monthline.storage import checkpoint
 
 MODES = ("incremental", "full")
 
+# The month number of each of a document's entries; null for an invalid label.
+_MONTHS = f"transform(periods.name, periodo -> {label_month_sql()}) AS months"
 # A source may answer with more months than were asked for.
-_IN_RANGE = f"({label_month_sql()}) BETWEEN first_month AND last_month"
+_IN_RANGE = "month_no BETWEEN first_month AND last_month"
 _TASK_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.limit.initialNumPartitions")
 
 log = logging.getLogger(__name__)
@@ -165,9 +167,10 @@ class _Run:
         self.per_series.append(plan.select("indicador", "ultimo_periodo", "decision"))
         answers = self.loader.source.fetch(plan.where("decision = 'fetch'"))
         kept = ["indicador", "first_month", "last_month", "outcome", "nombre_api", "periods"]
-        received = f"array_size(filter(periods.name, periodo -> {_IN_RANGE})) AS n_received"
-        # The checkpoint makes sure that each body is parsed once, whatever is retried later.
-        documents = checkpoint(read_documents(answers).selectExpr(*kept, received))
+        parsed = read_documents(answers).selectExpr(*kept, _MONTHS)
+        received = f"array_size(filter(months, month_no -> {_IN_RANGE})) AS n_received"
+        # With the checkpoint, bodies and labels are parsed once, whatever is retried later.
+        documents = checkpoint(parsed.selectExpr("*", received))
         self.per_series.append(documents.select("indicador", "outcome", "n_received"))
 
         skipped = plan.where("decision = 'invalid_mark'").selectExpr(
@@ -197,12 +200,13 @@ class _Run:
             "run_id": F.lit(self.record.run_id),
             "fecha_carga": wall_clock(self.options.loaded_at or self.record.started_at),
         }
-        staged = entries(documents).where(_IN_RANGE).where(F.isnotnull("valor")).withColumns(stamps)
+        dated = entries(documents).withColumn("month_no", F.get("months", "entry_pos"))
+        staged = dated.where(_IN_RANGE).where(F.isnotnull("valor")).withColumns(stamps)
         staged = schemas.conform(staged, schemas.STAGED_ROWS)
         return enrich(staged, ["periodo", "pos"]) if self.options.order == "label" else staged
 
     def _quarantine(self, documents: DataFrame) -> None:
-        faulty = documents.where(f"exists(periods.name, periodo -> ({label_month_sql()}) IS NULL)")
+        faulty = documents.where(F.exists("months", F.isnull))
         faults = entries(faulty).withColumn("reason", label_fault())
         self._save("quarantine", faults.where(F.isnotnull("reason")))
 

@@ -1,7 +1,9 @@
 """The fact table: one value per series and month, partitioned by series."""
 
+import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from monthline.storage import checkpoint
 
 TAILS: schemas.Columns = {name: schemas.FACTS[name] for name in [*FACT_KEY, "valor"]}
 
+log = logging.getLogger(__name__)
+
 
 class ConstraintError(ValueError):
     """A write would leave a null key, a repeated key or overlong text in the fact table."""
@@ -115,12 +119,21 @@ class FactTable(SeriesTable):
         """
         batch, tails = schemas.conform(batch, self.columns), self.tails()
         last_id, stamp, saved = self.last_id(), _new_stamp(), self._tail_table()
-        with side_jobs(self.spark) as submit:
-            longer = series_tails(tails.union(batch.select(*TAILS)))
-            submit(lambda: saved.commit(longer, saved.partitions, stamp=stamp))
-            numbered = surrogate_ids(batch, last_id)
+        numbered = surrogate_ids(batch, last_id)
         rows = enrich_facts(numbered.unionByName(tails, allowMissingColumns=True))
         self.commit(rows.dropna(subset="id"), n_added=n_rows, last_id=last_id + n_rows, stamp=stamp)
+        # Tails come last, so a load that stops while it writes leaves valid ones for its restart.
+        with self._saving_tails():
+            longer = series_tails(tails.union(batch.select(*TAILS)))
+            saved.commit(longer, saved.partitions, stamp=stamp)
+
+    @contextmanager
+    def _saving_tails(self) -> Iterator[None]:
+        """A committed load does not fail over its tails, which the next reader can rebuild."""
+        try:
+            yield
+        except Exception:
+            log.exception("the tails of %s were not saved and will be rebuilt", self.root.path)
 
     def _tail_table(self) -> SeriesTable:
         return SeriesTable(self.spark, (self.root / "tails").path, TAILS)

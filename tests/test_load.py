@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthline import schemas
+from monthline.operators.validation import validate
+from monthline.plans import load
 from monthline.plans.load import Loader, LoadOptions
 from monthline.plans.report import Reports
 from monthline.sources.facts import FactTable
@@ -82,6 +84,22 @@ def test_a_load_reports_what_became_of_every_series_and_entry(spark, loader_for)
     ]
 
 
+def test_odd_labels_are_sorted_out_without_parsing_them_again(loader_for, monkeypatch):
+    def watched(staged, rules):
+        plans.append(staged._jdf.queryExecution().optimizedPlan().toString())
+        return validate(staged, rules)
+
+    # The broken labels are made up for the test.
+    labels = [None, "", "Dic.2019", "Ene.2020", "ene.2020", "Ene.2020", "Ene.2026"]
+    loader, plans = loader_for(a=document([(name, "200") for name in labels]), b=document([])), []
+    monkeypatch.setattr(load, "validate", watched)
+    record, report = loader.run(), loader.reports.read
+    assert (record.n_received, record.n_duplicates, record.n_loaded) == (2, 1, 1)
+    assert rows_of(report("quarantine"), "entry_pos") == [(0,), (1,), (4,)]
+    assert rows_of(report("outliers"), "pos", "periodo") == [(3, "Ene.2020")]
+    assert "Ene|Feb" not in plans[0]
+
+
 def test_a_second_incremental_load_succeeds_without_a_write(loader_for):
     loader = loader_for(a=document(QUARTER))
     loader.run()

@@ -175,6 +175,30 @@ def test_tails_that_a_stopped_load_left_are_rebuilt(spark, table, path):
     assert rows_of(FactTable(spark, path).tails()) == before
 
 
+def test_a_restart_after_a_stopped_append_needs_no_fact_file(spark, table, path, monkeypatch):
+    batch = batch_of(spark, ("a", "Feb.2021", 3.0))
+    with pytest.raises(LoadStopped):
+        StoppingFactTable(spark, path).extend(batch, 1)
+    restarted = FactTable(spark, path)
+    monkeypatch.setattr(restarted, "read", None)
+    restarted.extend(batch, 1)
+    assert rows_of(restarted.tails(), "valor") == [(2.0,), (3.0,)]
+    assert rows_of(FactTable(spark, path).read(), "id", "media_movil_3m")[-1] == (3, 2.0)
+
+
+def test_rows_stay_loaded_if_their_tails_cannot_be_saved(spark, table, path, monkeypatch, caplog):
+    def refused(placed):
+        raise OSError("a failure made up for the test")
+
+    table.tails()
+    saved = table._tail_table()
+    monkeypatch.setattr(saved, "_write", refused)
+    monkeypatch.setattr(table, "_tail_table", lambda: saved)
+    table.extend(batch_of(spark, ("a", "Feb.2021", 3.0)), 1)
+    assert "will be rebuilt" in caplog.text
+    assert rows_of(FactTable(spark, path).tails(), "valor") == [(2.0,), (3.0,)]
+
+
 @pytest.mark.parametrize(
     "bad",
     [
