@@ -8,10 +8,11 @@ import pytest
 
 from monthline import queries, schemas
 from monthline.operators.enrich import series_tails
-from monthline.operators.lookup import narrowed_to
+from monthline.operators.lookup import narrowed_to, split_by_series
 from monthline.operators.quality import flag_outliers
 from monthline.sources.dataset import Dataset
-from tests.support import frame
+from monthline.storage import materialize
+from tests.support import frame, rows_of
 
 QUERIES = queries.by_name()
 READ_ONLY = [
@@ -105,6 +106,26 @@ def test_narrowing_picks_the_same_rows_with_and_without_a_broadcast(lopsided, co
     assert ("skew=true" if threshold == "-1" else "BroadcastHashJoin") in plan_of(narrowed)
 
 
+def test_both_sides_of_a_split_share_one_shuffle(lopsided):
+    named, others = split_by_series(materialize(lopsided), lopsided.where("indicador = 'hot'"))
+    both = named.union(others)
+    assert both.toArrow().num_rows == 90_000
+    assert re.search(r"ReusedExchange \[indicador#\d+, valor#", plan_of(both))
+    assert plan_of(both).count("skew=true") == 2
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_a_split_keeps_repeated_rows_and_never_matches_null(spark, configure, threshold):
+    def series(*names):
+        return frame(spark, {"indicador": "string"}, [(name,) for name in names])
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    rows = series("a", "a", "b", "", None)
+    named, others = split_by_series(rows, series("a", "a", "", None))
+    assert (rows_of(named), rows_of(others)) == ([("",), ("a",), ("a",)], [(None,), ("b",)])
+    assert [side.count() for side in split_by_series(rows, series())] == [0, 5]
+
+
 def test_a_hot_series_is_split_when_rules_are_too_many_to_broadcast(spark, lopsided):
     flagged = flag_outliers(lopsided, frame(spark, schemas.RANGE_RULES, [("hot", 2.0, 3.0)]))
     assert sum(flagged.toArrow()["is_outlier"].to_pylist()) == 30_000

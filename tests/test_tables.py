@@ -168,6 +168,20 @@ def test_saved_tails_follow_every_write_and_need_no_fact_file(spark, table, path
         assert rows_of(reopened.tails()) == rows_of(series_tails(table.read()))
 
 
+def test_an_upsert_reads_its_batch_for_names_keys_and_rows_only(spark, table):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        n_read.add(1)
+        return row
+
+    batch = batch_of(spark, ("a", "Ene.2021", 5.0))
+    table.tails()
+    table.upsert(spark.createDataFrame(batch.rdd.map(counted), batch.schema), derive=True)
+    assert n_read.value == 3
+    assert rows_of(table.tails(), "valor") == [(1.0,), (5.0,)]
+
+
 def test_tails_that_a_stopped_load_left_are_rebuilt(spark, table, path):
     before = rows_of(table.tails())
     with pytest.raises(LoadStopped):
